@@ -170,7 +170,8 @@ def _tasks_for(cells: TrainingSet) -> int:
 
 
 def _fit_logistic_regression(points: TrainingSet, **settings) -> list[Transformer]:
-    estimator = LogisticRegression(probabilityCol="class_scores", **settings)
+    # Importances are stated to six decimals, which the default tolerance does not quite settle.
+    estimator = LogisticRegression(probabilityCol="class_scores", tol=1e-7, **settings)
     return [estimator.fit(points.vectors(points.rows))]
 
 

@@ -40,24 +40,6 @@ def write_ranking(spark: SparkSession, ranking: list[tuple], folder: str) -> Non
     write_report(small_frame(spark, ranking, IMPORTANCE_SCHEMA), folder)
 
 
-def logistic_coefficients(spark: SparkSession, model: RatingModel) -> DataFrame:
-    """A newly fitted logistic model's coefficient per label and term, with its mean log loss in training."""
-    classifier = model.pipeline.stages[-1]
-    terms = (*FEATURES, "intercept")
-    if len(model.labels) == 1:
-        # Spark marks the certain label by an infinite intercept; among one label, zero says the same.
-        weights, log_loss = np.zeros((1, len(terms))), 0.0
-    else:
-        weights = np.column_stack([classifier.coefficientMatrix.toArray(), classifier.interceptVector.toArray()])
-        log_loss = classifier.summary.objectiveHistory[-1]
-    rows = [
-        (label, term, float(weight), log_loss)
-        for label, label_weights in zip(model.labels, weights)
-        for term, weight in zip(terms, label_weights)
-    ]
-    return small_frame(spark, rows, "label int, term string, coefficient double, log_loss double")
-
-
 def naive_bayes_parameters(model: RatingModel, trained_on: TrainingSet) -> DataFrame:
     """A naive Bayes model's log prior per label and log weight per label and feature."""
     classifier = model.pipeline.stages[-1]

@@ -61,8 +61,9 @@ class NewtonFit:
         self._iterations += 1
         self.is_done |= self._iterations >= MAX_ITERATIONS
 
-    def result(self) -> tuple[int, float, float, list[float]]:
-        return self.rows, self.baseline_loss, self.loss, self.coefficients.ravel().tolist()
+    def result(self) -> tuple[int, float, float, list[float], list[int]]:
+        labels = np.flatnonzero(self.occurs).tolist()
+        return self.rows, self.baseline_loss, self.loss, self.coefficients.ravel().tolist(), labels
 
 
 def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -29,7 +29,8 @@ POINTS_PER_TASK = 100_000
 GROUPS_PER_PASS = 1000
 LABEL_WEIGHTS = [f"weight_{label}" for label in LABELS]
 MODEL_SCHEMA = (
-    "group string, example_rows bigint, baseline_log_loss double, log_loss double, coefficients array<double>"
+    "group string, example_rows bigint, baseline_log_loss double, log_loss double, "
+    "coefficients array<double>, labels array<int>"
 )
 
 
@@ -38,7 +39,7 @@ def fit_per_group(
 ) -> DataFrame:
     """One row per value of the text column ``by``, null included, with the model of its examples.
 
-    ``coefficients`` has six numbers per occurring label: five for the features, then the intercept.
+    ``coefficients`` has six numbers for each of the ``labels`` that occur: five for the features, then the intercept.
     ``baseline_log_loss`` is the loss of answering with the group's label shares.
     """
     weights = [
@@ -60,6 +61,22 @@ def fit_per_group(
     return reduce(DataFrame.union, models).withColumnRenamed("group", by)
 
 
+def overall_coefficients(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The model of all examples as one group: its ``coefficient`` per ``label`` and ``term``, and its loss.
+
+    Coefficients that people read should be the optimum itself. Newton's method reaches it even where a few
+    absurd vote counts keep the L-BFGS solver of Spark ML from converging.
+    """
+    model = fit_per_group(examples.withColumn("everything", F.lit("")), "everything", scratch)
+    terms = [*FEATURES, "intercept"]
+    return model.select("labels", "log_loss", F.posexplode("coefficients").alias("at", "coefficient")).select(
+        F.get("labels", (F.col("at") / len(terms)).cast("int")).alias("label"),
+        F.get(F.lit(terms), F.col("at") % len(terms)).alias("term"),
+        "coefficient",
+        "log_loss",
+    )
+
+
 def _fit_in_tasks(points: DataFrame) -> DataFrame:
     def fit_group(key, frame):
         features, weights = frame[list(FEATURES)].to_numpy(float), frame[LABEL_WEIGHTS].to_numpy(float)

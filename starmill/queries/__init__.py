@@ -5,3 +5,21 @@ lets it write to scratch space and returns what was written; the result stays re
 
 A constant ending in ``_SQL`` states the result of the query above it in DuckDB's SQL. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def catalog() -> dict[str, Callable]:
+    """All queries of this package by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models import explain
 from starmill.models.classifiers import TrainingSet, fit_model, fit_models, training_set
-from starmill.models.per_group import fit_per_group
+from starmill.models.per_group import fit_per_group, overall_coefficients
 from starmill.models.registry import RegisteredModel, Registry
 from starmill.models.run_store import RunStore
 from starmill.operators import examples
@@ -64,9 +64,9 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and the loss of the logistic model fitted on all examples."""
-    with Scratch(spark) as scratch:
-        model = fit_model(_all_examples(spark, data_dir, scratch), scratch, "logistic_regression")
-        return explain.logistic_coefficients(spark, model)
+    scratch = Scratch(spark)
+    tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch)
+    return overall_coefficients(examples.labelled(tallied), scratch)
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def category_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic rating model of its own for every product category."""
     scratch = Scratch(spark)
     tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch, keep=["product_category"])
-    return fit_per_group(examples.labelled(tallied), "product_category", scratch)
+    return fit_per_group(examples.labelled(tallied), "product_category", scratch).drop("labels")
 
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[RunStore, DataFrame]:

@@ -36,8 +36,10 @@ def stream_export_text(
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    # The path is a URI, in which, unlike in a form, a plus sign is a plus sign.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        path.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
