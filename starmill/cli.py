@@ -13,7 +13,7 @@ from starmill.errors import StarmillError
 from starmill.models.run_store import RunStore
 from starmill.operators.features import mean_word_count, measure
 from starmill.plans import maintenance, reports
-from starmill.plans.features import build_feature_table
+from starmill.plans.features import build_feature_table, refresh_feature_table
 from starmill.plans.installation import STAGES, Installation
 from starmill.plans.publish import publish_exports
 from starmill.plans.training import REGISTERED_NAME, train_and_compare
@@ -52,6 +52,10 @@ def setting(name: str, help: str, **options) -> tuple[str, dict]:
     return name, {"help": help, **options}
 
 
+def switch(name: str, help: str) -> tuple[str, dict]:
+    return setting(name, help, action="store_true", default=False)
+
+
 def command(name: str, *settings: tuple[str, dict]) -> Callable:
     """Make a function of the session and the parsed settings available as a command."""
 
@@ -105,7 +109,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     CHECKPOINT,
     setting("--counts", "the folder of the live counts per rating"),
     setting("--start", "at the first start: earliest, latest or a UTC time", type=starting_point, default="earliest"),
-    setting("--distinct", "drop copies of reviews that were ingested before", action="store_true", default=False),
+    switch("--distinct", "drop copies of reviews that were ingested before"),
     INTERVAL,
 )
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,10 +153,16 @@ def charts(spark: SparkSession, args: argparse.Namespace) -> None:
     show(reports.verified_chart_series(spark, args.reports), "verified purchases")
 
 
-@command("features", REVIEWS, FEATURES)
+@command(
+    "features",
+    REVIEWS,
+    FEATURES,
+    switch("--refresh", "read only the reviews that were appended since the feature table was built"),
+)
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the feature table from the review table."""
-    build_feature_table(spark, args.reviews, args.features)
+    job = refresh_feature_table if args.refresh else build_feature_table
+    job(spark, args.reviews, args.features)
 
 
 @command("stream-features", TOPIC, REVIEWS, OUTPUT, CHECKPOINT, INTERVAL)
@@ -168,6 +178,12 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     show(train_and_compare(spark, args.features, RunStore(spark, args.runs), args.model))
 
 
+@command("history", RUNS)
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the recorded runs with their metrics, the latest session first."""
+    show(RunStore(spark, args.runs).history())
+
+
 @command(
     "score",
     TOPIC,
@@ -233,11 +249,12 @@ def winners(spark: SparkSession, args: argparse.Namespace) -> None:
     ROOT,
     setting("--files", "export files, for the publish stage", default=None),
     setting("--stages", "the stages to run, by default all", nargs="+", choices=STAGES, default=STAGES),
-    setting("--reset", "begin with an empty load, to switch to another data set", action="store_true", default=False),
+    switch("--reset", "begin with an empty load, to switch to another data set"),
+    MODEL,
 )
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all or some of the stages, from export files to a registered model, under one folder."""
-    installation = Installation(spark, args.root)
+    installation = Installation(spark, args.root, args.model)
     if args.reset:
         installation.reset()
     installation.run(args.files, args.stages)

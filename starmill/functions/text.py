@@ -1,6 +1,8 @@
 """Expressions on text."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +21,15 @@ def split_line(line: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.array_size(F.array_remove(F.split(text, r"\s"), "")), F.lit(0))
+    """The number of runs of characters other than ASCII white space; 0 for null.
+
+    Nearly all texts have single spaces between their words. Counting those costs half as much as splitting.
+    """
+    trimmed = F.trim(text)
+    is_irregular = reduce(or_, [trimmed.contains(gap) for gap in ("  ", "\t", "\n", "\x0b", "\x0c", "\r")])
+    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    runs = F.array_size(F.array_remove(F.split(text, r"\s"), ""))
+    return F.when(is_irregular, runs).when(trimmed != "", spaces + 1).otherwise(0)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -1,14 +1,8 @@
-"""The five star-rating classifiers, fitted by Spark ML on a weighted tally of the examples.
-
-The linear models see each distinct example once. The tree models go further: they only compare features with
-bin edges, so they are fitted on a histogram of at most 32^3 * 2 * 2 * 5 cells. Their several hundred passes
-then cost the same for any size of table, and every example still counts.
-"""
+"""The five star-rating classifiers, fitted by Spark ML on weighted training sets."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -18,17 +12,13 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Bucketizer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.errors import EmptyInputError
-from starmill.functions.features import has_valid_features
-from starmill.functions.generators import evaluated_once
+from starmill.models.rating_model import RatingModel, score_all_cells
+from starmill.models.training_sets import BINS, TrainingSet, histogram
 from starmill.operators.examples import SEED
-from starmill.operators.tallies import tally
-from starmill.schemas import FEATURES, LABELS
 from starmill.session import in_parallel
 from starmill.sources.scratch import Scratch
 
@@ -43,115 +33,9 @@ SETTINGS = {
 MODEL_NAMES = tuple(SETTINGS)
 TREE_MODELS = ("decision_tree", "random_forest", "gbt")
 
-BINS = 32
-BINNED = {name: f"{name}_bin" for name in ("review_word_count", "helpfulness_ratio", "headline_length")}
-TREE_INPUTS = tuple(BINNED.get(name, name) for name in FEATURES)
-# Bin edges lie on a logarithmic grid with this many steps per factor of e.
-GRID_STEPS = 1000
 CELLS_PER_TASK = 25_000
 FOREST_BUNDLES = 100_000
 FOREST_TASKS = 8
-# The boosted score of a label that training never saw, far below what twenty small steps can reach.
-UNSEEN_MARGIN = -100.0
-
-
-@dataclass(frozen=True)
-class RatingModel:
-    """A fitted pipeline from the five features to ``class_scores``, one score per label seen in training."""
-
-    name: str
-    pipeline: PipelineModel
-    labels: tuple[int, ...]
-
-    @property
-    def gives_probabilities(self) -> bool:
-        return self.name != "gbt"
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, the lowest label with the highest score, and the ``scores`` of all five labels.
-
-        Both are null for a row with a negative feature, which no model was trained for.
-        """
-        # The row rides along untouched, while the pipeline gets features that none of its stages rejects.
-        inputs = rows.select(
-            F.struct(*rows.columns).alias("row"),
-            has_valid_features().alias("is_valid"),
-            *[F.when(has_valid_features(), F.col(name)).otherwise(0).alias(name) for name in FEATURES],
-        )
-        scored = self.pipeline.transform(inputs).select(
-            "row", "is_valid", evaluated_once(vector_to_array("class_scores")).alias("seen")
-        )
-        unseen = F.lit(0.0 if self.gives_probabilities else UNSEEN_MARGIN)
-        seen = {label: F.col("seen")[at] for at, label in enumerate(self.labels)}
-        scores = F.when(F.col("is_valid"), F.array(*[seen.get(label, unseen) for label in LABELS]))
-        prediction = F.array_position(scores, F.array_max(scores)) - 1.0
-        return scored.select("row.*", prediction.alias("prediction"), scores.alias("scores"))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """A stored tally of model inputs and labels, with the stages that turn features into those inputs."""
-
-    rows: DataFrame
-    inputs: tuple[str, ...]
-    label_weights: dict[int, int]
-    preparation: tuple[Transformer, ...] = ()
-
-    @property
-    def labels(self) -> tuple[int, ...]:
-        return tuple(sorted(self.label_weights))
-
-    @property
-    def total_weight(self) -> int:
-        return sum(self.label_weights.values())
-
-    def assembler(self) -> VectorAssembler:
-        return VectorAssembler(inputCols=list(self.inputs), outputCol="features")
-
-    def vectors(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as Spark ML takes them. Labels become consecutive classes, so an absent one is no class."""
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.labels)}}
-        position = F.array_position(F.lit(list(self.labels)), F.col("label").cast("int"))
-        label = (position - 1.0).alias("label", metadata=classes)
-        return self.assembler().transform(rows).select(label, "features", "weight")
-
-    def model(self, name: str, *stages: Transformer) -> RatingModel:
-        return RatingModel(name, PipelineModel([*self.preparation, self.assembler(), *stages]), self.labels)
-
-
-def training_set(examples: DataFrame, scratch: Scratch) -> TrainingSet:
-    """The distinct combinations of features and label among ``examples``, which may be a tally."""
-    points = scratch.keep(tally(examples, "label", *FEATURES))
-    label_weights = {int(label): weight for label, weight in tally(points, "label").collect()}
-    if not label_weights:
-        raise EmptyInputError("No examples to train on: they need a rating of 1 to 5 and no negative feature")
-    return TrainingSet(points, FEATURES, label_weights)
-
-
-def _quantile_bins(points: DataFrame) -> Bucketizer:
-    """Bins of about equal weight. Zero, by far the commonest helpfulness, always has a bin of its own.
-
-    Quantiles are taken over grid steps instead of values, which bounds what the aggregate has to hold.
-    """
-
-    def quantile_steps(name: str) -> Column:
-        step = F.when(F.col(name) > 0, F.ceil(F.log1p(name) * GRID_STEPS))
-        return F.percentile(step, [at / (BINS - 1) for at in range(1, BINS - 1)], F.col("weight"))
-
-    edges = [
-        [-math.inf, *[math.expm1(step / GRID_STEPS) + 1e-12 for step in sorted({0, *(steps or [])})], math.inf]
-        for steps in points.agg(*map(quantile_steps, BINNED)).first()
-    ]
-    return Bucketizer(splitsArray=edges, inputCols=list(BINNED), outputCols=list(BINNED.values()))
-
-
-def histogram(points: TrainingSet, scratch: Scratch) -> TrainingSet:
-    """The same examples with their three wide-ranging features replaced by bin numbers."""
-    bins = _quantile_bins(points.rows)
-    # The cast sheds the bins' metadata, which would make the trees treat them as unordered categories.
-    inputs = [F.col(name).cast("int").alias(name, metadata={}) for name in TREE_INPUTS]
-    cells = scratch.keep(tally(bins.transform(points.rows), "label", *inputs))
-    return TrainingSet(cells, TREE_INPUTS, points.label_weights, (bins,))
 
 
 @contextmanager
@@ -222,14 +106,22 @@ _FITTERS = {
 
 
 def fit_models(points: TrainingSet, scratch: Scratch, names: Sequence[str] = MODEL_NAMES) -> list[RatingModel]:
-    """Fit the named models side by side; their many short Spark jobs fill each other's gaps."""
+    """Fit the named models side by side; their many short Spark jobs fill each other's gaps.
+
+    A tree model keeps its cell scores in ``scratch``, so it must be used or saved while that lasts.
+    """
+    spark = points.rows.sparkSession
     cells = histogram(points, scratch) if set(names) & set(TREE_MODELS) else None
 
     def fit(name: str) -> RatingModel:
         data = cells if name in TREE_MODELS else points
-        return data.model(name, *_FITTERS[name](data, weightCol="weight", **SETTINGS[name]))
+        stages = [data.assembler(), *_FITTERS[name](data, weightCol="weight", **SETTINGS[name])]
+        if data.bins is None:
+            return RatingModel(name, PipelineModel(stages), data.labels)
+        pipeline = PipelineModel([data.bins, *stages])
+        return RatingModel(name, pipeline, data.labels, scratch.keep(score_all_cells(spark, pipeline, data.labels)))
 
-    return in_parallel(points.rows.sparkSession, fit, names)
+    return in_parallel(spark, fit, names)
 
 
 def fit_model(points: TrainingSet, scratch: Scratch, name: str) -> RatingModel:

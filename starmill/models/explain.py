@@ -1,10 +1,14 @@
 """What a fitted model has learned: its parameters, and how much each feature matters to it."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.models.classifiers import RatingModel, TrainingSet
+from starmill.models.rating_model import RatingModel
+from starmill.models.training_sets import TrainingSet
 from starmill.schemas import FEATURES
 from starmill.session import small_frame
 from starmill.sources.csv_reports import write_report
@@ -13,41 +17,48 @@ IMPORTANCE_SCHEMA = "feature string, importance double, normalized_importance do
 IMPORTANCE_DECIMALS = 6
 
 
+class Importance(NamedTuple):
+    """One line of a model's ranking of the features."""
+
+    feature: str
+    importance: float
+    normalized_importance: float
+    rank: int
+
+
 def feature_importances(model: RatingModel) -> np.ndarray:
     """One non-negative figure per feature, in the terms of the kind of model."""
-    classifier = model.pipeline.stages[-1]
     match model.name:
         case "logistic_regression":
-            return np.abs(classifier.coefficientMatrix.toArray()).mean(axis=0)
+            return np.abs(model.linear_terms()[0]).mean(axis=0)
         case "naive_bayes":
-            return np.ptp(classifier.theta.toArray(), axis=0)
+            return np.ptp(model.linear_terms()[0], axis=0)
         case "gbt":
             binary = [stage for stage in model.pipeline.stages if isinstance(stage, GBTClassificationModel)]
             return np.mean([stage.featureImportances.toArray() for stage in binary], axis=0)
         case _:
-            return classifier.featureImportances.toArray()
+            return model.pipeline.stages[-1].featureImportances.toArray()
 
 
-def importance_ranking(model: RatingModel) -> list[tuple[str, float, float, int]]:
-    """Rows of ``IMPORTANCE_SCHEMA``, the most important feature first. Ties keep the features' order."""
+def importance_ranking(model: RatingModel) -> list[Importance]:
+    """The features, the most important first. Ties keep the features' order."""
     importances = feature_importances(model)
     figures = np.round([importances, importances / (importances.sum() or 1.0)], IMPORTANCE_DECIMALS)
     order = np.argsort(-importances, kind="stable")
-    return [(FEATURES[at], *figures[:, at].tolist(), place + 1) for place, at in enumerate(order)]
+    return [Importance(FEATURES[at], *figures[:, at].tolist(), place + 1) for place, at in enumerate(order)]
 
 
-def write_ranking(spark: SparkSession, ranking: list[tuple], folder: str) -> None:
+def write_ranking(spark: SparkSession, ranking: Sequence[Importance], folder: str) -> None:
     write_report(small_frame(spark, ranking, IMPORTANCE_SCHEMA), folder)
 
 
 def naive_bayes_parameters(model: RatingModel, trained_on: TrainingSet) -> DataFrame:
     """A naive Bayes model's log prior per label and log weight per label and feature."""
-    classifier = model.pipeline.stages[-1]
-    per_label = zip(model.labels, classifier.pi.toArray(), classifier.theta.toArray())
+    log_weights, log_priors = model.linear_terms()
     rows = [
-        (label, feature, trained_on.label_weights[label], float(log_prior), float(log_weight))
-        for label, log_prior, log_weights in per_label
-        for feature, log_weight in zip(FEATURES, log_weights)
+        (label, feature, trained_on.label_weights[label], log_prior, log_weight)
+        for label, log_prior, label_log_weights in zip(model.labels, log_priors.tolist(), log_weights.tolist())
+        for feature, log_weight in zip(FEATURES, label_log_weights)
     ]
     schema = "label int, feature string, example_rows bigint, log_prior double, log_weight double"
     return small_frame(trained_on.rows.sparkSession, rows, schema)

@@ -12,7 +12,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmill.models import newton
@@ -34,23 +34,14 @@ MODEL_SCHEMA = (
 )
 
 
-def fit_per_group(
-    examples: DataFrame, by: str, scratch: Scratch, points_per_task: int = POINTS_PER_TASK
-) -> DataFrame:
+def fit_per_group(examples: DataFrame, by: str, scratch: Scratch, points_per_task: int = POINTS_PER_TASK) -> DataFrame:
     """One row per value of the text column ``by``, null included, with the model of its examples.
 
     ``coefficients`` has six numbers for each of the ``labels`` that occur: five for the features, then the intercept.
     ``baseline_log_loss`` is the loss of answering with the group's label shares.
     """
-    weights = [
-        F.sum(F.when(F.col("label") == label, weight_of(examples)).otherwise(0)).alias(name)
-        for label, name in zip(LABELS, LABEL_WEIGHTS)
-    ]
-    points = scratch.keep(examples.groupBy(F.col(by).alias("group"), *FEATURES).agg(*weights))
-    sizes = points.groupBy("group").agg(
-        F.count("*").alias("points"), F.array(*map(F.sum, LABEL_WEIGHTS)).alias("label_weights")
-    )
-    large = scratch.keep(sizes.where(F.col("points") > points_per_task))
+    points = scratch.keep(_points(examples, F.col(by)))
+    large = scratch.keep(_group_sizes(points).where(F.col("points") > points_per_task))
 
     large_names = broadcast_if_small(large.select(F.col("group").alias("name")))
     small_points = points.join(large_names, F.col("group").eqNullSafe(F.col("name")), "left_anti")
@@ -62,12 +53,13 @@ def fit_per_group(
 
 
 def overall_coefficients(examples: DataFrame, scratch: Scratch) -> DataFrame:
-    """The model of all examples as one group: its ``coefficient`` per ``label`` and ``term``, and its loss.
+    """One model of all examples, fitted across tasks: its ``coefficient`` per ``label`` and ``term``, and its loss.
 
     Coefficients that people read should be the optimum itself. Newton's method reaches it even where a few
     absurd vote counts keep the L-BFGS solver of Spark ML from converging.
     """
-    model = fit_per_group(examples.withColumn("everything", F.lit("")), "everything", scratch)
+    points = scratch.keep(_points(examples, F.lit("")))
+    model = _fit_across_tasks(points, _group_sizes(points).take(1))
     terms = [*FEATURES, "intercept"]
     return model.select("labels", "log_loss", F.posexplode("coefficients").alias("at", "coefficient")).select(
         F.get("labels", (F.col("at") / len(terms)).cast("int")).alias("label"),
@@ -77,6 +69,20 @@ def overall_coefficients(examples: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _points(examples: DataFrame, group: Column) -> DataFrame:
+    """Each group's distinct feature rows, with the weight of every label."""
+    weights = [
+        F.sum(F.when(F.col("label") == label, weight_of(examples)).otherwise(0)).alias(name)
+        for label, name in zip(LABELS, LABEL_WEIGHTS)
+    ]
+    return examples.groupBy(group.alias("group"), *FEATURES).agg(*weights)
+
+
+def _group_sizes(points: DataFrame) -> DataFrame:
+    label_weights = F.array(*map(F.sum, LABEL_WEIGHTS))
+    return points.groupBy("group").agg(F.count("*").alias("points"), label_weights.alias("label_weights"))
+
+
 def _fit_in_tasks(points: DataFrame) -> DataFrame:
     def fit_group(key, frame):
         features, weights = frame[list(FEATURES)].to_numpy(float), frame[LABEL_WEIGHTS].to_numpy(float)

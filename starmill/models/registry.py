@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.errors import MissingInputError
-from starmill.models.classifiers import RatingModel
+from starmill.models.rating_model import RatingModel
 from starmill.operators.features import flag_long_reviews, measure
 from starmill.session import small_frame
 from starmill.sources import files
@@ -40,8 +40,9 @@ class RegisteredModel:
 
 
 class Registry:
-    """Models as ``<folder>/<name>/version=<n>``: a Spark ML ``pipeline`` and a one-line JSON ``card``.
+    """Models as ``<folder>/<name>/version=<n>``.
 
+    A version holds a plain Spark ML ``pipeline``, a tree model's ``cell_scores``, and a one-line JSON ``card``.
     The card is written last, so a version that was only partly saved is never loaded.
     """
 
@@ -62,6 +63,8 @@ class Registry:
         version = max(self._numbers(name), default=0) + 1
         path = f"{self.folder}/{name}/version={version}"
         entry.model.pipeline.save(f"{path}/pipeline")
+        if entry.model.cell_scores is not None:
+            entry.model.cell_scores.write.parquet(f"{path}/cell_scores")
         card = {
             "model_name": entry.model.name,
             "labels": entry.model.labels,
@@ -78,5 +81,11 @@ class Registry:
             raise MissingInputError(f"Cannot find version {version or 'any'} of model {name} in {self.folder}")
         path = f"{self.folder}/{name}/version={versions[-1]}"
         card = json.loads(self.spark.read.text(f"{path}/card").first()[0])
-        model = RatingModel(card["model_name"], PipelineModel.load(f"{path}/pipeline"), tuple(card["labels"]))
+        has_cell_scores = files.exists(self.spark, f"{path}/cell_scores")
+        model = RatingModel(
+            card["model_name"],
+            PipelineModel.load(f"{path}/pipeline"),
+            tuple(card["labels"]),
+            self.spark.read.parquet(f"{path}/cell_scores") if has_cell_scores else None,
+        )
         return RegisteredModel(model, card["mean_word_count"], card["run_id"])

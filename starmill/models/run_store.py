@@ -1,13 +1,49 @@
 """The record of all training runs of one experiment, as Parquet tables in one folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.models.classifiers import SETTINGS
+from starmill.models.explain import Importance, write_ranking
+from starmill.models.rating_model import RatingModel
 from starmill.models.registry import Registry
-from starmill.session import in_parallel
+from starmill.operators.examples import LABEL_DEFINITION
+from starmill.operators.runs import METRICS, current_metrics, metric_columns
+from starmill.schemas import RUN_METRICS
+from starmill.session import in_parallel, small_frame
 from starmill.sources.tables import read_table
 
+RUNS_SCHEMA = "run_id bigint, session_id bigint, model_name string, started_at timestamp, best_model boolean"
+PARAMS_SCHEMA = "run_id bigint, param_name string, param_value string"
+
+
+@dataclass(frozen=True)
+class Run:
+    """One fitted model and how it did on the test side."""
+
+    run_id: int
+    model: RatingModel
+    train_rows: int
+    test_rows: int
+    metrics: Mapping[str, float]
+    ranking: Sequence[Importance]
+
+    def logged_params(self) -> dict[str, object]:
+        return {
+            "model_name": self.model.name,
+            **SETTINGS[self.model.name],
+            "train_rows": self.train_rows,
+            "test_rows": self.test_rows,
+            "label_definition": LABEL_DEFINITION,
+            "top_feature_name": self.ranking[0].feature,
+        }
+
+    def logged_metrics(self) -> dict[str, float]:
+        return {**self.metrics, "top_feature_importance": self.ranking[0].importance}
+
 
 class RunStore:
     """Tables keyed by ``run_id``, a ranking of the features per run, and the registered models.
@@ -28,10 +64,28 @@ class RunStore:
     def importance_folder(self, run_id: int) -> str:
         return f"{self.folder}/feature_importance/{run_id}"
 
-    def record(self, runs: DataFrame, details: Mapping[str, DataFrame]) -> None:
+    def history(self) -> DataFrame:
+        """Every run with its current metrics, the latest session first."""
+        metrics = metric_columns(current_metrics(self.table("run_metrics")), METRICS)
+        runs = self.table("training_runs").join(metrics, "run_id", "left")
+        return runs.orderBy("started_at", "run_id", ascending=[False, True])
+
+    def record(
+        self, session_id: int, started_at: datetime, runs: Sequence[Run], best: Run, confusion_matrices: DataFrame
+    ) -> None:
         """Append a session. Its runs go in last, so that every listed run has all its details."""
-        in_parallel(self.spark, lambda name: self._append(name, details[name]), details)
-        self._append("training_runs", runs)
+        spark, now = self.spark, datetime.now(timezone.utc)
+        params = [(run.run_id, name, str(value)) for run in runs for name, value in run.logged_params().items()]
+        metrics = [(run.run_id, name, value, now) for run in runs for name, value in run.logged_metrics().items()]
+        details = {
+            "run_params": small_frame(spark, params, PARAMS_SCHEMA),
+            "run_metrics": small_frame(spark, metrics, RUN_METRICS),
+            "confusion_matrices": confusion_matrices,
+        }
+        in_parallel(spark, lambda name: self._append(name, details[name]), details)
+        in_parallel(spark, lambda run: write_ranking(spark, run.ranking, self.importance_folder(run.run_id)), runs)
+        listing = [(run.run_id, session_id, run.model.name, started_at, run is best) for run in runs]
+        self._append("training_runs", small_frame(spark, listing, RUNS_SCHEMA))
 
     def _append(self, name: str, rows: DataFrame) -> None:
         rows.coalesce(1).write.mode("append").parquet(f"{self.folder}/{name}")

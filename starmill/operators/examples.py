@@ -1,17 +1,19 @@
 """Labelled examples for the rating models, and their split into a train and a test side."""
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.features import has_valid_features, has_valid_rating
 from starmill.functions.generators import as_rows
-from starmill.operators.features import flag_long_reviews, mean_word_count, measure
+from starmill.operators.features import tally_features
 from starmill.operators.tallies import tally
 from starmill.schemas import FEATURES
 from starmill.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 LABEL_DEFINITION = "label = star_rating - 1.0"
 TEST_SHARE = 0.2
 SEED = 42
@@ -34,14 +36,12 @@ def exclusions(feature_rows: DataFrame) -> DataFrame:
         .when(~has_valid_features(), "invalid_feature")
         .otherwise("used")
     )
-    return feature_rows.groupBy(outcome.alias("outcome")).count()
+    return tally(feature_rows, outcome.alias("outcome")).withColumnRenamed("weight", "count")
 
 
-def tally_features(reviews: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
-    """``features.feature_rows`` as a tally. The reviews are read once, and only the tally is stored."""
-    measured = measure(reviews, keep)
-    tallied = scratch.keep(tally(measured, *measured.columns))
-    return flag_long_reviews(tallied, mean_word_count(tallied))
+def log_exclusions(feature_rows: DataFrame) -> None:
+    left_out = {outcome: count for outcome, count in sorted(exclusions(feature_rows).collect()) if outcome != "used"}
+    log.info("Left out %d rows that cannot be examples: %s", sum(left_out.values()), left_out)
 
 
 def split(tallied: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -14,28 +14,40 @@ from starmill.operators.skew import join_lookup
 from starmill.schemas import REVIEW_FIELDS
 from starmill.sources.scratch import Scratch
 
+STRETCH_LINES = 1_000_000
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's line number and field count, its distinct ``names`` and their ``slots``.
 
-    A slot is the position of a name's field, from 0. Of a repeated name the last position counts.
-    """
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line, as ``header_no`` and ``header_text``."""
     # Files nearly always begin at line 1. Learning that from the numbers alone lets the scan skip the text.
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     last_header_no = first_lines.agg(F.max("line_no")).first()[0]
-    headers = (
+    return (
         lines.where(F.col("line_no") <= F.lit(last_header_no))
         .groupBy("file_name")
-        .agg(F.min("line_no").alias("header_no"), split_line(F.min_by("line_text", "line_no")).alias("header"))
+        .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text"))
     )
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its header's line number and field count, its distinct ``names``, and where fields are.
+
+    A slot is the position of a name's field, from 0: the last of a repeated name, and beyond the end for an
+    absent one. ``slots`` has those of the ``names``, and ``review_slots`` those of the fifteen review fields.
+    """
+
+    def slot(name: Column) -> Column:
+        return (F.size("header") - F.array_position(F.reverse("header"), name)).cast("int")
+
+    headers = header_lines(lines).withColumn("header", split_line(F.col("header_text")))
     names = F.array_distinct("header")
-    slots = F.transform(names, lambda name: F.size("header") - F.array_position(F.reverse("header"), name))
     return headers.select(
         "file_name",
         "header_no",
         F.size("header").alias("expected_count"),
         names.alias("names"),
-        slots.cast("array<int>").alias("slots"),
+        F.transform(names, slot).alias("slots"),
+        F.transform(F.lit(list(REVIEW_FIELDS)), slot).alias("review_slots"),
     )
 
 
@@ -46,6 +58,15 @@ def split_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     return data_lines.withColumn("fields", evaluated_once(split_line(F.col("line_text"))))
 
 
+def in_file_order(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+    """Lines arranged so that one task has each stretch of a file, in the order of the file.
+
+    A file longer than ``stretch_lines`` goes to several tasks, or it would hold up the whole load.
+    """
+    stretch = F.floor(F.col("line_no") / stretch_lines)
+    return lines.repartition("file_name", stretch).sortWithinPartitions("file_name", "line_no")
+
+
 def is_well_formed() -> Column:
     return F.size("fields") == F.col("expected_count")
 
@@ -70,12 +91,8 @@ def to_messages(split: DataFrame) -> DataFrame:
 
 def to_review_fields(split: DataFrame) -> DataFrame:
     """The review fields of each well-formed line, as text; null where the header lacks the name."""
-
-    def field(name: str) -> Column:
-        slot = F.get("slots", F.array_position("names", name).cast("int") - 1)
-        return F.get("fields", slot).alias(name)
-
-    return split.where(is_well_formed()).select("file_name", *map(field, REVIEW_FIELDS))
+    fields = [F.get("fields", F.col("review_slots")[at]).alias(name) for at, name in enumerate(REVIEW_FIELDS)]
+    return split.where(is_well_formed()).select("file_name", *fields)
 
 
 def malformed_lines(split: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions import features
 from starmill.functions.generators import as_rows
 from starmill.operators.profile import STATISTICS
-from starmill.operators.tallies import weight_of
+from starmill.operators.tallies import tally, weight_of
 from starmill.schemas import FEATURES
 from starmill.sources.scratch import Scratch
 
@@ -45,13 +45,24 @@ def flag_long_reviews(measured: DataFrame, mean_word_count: float) -> DataFrame:
     return measured.withColumn("is_long_review", features.is_long_review(mean_word_count))
 
 
-def feature_rows(reviews: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
-    """The rating and all five features of every review, with length judged against these reviews.
+def judge_lengths(measured: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``is_long_review``, by the mean word count of these same rows.
 
     That takes two passes. The first keeps its few numbers per review, so the texts are read only once.
     """
-    measured = scratch.keep(measure(reviews, keep))
-    return flag_long_reviews(measured, mean_word_count(measured))
+    kept = scratch.keep(measured)
+    return flag_long_reviews(kept, mean_word_count(kept))
+
+
+def feature_rows(reviews: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, the rating and all five features of every review."""
+    return judge_lengths(measure(reviews, keep), scratch)
+
+
+def tally_features(reviews: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
+    """``feature_rows`` as a tally. Only the tally is stored."""
+    measured = measure(reviews, keep)
+    return judge_lengths(tally(measured, *measured.columns), scratch)
 
 
 def stats_by_rating(rows: DataFrame) -> DataFrame:

@@ -30,23 +30,24 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
 
-def upsert(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace all stored rows of an id by its row in ``latest``, unless the stored one was sent later.
+def not_outdated(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``latest`` unless an earlier merge has stored a later version of their review.
 
-    Merged rows keep their ``VERSION`` columns, which makes the result independent of the order of merges.
-    Stored rows without them are older than any message. ``latest`` is read three times, so it should be stored.
+    Merged rows keep their ``VERSION`` columns for this, which makes the result independent of the order of merges.
+    Stored rows without them are older than any message.
     """
-    stored = with_message_columns(stored, VERSION)
-    version = F.struct(*VERSION)
-    same_review = F.col("review_id") == F.col("rival_id")
-
-    def rivals(rows: DataFrame) -> DataFrame:
-        sent = rows.where(F.col("msg_time").isNotNull())
-        return sent.select(F.col("review_id").alias("rival_id"), version.alias("rival_version"))
-
-    # Null sorts first in a struct. Too many rivals to broadcast make this a sort-merge join, in which
-    # adaptive execution splits the partition of a stored id with very many rows.
-    outdated = same_review & (version <= F.col("rival_version"))
-    standing = stored.join(broadcast_if_small(rivals(latest)), outdated, "left_anti")
-    newer = latest.join(rivals(stored), same_review & (version < F.col("rival_version")), "left_anti")
-    return standing.unionByName(newer)
+    merged = with_message_columns(stored, VERSION).where(F.col("msg_time").isNotNull())
+    versions = merged.select(F.col("review_id").alias("stored_id"), F.struct(*VERSION).alias("stored_version"))
+    is_outdated = (F.col("review_id") == F.col("stored_id")) & (F.struct(*VERSION) < F.col("stored_version"))
+    return latest.join(versions, is_outdated, "left_anti")
+
+
+def replace_by_id(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each winner in place of all stored rows of its id. ``winners`` is read three times, so it should be stored.
+
+    The stored rows stay where they are if the winners' ids are few enough to broadcast. Otherwise this is a
+    sort-merge join, in which adaptive execution splits the partition of an id with very many stored rows.
+    """
+    replaced_ids = broadcast_if_small(winners.select("review_id"))
+    standing = with_message_columns(stored, VERSION).join(replaced_ids, "review_id", "left_anti")
+    return winners.unionByName(standing)

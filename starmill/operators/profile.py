@@ -98,8 +98,12 @@ def averages_by_rating(cells: DataFrame) -> DataFrame:
 
 
 def id_counts(reviews: DataFrame, columns: Sequence[str] = tuple(DISTINCT_METRICS)) -> DataFrame:
-    """Reviews per value of each id column: ``id_column``, ``id``, ``count``. Null is an id like any other."""
-    return reviews.unpivot([], list(columns), "id_column", "id").groupBy("id_column", "id").count()
+    """Reviews per value of each id column: ``id_column``, ``id``, ``count``. Null is an id like any other.
+
+    Review ids, which no report lists, are blanked after counting. They would be most of this summary's bytes.
+    """
+    counts = reviews.unpivot([], list(columns), "id_column", "id").groupBy("id_column", "id").count()
+    return counts.withColumn("id", F.when(F.col("id_column") != "review_id", F.col("id")))
 
 
 def summary_metrics(id_counts: DataFrame) -> DataFrame:

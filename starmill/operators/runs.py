@@ -1,5 +1,7 @@
 """Comparing training runs and keeping their metrics current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,13 +42,17 @@ def current_metrics(metric_log: DataFrame) -> DataFrame:
     return numbers.groupBy("run_id", "metric_name").agg(latest.alias("metric_value"))
 
 
+def metric_columns(current: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per run, with a column for each named metric; null where the run lacks it."""
+    values = [F.max(F.when(F.col("metric_name") == name, F.col("metric_value"))).alias(name) for name in names]
+    return current.groupBy("run_id").agg(*values)
+
+
 def merge_metrics(current: DataFrame, evaluated: DataFrame) -> DataFrame:
     """Update and insert the metrics of evaluated runs. ``origin`` is 'kept', 'added' or 'replaced'."""
     stored = current.select("run_id", "metric_name", F.col("metric_value").alias("stored"))
     fresh = evaluated.unpivot("run_id", list(METRICS), "metric_name", "fresh")
-    origin = (
-        F.when(F.col("fresh").isNull(), "kept").when(F.col("stored").isNull(), "added").otherwise("replaced")
-    )
+    origin = F.when(F.col("fresh").isNull(), "kept").when(F.col("stored").isNull(), "added").otherwise("replaced")
     return stored.join(fresh, ["run_id", "metric_name"], "full").select(
         "run_id", "metric_name", F.coalesce("fresh", "stored").alias("metric_value"), origin.alias("origin")
     )
@@ -54,12 +60,7 @@ def merge_metrics(current: DataFrame, evaluated: DataFrame) -> DataFrame:
 
 def model_versions(runs: DataFrame, current: DataFrame) -> DataFrame:
     """The winner of every session that has a fully measured run, numbered from 1 in the order they started."""
-    values = [
-        F.max(F.when(F.col("metric_name") == name, F.col("metric_value"))).alias(name)
-        for name in DECIDING_METRICS
-    ]
-    measured = current.where(F.col("metric_name").isin(*DECIDING_METRICS)).groupBy("run_id").agg(*values)
-    winners = best_per_session(runs.join(measured.dropna(), "run_id"))
+    winners = best_per_session(runs.join(metric_columns(current, DECIDING_METRICS).dropna(), "run_id"))
     # The window holds one row per training session.
     version = F.row_number().over(Window.orderBy("started_at", "run_id"))
     return winners.select("session_id", version.alias("version"), "run_id", "model_name", "f1_score")

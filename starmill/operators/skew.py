@@ -1,20 +1,24 @@
-"""Joining and expanding when one key may hold a large part of all rows."""
+"""Joining, expanding and thinning out when one key may hold a large part of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.sources.scratch import Scratch
 
 BROADCAST_BYTES = 64 * 2**20
+VALUE_OVERHEAD_BYTES = 16
 SALTS = 256
 SLICE_ROWS = 100_000
 
 
 def _size_in_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table. File sizes say little: repeated values compress to almost nothing."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns]
+    return table.agg(F.sum(sum(length + VALUE_OVERHEAD_BYTES for length in lengths))).first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -50,13 +54,27 @@ def repeat_rows(counted: DataFrame, count: str, slice_rows: int = SLICE_ROWS) ->
     """
     copies = F.col(count)
     slice_start = F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(slice_rows).cast("bigint")))
+    # The number is given so that adaptive execution does not merge the slices, which look tiny to it.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = (
         counted.where(copies > slice_rows)
         .withColumn("slice_start", slice_start)
-        # The number is given so that adaptive execution does not merge the slices, which look tiny to it.
-        .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")), *counted.columns, "slice_start")
+        .repartition(tasks, *counted.columns, "slice_start")
         .withColumn(count, F.least(copies - F.col("slice_start"), F.lit(slice_rows)))
         .drop("slice_start")
     )
     pieces = counted.where(copies.between(1, slice_rows)).unionByName(slices)
     return pieces.withColumn(count, F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).drop(count)
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key in every Arrow batch, by default 10,000 rows, without a shuffle.
+
+    This is the combiner that streaming deduplication lacks. It leaves a hot key one row per batch.
+    """
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_rows, rows.schema)

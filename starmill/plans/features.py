@@ -1,17 +1,43 @@
 """Feature building: the review table to the feature table."""
 
-from pyspark.sql import SparkSession
+import logging
 
-from starmill.operators.features import feature_rows
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.operators.features import judge_lengths, measure
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import read_filled_table
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 200_000
 
 
 def build_feature_table(spark: SparkSession, table: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace ``target`` by the rating and the five features of every review. Nothing is shuffled."""
+    _write(measure(read_filled_table(spark, table, "the review table")), target, rows_per_file)
+
+
+def refresh_feature_table(spark: SparkSession, table: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """As ``build_feature_table``, for a review table that has only been appended to since ``target`` was built.
+
+    Texts are read only from files that are newer than ``target``. Its rows keep their word counts, which are
+    judged against the new mean. If the older files do not hold as many rows as ``target``, all texts are read.
+    """
     reviews = read_filled_table(spark, table, "the review table")
-    with Scratch(spark) as scratch:
-        writer = feature_rows(reviews, scratch).write.option("maxRecordsPerFile", rows_per_file)
-        writer.mode("overwrite").parquet(target)
+    built = read_filled_table(spark, target, "the feature table")
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    is_new = written_at > built.agg(F.min(written_at)).first()[0]
+    if reviews.where(~is_new).count() == built.count():
+        measured = built.drop("is_long_review").unionByName(measure(reviews.where(is_new)))
+    else:
+        log.warning("The rows of %s are not those of the older files in %s; measuring all reviews", target, table)
+        measured = measure(reviews)
+    _write(measured, target, rows_per_file)
+
+
+def _write(measured: DataFrame, target: str, rows_per_file: int) -> None:
+    with Scratch(measured.sparkSession) as scratch:
+        rows = judge_lengths(measured, scratch)
+        rows.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(target)

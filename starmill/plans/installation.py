@@ -30,9 +30,10 @@ class Installation:
     one. The run store lies beside the loads, so registered models outlast a change of data set.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, registered_name: str = REGISTERED_NAME):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.registered_name = registered_name
         self.run_store = RunStore(spark, f"{self.root}/runs")
         self._queries: list[StreamingQuery] = []
         self._own_load: files.OwnFolder | None = None
@@ -73,8 +74,8 @@ class Installation:
     def build_features(self) -> None:
         build_feature_table(self.spark, self.path("reviews"), self.path("features"))
 
-    def train(self, registered_name: str = REGISTERED_NAME) -> DataFrame:
-        return train_and_compare(self.spark, self.path("features"), self.run_store, registered_name)
+    def train(self) -> DataFrame:
+        return train_and_compare(self.spark, self.path("features"), self.run_store, self.registered_name)
 
     def run(self, source: str | None, stages: Sequence[str] = STAGES) -> None:
         """Run the chosen stages in their natural order, each on what the one before it wrote."""

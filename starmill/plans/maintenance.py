@@ -38,9 +38,9 @@ def backfill(messages: DataFrame, table: str) -> None:
 def upsert(stored: DataFrame, messages: DataFrame, target: Snapshots) -> None:
     """Write the next version of ``target`` with the messages merged in. The first merge starts from ``stored``."""
     current = target.read() if target.versions() else stored
+    latest = merge.latest_versions(clean(messages, [*REVIEW_COLUMNS, *merge.VERSION]))
     with Scratch(target.spark) as scratch:
-        latest = scratch.keep(merge.latest_versions(clean(messages, [*REVIEW_COLUMNS, *merge.VERSION])))
-        target.write(merge.upsert(current, latest))
+        target.write(merge.replace_by_id(current, scratch.keep(merge.not_outdated(latest, current))))
 
 
 def record_metrics(metric_log: DataFrame, predictions: DataFrame, target: Snapshots) -> None:

@@ -26,8 +26,10 @@ def publish_exports(spark: SparkSession, source: str, topic: Topic, quarantine:
     """Send one message per well-formed line. The other lines are counted, and added to ``quarantine``."""
     with Scratch(spark) as scratch:
         split = exports.split_lines(read_export_lines(spark, source, scratch), scratch)
+        outgoing = exports.in_file_order(split) if topic.wants_file_order else split
+        # Observed in the sending stage, where a task that is run again is still counted once.
         lines = Observation()
-        topic.send(exports.to_messages(split.observe(lines, *exports.line_counts())))
+        topic.send(exports.to_messages(outgoing.observe(lines, *exports.line_counts())))
         published = Published(**lines.get)
         if published.skipped_lines:
             log.warning("Skipped %d lines with a wrong field count", published.skipped_lines)

@@ -2,24 +2,27 @@
 
 import logging
 import secrets
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.errors import EmptyInputError
-from starmill.models.classifiers import SETTINGS, RatingModel, fit_models, training_set
-from starmill.models.explain import importance_ranking, write_ranking
+from starmill.models.classifiers import fit_models
+from starmill.models.explain import importance_ranking
+from starmill.models.rating_model import RatingModel
 from starmill.models.registry import RegisteredModel
-from starmill.models.run_store import RunStore
+from starmill.models.run_store import Run, RunStore
+from starmill.models.training_sets import training_set
 from starmill.operators import examples
 from starmill.operators.evaluation import confusion_counts, confusion_matrix
+from starmill.operators.features import mean_word_count
 from starmill.operators.runs import DECIDING_METRICS, METRICS, evaluate
 from starmill.operators.tallies import tally
-from starmill.schemas import FEATURES, RUN_METRICS
-from starmill.session import in_parallel, small_frame
+from starmill.schemas import FEATURE_TABLE_COLUMNS
+from starmill.session import small_frame
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import read_filled_table
 
@@ -33,73 +36,38 @@ COMPARISON_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Run:
-    """One fitted model and how it did on the test side."""
-
-    run_id: int
-    model: RatingModel
-    train_rows: int
-    outcome: Row
-    ranking: list[tuple]
-
-    @property
-    def params(self) -> dict[str, object]:
-        return {
-            "model_name": self.model.name,
-            **SETTINGS[self.model.name],
-            "train_rows": self.train_rows,
-            "test_rows": self.outcome["test_rows"],
-            "label_definition": examples.LABEL_DEFINITION,
-            "top_feature_name": self.ranking[0][0],
-        }
-
-    @property
-    def metrics(self) -> dict[str, float]:
-        return {name: self.outcome[name] for name in METRICS} | {"top_feature_importance": self.ranking[0][1]}
-
-
 def train_and_compare(
     spark: SparkSession, feature_table: str, store: RunStore, registered_name: str = REGISTERED_NAME
 ) -> DataFrame:
-    """Fit all five models on one split, record their runs and register the best. Returns one row per model.
+    """Fit all five models on one split, register the best and record their runs. Returns one row per model.
 
     The feature table is read once, into a tally of its distinct rows; all later steps work on that.
     """
     started_at = datetime.now(timezone.utc)
     # Random ids need no coordination between sessions that share a store.
     session_id = secrets.randbits(62)
-    feature_rows = read_filled_table(spark, feature_table, "the feature table")
+    feature_rows = read_filled_table(spark, feature_table, "the feature table").select(*FEATURE_TABLE_COLUMNS)
     with Scratch(spark) as scratch:
-        tallied = scratch.keep(tally(feature_rows.select("star_rating", *FEATURES), "star_rating", *FEATURES))
-        all_rows, words = tallied.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("review_word_count"))).first()
+        tallied = scratch.keep(tally(feature_rows, *FEATURE_TABLE_COLUMNS))
+        examples.log_exclusions(tallied)
         sides = examples.split(examples.labelled(tallied))
-        train = training_set(examples.side(sides, "train"), scratch)
-        models = dict(enumerate(fit_models(train, scratch), start=session_id + 1))
-
-        predictions = scratch.keep(_predict(models, examples.side(sides, "test")))
-        outcomes = {row["run_id"]: row for row in evaluate(predictions).collect()}
-        if not outcomes:
+        train, test = training_set(examples.side(sides, "train"), scratch), examples.side(sides, "test")
+        if test.isEmpty():
             raise EmptyInputError(f"Too few examples in {feature_table}: none is left to test on")
-        runs = [
-            Run(run_id, model, train.total_weight, outcomes[run_id], importance_ranking(model))
-            for run_id, model in models.items()
-        ]
+
+        models = dict(enumerate(fit_models(train, scratch), start=session_id + 1))
+        predictions = scratch.keep(_predict(models, test))
+        runs = _evaluate(models, predictions, train.total_weight)
         best = max(runs, key=lambda run: [run.metrics[name] for name in DECIDING_METRICS])
-        _record(store, session_id, started_at, runs, best, confusion_matrix(confusion_counts(predictions)))
 
-    version = store.registry.save(registered_name, RegisteredModel(best.model, words / all_rows, best.run_id))
-    sizes = (best.train_rows + best.outcome["test_rows"], best.train_rows, best.outcome["test_rows"])
-    log.info("Left out %d rows without a rating of 1 to 5 or with a negative feature", all_rows - sizes[0])
+        entry = RegisteredModel(best.model, mean_word_count(tallied), best.run_id)
+        version = store.registry.save(registered_name, entry)
+        store.record(session_id, started_at, runs, best, confusion_matrix(confusion_counts(predictions)))
     log.info("Registered %s as version %d of %s", best.model.name, version, registered_name)
-    comparison = [
-        (run.model.name, *sizes, *[run.metrics[name] for name in METRICS], *run.ranking[0][:2], run is best)
-        for run in runs
-    ]
-    return small_frame(spark, comparison, COMPARISON_SCHEMA)
+    return small_frame(spark, [_comparison_row(run, run is best) for run in runs], COMPARISON_SCHEMA)
 
 
-def _predict(models: dict[int, RatingModel], test: DataFrame) -> DataFrame:
+def _predict(models: Mapping[int, RatingModel], test: DataFrame) -> DataFrame:
     """All runs' predictions for a tally, in the layout of ``run_predictions`` plus the ``weight``."""
 
     def predictions(run_id: int) -> DataFrame:
@@ -116,24 +84,23 @@ def _predict(models: dict[int, RatingModel], test: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(predictions, models))
 
 
-def _record(
-    store: RunStore, session_id: int, started_at: datetime, runs: list[Run], best: Run, matrices: DataFrame
-) -> None:
-    spark = store.spark
-    logged_at = datetime.now(timezone.utc)
-    listing = [(run.run_id, session_id, run.model.name, started_at, run is best) for run in runs]
-    params = [(run.run_id, name, str(value)) for run in runs for name, value in run.params.items()]
-    metrics = [(run.run_id, name, value, logged_at) for run in runs for name, value in run.metrics.items()]
-    in_parallel(spark, lambda run: write_ranking(spark, run.ranking, store.importance_folder(run.run_id)), runs)
-    store.record(
-        small_frame(
-            spark,
-            listing,
-            "run_id bigint, session_id bigint, model_name string, started_at timestamp, best_model boolean",
-        ),
-        {
-            "run_params": small_frame(spark, params, "run_id bigint, param_name string, param_value string"),
-            "run_metrics": small_frame(spark, metrics, RUN_METRICS),
-            "confusion_matrices": matrices,
-        },
-    )
+def _evaluate(models: Mapping[int, RatingModel], predictions: DataFrame, train_rows: int) -> list[Run]:
+    """One run per model, in the order of the models."""
+    outcomes = {row["run_id"]: row for row in evaluate(predictions).collect()}
+    return [
+        Run(
+            run_id,
+            model,
+            train_rows,
+            outcomes[run_id]["test_rows"],
+            {name: outcomes[run_id][name] for name in METRICS},
+            importance_ranking(model),
+        )
+        for run_id, model in models.items()
+    ]
+
+
+def _comparison_row(run: Run, is_best: bool) -> tuple:
+    sizes = (run.train_rows + run.test_rows, run.train_rows, run.test_rows)
+    metrics = [run.metrics[name] for name in METRICS]
+    return run.model.name, *sizes, *metrics, run.ranking[0].feature, run.ranking[0].importance, is_best

@@ -10,13 +10,17 @@ from starmill.sources.snapshots import Snapshots
 from starmill.sources.tables import load
 
 
-def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's test rows per pair of label and prediction, including the pairs that the matrix has no cell for."""
     return evaluation.confusion_counts(load(spark, data_dir, "run_predictions"))
 
 
+CONFUSION_COUNTS_SQL = "SELECT run_id, label, prediction, count(*) AS count FROM run_predictions GROUP BY ALL"
+
+
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per run and class, which reveal the ratings that a model neglects."""
-    return evaluation.class_metrics(_confusion_counts(spark, data_dir))
+    return evaluation.class_metrics(confusion_counts(spark, data_dir))
 
 
 CLASS_METRICS_SQL = """
@@ -32,7 +36,7 @@ CLASS_METRICS_SQL = """
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy and weighted precision, recall and F1."""
-    return evaluation.weighted_metrics(_confusion_counts(spark, data_dir))
+    return evaluation.weighted_metrics(confusion_counts(spark, data_dir))
 
 
 WEIGHTED_METRICS_SQL = f"""
@@ -45,7 +49,7 @@ WEIGHTED_METRICS_SQL = f"""
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's five-by-five matrix of actual against predicted ratings."""
-    return evaluation.confusion_matrix(_confusion_counts(spark, data_dir))
+    return evaluation.confusion_matrix(confusion_counts(spark, data_dir))
 
 
 CONFUSION_MATRIX_SQL = """

@@ -8,9 +8,12 @@ from starmill.operators.messages import decode
 from starmill.plans.publish import publish_exports
 from starmill.queries.shared_sql import LINE_FIELDS, SPLIT_LINES
 from starmill.schemas import REVIEW_FIELDS
+from starmill.session import small_frame
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import load, table_path
-from starmill.sources.topics import FolderTopic
+from starmill.sources.topics import FolderTopic, open_topic
+
+TOPIC_SETTING = "spark.starmill.topic"
 
 
 def publish_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,29 @@ def publish_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_FIELDS_SQL = f"SELECT * FROM {LINE_FIELDS}"
 
 
+def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the files' messages, compressed and in file order, and give a one-row receipt.
+
+    The session names the topic in ``spark.starmill.topic``, as ``kafka://host:port/name``. Without that setting
+    no broker is contacted: the same messages go to a scratch folder, and the receipt's ``destination`` says so.
+    """
+    address = spark.conf.get(TOPIC_SETTING, None)
+    if address:
+        topic = open_topic(address)
+    else:
+        topic = FolderTopic(Scratch(spark).path("topic"), wants_file_order=True, compression="gzip")
+    published = publish_exports(spark, table_path(data_dir, "review_lines"), topic)
+    receipt = (address or "scratch folder", published.data_lines, published.sent_lines, published.skipped_lines)
+    schema = "destination string, data_lines bigint, sent_lines bigint, skipped_lines bigint"
+    return small_frame(spark, [receipt], schema)
+
+
+DELIVERY_RECEIPT_SQL = f"""
+    SELECT 'scratch folder' AS destination, count(*) AS data_lines,
+           count(*) FILTER (len(fields) = len(header)) AS sent_lines, data_lines - sent_lines AS skipped_lines
+    FROM {SPLIT_LINES} WHERE is_data"""
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the lines that publishing skips for a wrong field count."""
     scratch = Scratch(spark)

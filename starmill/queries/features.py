@@ -1,14 +1,12 @@
 """Queries that derive model features and training examples."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators import examples, features
 from starmill.operators.skew import repeat_rows
 from starmill.plans import maintenance
-from starmill.plans.features import build_feature_table
+from starmill.plans.features import build_feature_table, refresh_feature_table
 from starmill.queries.shared_sql import ALL_REVIEWS, EXAMPLES, MESSAGE_REVIEWS, with_features
 from starmill.schemas import FEATURES
 from starmill.sources.scratch import Scratch
@@ -16,8 +14,6 @@ from starmill.sources.tables import load, load_stream, table_path
 from starmill.streaming.runner import wait_for
 from starmill.streaming.scoring import start_features
 
-log = logging.getLogger(__name__)
-
 _FEATURES = ", ".join(FEATURES)
 
 
@@ -32,16 +28,16 @@ FEATURE_TABLE_SQL = f"SELECT star_rating, {_FEATURES} FROM {with_features('revie
 
 
 def refresh_gold_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, built for the stored reviews and rebuilt in place after the topic's were added.
+    """The feature table, built for the stored reviews and refreshed in place after the topic's were added.
 
-    New reviews move the mean word count, so the rebuild also changes the long-review flag of old ones.
+    New reviews move the mean word count, so the refresh also changes the long-review flag of old ones.
     """
     scratch = Scratch(spark)
     table, target = scratch.path("reviews"), scratch.path("features")
     maintenance.copy_reviews(load(spark, data_dir, "reviews"), table)
     build_feature_table(spark, table, target)
     maintenance.backfill(load(spark, data_dir, "review_messages"), table)
-    build_feature_table(spark, table, target)
+    refresh_feature_table(spark, table, target)
     return spark.read.parquet(target)
 
 
@@ -77,7 +73,7 @@ FEATURE_STATS_SQL = f"""
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature rows of the reviews that a model can learn from. The rest are counted in the log."""
     rows = features.feature_rows(load(spark, data_dir, "reviews"), Scratch(spark), keep=["review_id"])
-    log.info("Left out %d rows that cannot be examples", rows.where(~examples.is_example()).count())
+    examples.log_exclusions(rows)
     return examples.labelled(rows).withColumn("features", F.array(*FEATURES))
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models import explain
-from starmill.models.classifiers import TrainingSet, fit_model, fit_models, training_set
+from starmill.models.classifiers import fit_model, fit_models
 from starmill.models.per_group import fit_per_group, overall_coefficients
 from starmill.models.registry import RegisteredModel, Registry
 from starmill.models.run_store import RunStore
+from starmill.models.training_sets import TrainingSet, training_set
 from starmill.operators import examples
-from starmill.operators.features import mean_word_count
+from starmill.operators.features import mean_word_count, tally_features
 from starmill.operators.skew import repeat_rows
 from starmill.plans.features import build_feature_table
 from starmill.plans.training import REGISTERED_NAME, train_and_compare
@@ -33,7 +34,7 @@ def _predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _all_examples(spark: SparkSession, data_dir: str, scratch: Scratch) -> TrainingSet:
-    tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch)
+    tallied = tally_features(load(spark, data_dir, "reviews"), scratch)
     return training_set(examples.labelled(tallied), scratch)
 
 
@@ -65,7 +66,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and the loss of the logistic model fitted on all examples."""
     scratch = Scratch(spark)
-    tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch)
+    tallied = tally_features(load(spark, data_dir, "reviews"), scratch)
     return overall_coefficients(examples.labelled(tallied), scratch)
 
 
@@ -98,7 +99,7 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic rating model of its own for every product category."""
     scratch = Scratch(spark)
-    tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch, keep=["product_category"])
+    tallied = tally_features(load(spark, data_dir, "reviews"), scratch, keep=["product_category"])
     return fit_per_group(examples.labelled(tallied), "product_category", scratch).drop("labels")
 
 
@@ -123,7 +124,7 @@ def score_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that a saved naive Bayes model gives each arriving review, with its probability."""
     scratch = Scratch(spark)
-    tallied = examples.tally_features(load(spark, data_dir, "reviews"), scratch)
+    tallied = tally_features(load(spark, data_dir, "reviews"), scratch)
     model = fit_model(training_set(examples.labelled(tallied), scratch), scratch, "naive_bayes")
     registry = Registry(spark, scratch.path("models"))
     registry.save(model.name, RegisteredModel(model, mean_word_count(tallied)))

@@ -86,4 +86,5 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_result(monitors.start_confusion_counts, load_stream(spark, data_dir, "run_predictions"))
 
 
-CONFUSION_COUNTS_SQL = "SELECT run_id, label, prediction, count(*) AS count FROM run_predictions GROUP BY ALL"
+INCOMING_CONFUSION_COUNTS_SQL = """
+    SELECT run_id, label, prediction, count(*) AS count FROM run_predictions GROUP BY ALL"""

@@ -27,6 +27,7 @@ NUMERIC_COLUMNS = (*INTEGER_FIELDS, "review_length")
 
 # The inputs of every rating model, in the order of the feature vector.
 FEATURES = ("review_word_count", "helpfulness_ratio", "headline_length", "is_verified", "is_long_review")
+FEATURE_TABLE_COLUMNS = ("star_rating", *FEATURES)
 
 # A label is a star rating minus one.
 LABELS = (0, 1, 2, 3, 4)

@@ -10,9 +10,7 @@ from starmill.sources.scratch import Scratch
 from starmill.sources.tables import BATCH_BYTES
 
 
-def read_export_lines(
-    spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None
-) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None) -> DataFrame:
     """The lines of the export files at ``path``, a file, folder or glob pattern; files may be compressed.
 
     A path that ends in ``.parquet`` is taken as a table that holds the numbered lines already.
@@ -36,10 +34,8 @@ def stream_export_text(
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    # The path is a URI, in which, unlike in a form, a plus sign is a plus sign.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return text.select(
-        path.alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -53,10 +49,11 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     on the number of executors, so a second reading might not match the first.
     """
     landed = scratch.keep(text.withColumn("read_id", F.monotonically_increasing_id()))
-    blocks = landed.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("read_id").alias("last_id")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    shifted = join_lookup(landed, shifts, ["file_name", "block"], spread_by="read_id", scratch=scratch)
+    blocks = landed.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("read_id").alias("last_id"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
+    # In a URI, unlike in a form, a plus sign is a plus sign.
+    file_name = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    shift = last_line_no - F.col("last_id")
+    shifts = blocks.select("uri", "block", file_name.alias("file_name"), shift.alias("shift"))
+    shifted = join_lookup(landed, shifts, ["uri", "block"], spread_by="read_id", scratch=scratch)
     return shifted.select("file_name", (F.col("read_id") + F.col("shift")).alias("line_no"), "line_text")

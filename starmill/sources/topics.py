@@ -1,7 +1,8 @@
 """The review topic: a Kafka topic, or a folder of Parquet files that stands in for one.
 
 Both kinds deliver ``msg_partition``, ``msg_offset``, ``msg_time`` and ``msg_value``, and both take
-``file_name``, ``line_no`` and ``msg_value``, so no job depends on the kind.
+``file_name``, ``line_no`` and ``msg_value``, so no job depends on the kind. A topic that ``wants_file_order`` is
+sent the lines of each file in order, at the price of a shuffle.
 """
 
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ class FolderTopic:
 
     path: str
     batch_bytes: int = BATCH_BYTES
+    wants_file_order: bool = False
+    compression: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that is on the topic now."""
@@ -75,7 +78,7 @@ class FolderTopic:
             "file_name",
             "line_no",
         )
-        records.write.mode("append").parquet(self.path)
+        records.write.parquet(self.path, mode="append", compression=self.compression)
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ class KafkaTopic:
     brokers: str
     name: str
     batch_messages: int = 500_000_000
-    stretch_lines: int = 1_000_000
+    wants_file_order: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that is on the topic now."""
@@ -110,7 +113,7 @@ class KafkaTopic:
     def send(self, messages: DataFrame) -> None:
         """Deliver messages at least once: a task that is run again sends its lines again."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
-        producer_records(messages, self.stretch_lines).write.format("kafka").options(**options).save()
+        producer_records(messages).write.format("kafka").options(**options).save()
 
     def _consume(self, reader, **options) -> DataFrame:
         options |= {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
@@ -118,19 +121,13 @@ class KafkaTopic:
         return records.select("partition", "offset", "timestamp", "value").toDF(*REVIEW_MESSAGES.names)
 
 
-def producer_records(messages: DataFrame, stretch_lines: int) -> DataFrame:
-    """Keyless Kafka records, arranged so that one producer sends each stretch of a file, in file order.
-
-    A file longer than ``stretch_lines`` is sent by several producers side by side, or it would hold up the
-    whole load. The record headers name file and line, from which a consumer can restore the full order.
-    """
-    stretch = F.floor(F.col("line_no") / stretch_lines)
-    ordered = messages.repartition("file_name", stretch).sortWithinPartitions("file_name", "line_no")
+def producer_records(messages: DataFrame) -> DataFrame:
+    """Keyless Kafka records. Their headers name file and line, from which a consumer can restore the full order."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("file_name", "line_no")
     ]
-    return ordered.select(F.col("msg_value").alias("value"), F.array(*headers).alias("headers"))
+    return messages.select(F.col("msg_value").alias("value"), F.array(*headers).alias("headers"))
 
 
 Topic = FolderTopic | KafkaTopic

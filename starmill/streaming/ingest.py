@@ -1,18 +1,17 @@
 """From a stream of messages to the review table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.text import fingerprint
 from starmill.operators.messages import clean
+from starmill.operators.skew import thin_out_copies
 from starmill.schemas import POSITION, REVIEW_COLUMNS
 from starmill.streaming.monitors import start_rating_counts
 from starmill.streaming.runner import append_to_table, large_state
 
 # The table keeps each review's position on the topic, which ties a stored row to its message.
 INGESTED_COLUMNS = (*REVIEW_COLUMNS, *POSITION)
-COPY_SPREAD = 256
 
 
 def start_ingest(messages: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -25,14 +24,11 @@ def start_distinct_ingest(
 ) -> StreamingQuery:
     """Append each distinct typed review once, however long after the first a copy arrives.
 
-    The state holds a digest per review and not the review. Spark drops duplicates only after the shuffle, so a
-    sender that repeats one message endlessly would flood one task. A first step therefore spreads the copies
-    over many tasks, each of which lets one through.
+    The state holds a digest per review and not the review. A stream drops duplicates only after the shuffle, so
+    copies are thinned out before it; otherwise a sender that repeats one message endlessly would flood one task.
     """
-    reviews = clean(messages, INGESTED_COLUMNS).withColumns(
-        {"digest": fingerprint(REVIEW_COLUMNS), "salt": F.pmod(F.hash(*POSITION), F.lit(COPY_SPREAD))}
-    )
-    distinct = reviews.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select(*INGESTED_COLUMNS)
+    reviews = clean(messages, INGESTED_COLUMNS).withColumn("digest", fingerprint(REVIEW_COLUMNS))
+    distinct = thin_out_copies(reviews, "digest").dropDuplicates(["digest"]).drop("digest")
     with large_state(messages.sparkSession):
         return append_to_table(distinct, table, checkpoint, interval)
 

@@ -1,10 +1,11 @@
 """Reports that are kept current as rows arrive.
 
 A monitor owns one folder, with its ``checkpoint`` and its ``result``, which is replaced after every batch. There
-is no watermark, so a late row counts however late it is.
+is no watermark, so a late row counts however late it is. At the level INFO, every new result is also logged.
 """
 
-from collections.abc import Callable
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from starmill.schemas import REVIEW_COLUMNS
 from starmill.sources.snapshots import Snapshots
 from starmill.streaming.runner import checkpointed, large_state, small_state
 
+log = logging.getLogger(__name__)
+
 RESULTS_KEPT = 10
+ROWS_LOGGED = 20
 
 
 def current_result(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,11 +32,19 @@ def _results(spark: SparkSession, folder: str) -> Snapshots:
     return Snapshots(spark, f"{folder}/result", keep=RESULTS_KEPT)
 
 
+def _write_result(results: Snapshots, result: DataFrame, batch_id: int) -> None:
+    results.write(result, batch_id)
+    if log.isEnabledFor(logging.INFO):
+        first_rows = results.read(batch_id).orderBy(result.columns[0]).limit(ROWS_LOGGED)
+        texts = first_rows.select([F.col(name).cast("string") for name in result.columns]).fillna("null")
+        log.info("%s after batch %d:\n%s", results.folder, batch_id, texts.toPandas().to_string(index=False))
+
+
 def _publish(report: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     spark = report.sparkSession
     writer = checkpointed(report, f"{folder}/checkpoint", interval).outputMode("complete")
     with small_state(spark):
-        return writer.foreachBatch(_results(spark, folder).write).start()
+        return writer.foreachBatch(partial(_write_result, _results(spark, folder))).start()
 
 
 def start_rating_counts(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -92,7 +104,7 @@ def start_top_products(messages: DataFrame, folder: str, interval: str | None =
         # Twenty rows at most are left.
         counts = contenders.coalesce(1).groupBy("product_id").agg(F.max("count").alias("count"))
         ranked = counts.select(F.row_number().over(Window.orderBy(*standing)).alias("rank"), "*")
-        results.write(ranked.where(F.col("rank") <= profile.TOP), batch_id)
+        _write_result(results, ranked.where(F.col("rank") <= profile.TOP), batch_id)
 
     counts = clean(messages, ["product_id"]).groupBy("product_id").count()
     writer = checkpointed(counts, f"{folder}/checkpoint", interval).outputMode("update")

@@ -1,6 +1,7 @@
 """Features, the feature table and the split."""
 
 import math
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from starmill.errors import EmptyInputError
 from starmill.operators import examples
 from starmill.operators.features import feature_rows
-from starmill.plans.features import build_feature_table
+from starmill.plans.features import build_feature_table, refresh_feature_table
 from starmill.queries.features import train_test_split, training_examples
 from starmill.schemas import FEATURES
 from starmill.sources.tables import load
@@ -61,6 +62,38 @@ def test_no_reviews_leave_the_feature_table_as_it_was(spark, tmp_path):
     assert spark.read.parquet(target).count() == 1
 
 
+def lengths(spark, feature_table) -> list[tuple]:
+    return sorted(spark.read.parquet(feature_table).select("review_word_count", "is_long_review").collect())
+
+
+def test_a_refresh_rejudges_old_reviews_without_reading_their_texts(spark, tmp_path):
+    table, target = tmp_path / "reviews", str(tmp_path / "features")
+    add_file(table, "reviews", [review(review_body="a"), review(review_body="a b c")])
+    build_feature_table(spark, str(table), target)
+    assert lengths(spark, target) == [(1, 0), (3, 1)]
+
+    # The old file keeps its age but loses its texts, which a refresh that read them would show.
+    (old_file,) = table.iterdir()
+    written_at = old_file.stat().st_mtime
+    pq.write_table(pq.read_table(old_file).set_column(13, "review_body", [["", ""]]), old_file)
+    os.utime(old_file, (written_at, written_at))
+    add_file(table, "reviews", [review(review_body="word " * 20)])
+    for _ in range(2):
+        refresh_feature_table(spark, str(table), target)
+        assert lengths(spark, target) == [(1, 0), (3, 0), (20, 1)]
+
+
+def test_a_refresh_measures_everything_if_a_file_came_with_an_old_date(spark, tmp_path, caplog):
+    table, target = tmp_path / "reviews", str(tmp_path / "features")
+    build_feature_table(spark, add_file(table, "reviews", [review(review_body="a")]), target)
+    add_file(table, "reviews", [review(review_body="a b c")])
+    for file in table.iterdir():
+        os.utime(file, (0, 0))
+    refresh_feature_table(spark, str(table), target)
+    assert lengths(spark, target) == [(1, 0), (3, 1)]
+    assert "measuring all reviews" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_the_split_is_whole_and_proportionate_despite_copies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

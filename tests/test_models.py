@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.errors import EmptyInputError, MissingInputError
-from starmill.models import classifiers, explain, newton
-from starmill.models.classifiers import MODEL_NAMES, fit_model, fit_models, histogram, training_set
+from starmill.models import explain, newton
+from starmill.models.classifiers import MODEL_NAMES, fit_model, fit_models
 from starmill.models.per_group import fit_per_group
 from starmill.models.registry import RegisteredModel, Registry
+from starmill.models.training_sets import BIN_COLUMNS, BINS, histogram, training_set
 from starmill.operators import examples
 from starmill.operators.features import feature_rows
 from starmill.queries import models as queries
@@ -62,7 +63,7 @@ def two_label_models(spark):
     """All five models on examples that have only the labels 1 and 3, told apart by the headline alone."""
     rows = [(1.0 + 2 * (at % 2), 5 + at % 3, 0.0, 3 + 40 * (at % 2), 1, 0) for at in range(60)]
     with Scratch(spark) as scratch:
-        return fit_models(training_set(small_frame(spark, rows, EXAMPLE_SCHEMA), scratch), scratch)
+        yield fit_models(training_set(small_frame(spark, rows, EXAMPLE_SCHEMA), scratch), scratch)
 
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
@@ -132,6 +133,15 @@ def test_labels_that_training_never_saw_are_never_predicted(spark, two_label_mod
         assert negative[2:3] + negative[-2:] == (-0.5, None, None)
 
 
+def test_scores_equal_those_of_the_spark_ml_pipeline(spark, scratch, tiny_dir):
+    rows = examples.labelled(feature_rows(load(spark, tiny_dir, "reviews"), scratch)).select("label", *FEATURES)
+    never_seen = small_frame(spark, [(0.0, 0, 0.0, 0, 0, 1), (0.0, 90_000, 2e9, 500, 7, 0)], EXAMPLE_SCHEMA)
+    for model in fit_models(training_set(rows, scratch), scratch):
+        both = model.pipeline.transform(model.predict(rows.union(never_seen)).drop("prediction")).collect()
+        assert len(both) == rows.count() + 2
+        assert np.allclose([row.scores for row in both], [row.class_scores.toArray() for row in both], 0, 1e-9)
+
+
 def test_importance_goes_to_the_feature_that_decides(two_label_models):
     for model in two_label_models:
         features, importances, normalized, ranks = zip(*explain.importance_ranking(model))
@@ -173,7 +183,8 @@ def test_the_histogram_is_bounded_and_keeps_every_example(spark, scratch):
     )
     cells = histogram(training_set(rows.toDF("label", *FEATURES), scratch), scratch).rows.toPandas()
     assert cells["weight"].sum() == 50_000
-    assert cells[list(classifiers.BINNED.values())].nunique().between(30, classifiers.BINS).all()
+    bins_used = cells[list(BIN_COLUMNS)].nunique()
+    assert bins_used[:3].between(30, BINS).all() and bins_used[3:].tolist() == [2, 1]
 
 
 def test_a_forest_keeps_the_shares_of_very_heavy_cells(spark, scratch):

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from starmill.errors import MissingInputError, SettingsError
 from starmill.operators import exports
 from starmill.plans.publish import Published, publish_exports
+from starmill.queries.exports import TOPIC_SETTING, publish_to_broker
 from starmill.session import small_frame, temporary_settings
 from starmill.sources.exports import read_export_lines
+from starmill.sources.tables import table_path
 from starmill.sources.topics import FolderTopic, KafkaTopic, open_topic, producer_records
 from tests.samples import HEADER, NOON, fields, file_lines, frame, line
 
@@ -23,7 +25,7 @@ def sent(spark, topic) -> list[dict]:
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, scratch, tmp_path):
-    files = {"long.tsv": [f"line {at} " + "x" * (at % 50) for at in range(3000)], "a b%.tsv": ["one", "", "three"]}
+    files = {"long.tsv": [f"line {at} " + "x" * (at % 50) for at in range(3000)], "a b+%.tsv": ["one", "", "three"]}
     for name, texts in files.items():
         (tmp_path / name).write_text("\n".join(texts) + "\n")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0}):
@@ -47,7 +49,8 @@ def test_each_file_is_read_under_its_own_header(spark, scratch):
     rows = file_lines("first", " a\tb\tc\r", "1\t\t3", '"1\t2\t3', "\t2\t3", "1\t2\t", "", "a\tb\tc", first=5)
     rows += file_lines("second", "b\ta\tb", "1\t2\t3", "1\t2\t3\t4")
     split = exports.split_lines(frame(spark, "review_lines", rows), scratch)
-    assert {(row.file_name, row.line_no): json.loads(row.msg_value) for row in exports.to_messages(split).collect()} == {
+    written = exports.to_messages(split).collect()
+    assert {(row.file_name, row.line_no): json.loads(row.msg_value) for row in written} == {
         ("first", 6): {"a": "1", "b": "", "c": "3"},
         ("first", 7): {"a": '"1', "b": "2", "c": "3"},
         ("first", 11): {"a": "a", "b": "b", "c": "c"},
@@ -108,8 +111,9 @@ def outgoing(spark, count):
 
 
 def test_one_producer_sends_each_stretch_of_a_file_in_order(spark):
+    ordered = exports.in_file_order(outgoing(spark, 400), stretch_lines=50)
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        records = producer_records(outgoing(spark, 400), 50).withColumn("task", F.spark_partition_id()).collect()
+        records = producer_records(ordered).withColumn("task", F.spark_partition_id()).collect()
     stretches = {}
     for record in records:
         file_name, line_no = (header.value.decode() for header in record.headers)
@@ -118,6 +122,23 @@ def test_one_producer_sends_each_stretch_of_a_file_in_order(spark):
     assert len({record.task for record in records}) > 2
 
 
+def test_a_topic_that_wants_file_order_gets_it_from_shuffled_lines(spark, awkward_dir, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), wants_file_order=True, compression="gzip")
+    published = publish_exports(spark, table_path(awkward_dir, "review_lines"), topic)
+    delivered = spark.read.parquet(topic.path).orderBy("msg_offset").toPandas()
+    assert len(delivered) == published.sent_lines > 100
+    for _, of_file in delivered.query("line_no >= 0").groupby("file_name"):
+        assert of_file["msg_partition"].nunique() == 1 and of_file["line_no"].is_monotonic_increasing
+    assert {path.suffixes[-2] for path in (tmp_path / "topic").glob("*.parquet")} == {".gz"}
+
+
+def test_delivery_goes_to_the_topic_that_the_session_names(spark, tiny_dir, tmp_path):
+    address = str(tmp_path / "topic")
+    with temporary_settings(spark, {TOPIC_SETTING: address}):
+        receipt = publish_to_broker(spark, tiny_dir).first()
+    assert (receipt.destination, receipt.sent_lines) == (address, FolderTopic(address).read(spark).count())
+
+
 def test_the_kafka_writer_is_set_up_for_safe_delivery(spark):
     messages = outgoing(spark, 1)
     with mock.patch.object(type(messages), "write") as write:

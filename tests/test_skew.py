@@ -61,6 +61,20 @@ def test_copies_of_one_row_are_emitted_by_many_tasks(spark):
     assert largest_task_share(repeated) < 0.25
 
 
+def test_a_hot_key_is_thinned_out_before_any_shuffle(spark, plan_of):
+    rows = spark.range(0, 40_000, numPartitions=2).selectExpr("id", "binary(string(if(id % 3 = 0, 0, id))) AS key")
+    thinned = skew.thin_out_copies(rows, "key")
+    assert "Exchange" not in plan_of(thinned)
+    expected = {at for at in range(40_000) if at % 3} | {0, 10_002, 20_001, 30_000}
+    assert sorted(row.id for row in thinned.collect()) == sorted(expected)
+
+
+def test_a_small_merge_leaves_the_stored_rows_unshuffled(spark, scratch, tiny_dir, plan_of):
+    reviews = clean(load(spark, tiny_dir, "review_messages"), [*REVIEW_COLUMNS, *merge.VERSION])
+    winners = scratch.keep(merge.latest_versions(reviews))
+    assert "hashpartitioning" not in plan_of(merge.replace_by_id(load(spark, tiny_dir, "reviews"), winners))
+
+
 @pytest.mark.parametrize(
     "query, columns",
     [
@@ -80,7 +94,8 @@ def test_one_scan_of_only_the_needed_columns(spark, tiny_dir, plan_of, query, co
 
 
 def test_null_bodies_are_found_from_file_statistics(spark, tiny_dir, plan_of):
-    (scan,) = {line.partition("Batched")[2] for line in plan_of(profile.missing_values(spark, tiny_dir)).splitlines() if "review_body:" in line}
+    plan = plan_of(profile.missing_values(spark, tiny_dir))
+    (scan,) = {line.partition("Batched")[2] for line in plan.splitlines() if "review_body:" in line}
     assert "PushedFilters: [IsNull(review_body)]" in scan
 
 
