@@ -35,7 +35,7 @@ TREE_MODELS = ("decision_tree", "random_forest", "gbt")
 
 CELLS_PER_TASK = 25_000
 FOREST_BUNDLES = 100_000
-FOREST_TASKS = 8
+BUNDLES_PER_TASK = 12_500
 
 
 @contextmanager
@@ -73,7 +73,8 @@ def _fit_random_forest(cells: TrainingSet, **settings) -> list[Transformer]:
     # Up to FOREST_BUNDLES examples, a bundle is a single example.
     pieces = F.ceil(F.col("weight") / math.ceil(cells.total_weight / FOREST_BUNDLES)).cast("int")
     bundles = cells.rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
-    with _cached_vectors(cells, bundles, max(_tasks_for(cells), FOREST_TASKS)) as vectors:
+    tasks = max(_tasks_for(cells), math.ceil(min(cells.total_weight, FOREST_BUNDLES) / BUNDLES_PER_TASK))
+    with _cached_vectors(cells, bundles, tasks) as vectors:
         return [RandomForestClassifier(probabilityCol="class_scores", maxBins=BINS, **settings).fit(vectors)]
 
 

@@ -3,8 +3,9 @@
 import numpy as np
 
 MAX_ITERATIONS = 100
-# Stop when a full step promises to lower the mean loss by less than this.
-LOSS_TOLERANCE = 1e-9
+# Stop when a full step promises to lower the mean loss by less than this. Coefficients are then off by about its
+# square root.
+LOSS_TOLERANCE = 1e-13
 
 
 def loss_sums(coefficients: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:

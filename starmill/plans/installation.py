@@ -79,13 +79,20 @@ class Installation:
 
     def run(self, source: str | None, stages: Sequence[str] = STAGES) -> None:
         """Run the chosen stages in their natural order, each on what the one before it wrote."""
+        if unknown := set(stages) - set(STAGES):
+            raise SettingsError(f"There is no stage {', '.join(sorted(unknown))}; choose from {', '.join(STAGES)}")
         if "publish" in stages and not source:
             raise SettingsError("The publish stage needs export files to read")
-        actions = [lambda: self.publish(source), self.ingest, self.write_reports, self.build_features, self.train]
-        for stage, action in zip(STAGES, actions):
-            if stage in stages:
-                log.info("Stage %s", stage)
-                action()
+        actions = {
+            "publish": lambda: self.publish(source),
+            "ingest": self.ingest,
+            "reports": self.write_reports,
+            "features": self.build_features,
+            "train": self.train,
+        }
+        for stage in sorted(set(stages), key=STAGES.index):
+            log.info("Stage %s", stage)
+            actions[stage]()
 
     def reset(self) -> None:
         """Stop the ingest and begin an empty load: no messages, checkpoint, tables or reports.

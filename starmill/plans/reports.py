@@ -61,6 +61,8 @@ REPORTS = {
         "star_rating int, avg_helpful_votes double, avg_total_votes double, avg_review_length double",
     ),
 }
+# These do not grow with the table. The task that writes a report also groups and sorts it, without a shuffle.
+SHORT_SUMMARIES = (profile.column_totals, profile.cells)
 RATING_CHART_REPORTS = ("rating_distribution", "avg_votes_by_rating")
 
 
@@ -71,6 +73,8 @@ def write_reports(spark: SparkSession, table: str, folder: str, names: Sequence[
 
         def write_from(summary: Callable[[DataFrame], DataFrame]) -> None:
             kept = scratch.keep(summary(reviews))
+            if summary in SHORT_SUMMARIES:
+                kept = kept.coalesce(1)
             in_parallel(
                 spark,
                 lambda name: csv_reports.write_report(REPORTS[name].derive(kept), f"{folder}/{name}"),

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from starmill.errors import EmptyInputError
 from starmill.schemas import TABLES
 from starmill.sources import files
+from starmill.sources.snapshots import Snapshots
 
 # A backlog is worked off in batches of this size, so that a failure repeats one batch and not the backlog.
 BATCH_BYTES = 256 * 2**30
@@ -22,13 +23,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, what: str = "the table") -> DataFrame:
-    """Read ``path`` as a Delta table if it has a transaction log, and as plain Parquet otherwise.
+    """The current rows at ``path``: a Delta table, the latest of numbered snapshots, or else plain Parquet.
 
     A Delta table that cannot be opened is an error: its files alone would include deleted rows.
     """
     files.require(spark, path, what)
     if files.exists(spark, f"{path}/_delta_log"):
         return spark.read.format("delta").load(path)
+    if (snapshots := Snapshots(spark, path)).versions():
+        return snapshots.read()
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -45,9 +48,7 @@ def read_filled_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     return table
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream."""
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.

@@ -16,7 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = open_session("local[*]", settings)
+    # The second number lets a failed task run once more, as on a cluster.
+    session = open_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

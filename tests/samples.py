@@ -75,6 +75,13 @@ def add_file(folder: Path, table: str, rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_export(file: Path, *lines: str) -> str:
+    """Write a text file and return its path."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(f"{text}\n" for text in lines).encode())
+    return str(file)
+
+
 def write_awkward_tables(folder: Path) -> None:
     """All six tables, each as a folder of several files with its rows in no order."""
     dice = random.Random(7)
@@ -130,7 +137,8 @@ def _awkward_reviews(dice: random.Random) -> list[dict]:
 
 
 def _awkward_messages(dice: random.Random) -> list[dict]:
-    values = [None, b"", b"{}", b"null", b"7", b"ping", b"\xff\xfe", value()[:-9], b"[" + value() + b"]", value() + b"x"]
+    values = [None, b"", b"{}", b"null", b"7", b"ping", b"\xff\xfe"]
+    values += [value()[:-9], b"[" + value() + b"]", value() + b"x"]
     for _ in range(250):
         damage = {dice.choice(REVIEW_FIELDS): dice.choice([None, ABSENT, 3, 4.5, True]), "extra": {"review_id": "x"}}
         values.append(value(**_awkward_fields(dice) | damage))

@@ -28,7 +28,8 @@ def auc_of_all_pairs(predictions) -> list[tuple]:
                     sides[row.label == label].append(score)
             positives, negatives = np.array(sides[True])[:, None], np.array(sides[False])
             pairs = (positives > negatives) + (positives == negatives) / 2
-            expected.append((run_id, label, len(positives), len(negatives), float(pairs.mean()) if pairs.size else None))
+            share_won = float(pairs.mean()) if pairs.size else None
+            expected.append((run_id, label, len(positives), len(negatives), share_won))
     return sorted(expected)
 
 
