@@ -1,6 +1,7 @@
 """Flat JSON objects of text members, the format of a review message."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# The last member of the envelope in which a message is parsed. It is random, so that no message can imitate it.
+END_MARK = f"end_{uuid.uuid4().hex[:12]}"
 
 
 def write_object(names: Column, values: Column) -> Column:
@@ -18,30 +21,49 @@ def write_object(names: Column, values: Column) -> Column:
     return F.to_json(F.map_from_arrays(names, values))
 
 
-def parse_wrapped(text: Column, members: Sequence[str]) -> Column:
-    """Parse ``text`` for the given members; ``unwrap`` takes the object out of the result.
+def parse_object(text: Column, members: Sequence[str]) -> Column:
+    """The given members as a struct of texts, or null unless ``text`` is exactly one JSON object.
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Parsing the text inside an
-    envelope, whose last member is reached only if all before it was well formed, closes that gap.
+    Numbers count as written. ``from_json`` would turn 1e2 into '100.0', so the few objects in which it may have
+    done that are parsed again with their fractions quoted.
     """
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    layout = ", ".join(f"`{name}` string" for name in members)
-    return F.from_json(envelope, f"objects array<struct<{layout}>>, closed boolean, unparsed string", STRICT_JSON)
 
+    def as_written(parsed: Column) -> Column:
+        is_respelled = F.exists(F.array(*[parsed[name] for name in members]), _may_be_respelled)
+        return F.when(is_respelled, _parse_whole(_quote_fractions(text, members), members)).otherwise(parsed)
 
-def unwrap(envelope: Column) -> Column:
-    """The members as a struct of texts, or null unless the text was exactly one JSON object."""
-    is_whole = envelope["closed"] & envelope["unparsed"].isNull() & (F.array_size(envelope["objects"]) == 1)
-    return F.when(is_whole, F.get(envelope["objects"], 0))
+    return _bind(_parse_whole(text, members), as_written)
 
 
-def may_be_respelled(member: Column) -> Column:
-    """Whether a parsed member reads like a number in Spark's own spelling, which makes 1e2 '100.0'."""
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_whole(text: Column, members: Sequence[str]) -> Column:
+    """``from_json``, except that anything after the object makes the text unreadable.
+
+    On its own it stops after the first value. So the text is put into an envelope, whose last member is reached
+    only if all before it was well formed.
+    """
+
+    def only_object(envelope: Column) -> Column:
+        is_whole = envelope[END_MARK] & envelope["unparsed"].isNull() & (F.array_size(envelope["objects"]) == 1)
+        return F.when(is_whole, F.get(envelope["objects"], 0))
+
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit(f'],"{END_MARK}":true}}'))
+    texts = ", ".join(f"`{name}` string" for name in members)
+    layout = f"objects array<struct<{texts}>>, {END_MARK} boolean, unparsed string"
+    return _bind(F.from_json(wrapped, layout, STRICT_JSON), only_object)
+
+
+def _may_be_respelled(member: Column) -> Column:
+    """Whether a parsed member reads like a double in Java's spelling. The cheap tests spare most the pattern."""
     is_candidate = (F.octet_length(member) <= 24) & (member.contains(".") | member.contains("Infinity"))
     return is_candidate & member.rlike(r'\A"?-?(?:\d++\.\d++(?:E-?\d++)?|Infinity"?)\z')
 
 
-def quote_fractions(text: Column, members: Sequence[str]) -> Column:
+def _quote_fractions(text: Column, members: Sequence[str]) -> Column:
     """Well-formed JSON in which the members' numbers with a fraction or exponent have become strings."""
     pattern = rf'("(?:{"|".join(members)})"\s*+:\s*+)(-?\d++[.eE][-+\deE]*+)'
     return F.regexp_replace(text, pattern, '$1"$2"')

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ class RegisteredModel:
     mean_word_count: float
     run_id: int | None = None
 
-    def rate(self, reviews: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    def rate(self, reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The columns in ``keep``, each review's own rating, and the one that the model gives it.
 
         ``confidence`` is that rating's probability, null for a model that gives none.

@@ -81,7 +81,9 @@ def estimate_auc_per_class(predictions: DataFrame) -> DataFrame:
     Evenly spaced quantiles stand in for the positives and for the negatives. The error is one of ranks, so it
     holds however the scores are scaled or crowded.
     """
-    fractions = F.expr(f"array({', '.join(f'{(at + 0.5) / QUANTILES}D' for at in range(QUANTILES))})")
+    # Given as one text, the fractions are one node of the plan instead of five hundred.
+    listed = ",".join(str((at + 0.5) / QUANTILES) for at in range(QUANTILES))
+    fractions = F.split(F.lit(listed), ",").cast("array<double>")
     sides = []
     for label in LABELS:
         for is_positive in (True, False):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.conversions import CONVERSIONS
 from starmill.functions.generators import evaluated_once
-from starmill.functions.json_objects import may_be_respelled, parse_wrapped, quote_fractions, unwrap
+from starmill.functions.json_objects import parse_object
 from starmill.schemas import POSITION, REQUIRED_FIELDS, REVIEW_FIELDS
 
 
@@ -18,18 +18,9 @@ def decode(messages: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFr
 
     Numbers and booleans count as their text. Unless the value is one whole JSON object, all members are null.
     """
-    text = F.col("msg_value").cast("string")
-    review = F.col("review")
-
-    def parse(rows: DataFrame, source: Column) -> DataFrame:
-        return rows.withColumn("envelope", evaluated_once(parse_wrapped(source, fields)))
-
-    parsed = parse(messages, text).withColumn("review", unwrap(F.col("envelope")))
-    # The few messages with a bare fraction are parsed again with that number quoted, to keep it as written.
-    is_respelled = F.exists(F.array(*[review[name] for name in fields]), may_be_respelled)
-    exact = parse(parsed, F.when(is_respelled, quote_fractions(text, fields)))
-    exact = exact.withColumn("review", evaluated_once(F.coalesce(unwrap(F.col("envelope")), review)))
-    return exact.select(*messages.columns, review.isNotNull().alias("is_object"), "review.*")
+    review = parse_object(F.col("msg_value").cast("string"), fields)
+    parsed = messages.withColumn("review", evaluated_once(review))
+    return parsed.select(*messages.columns, F.col("review").isNotNull().alias("is_object"), "review.*")
 
 
 def is_complete() -> Column:
