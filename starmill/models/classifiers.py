@@ -75,7 +75,9 @@ def _fit_random_forest(cells: TrainingSet, **settings) -> list[Transformer]:
     bundles = cells.rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
     tasks = max(_tasks_for(cells), math.ceil(min(cells.total_weight, FOREST_BUNDLES) / BUNDLES_PER_TASK))
     with _cached_vectors(cells, bundles, tasks) as vectors:
-        return [RandomForestClassifier(probabilityCol="class_scores", maxBins=BINS, **settings).fit(vectors)]
+        forest = RandomForestClassifier(probabilityCol="class_scores", maxBins=BINS, **settings).fit(vectors)
+    # A copy has no training summary. That of a two-label forest holds the session, which cannot be sent to tasks.
+    return [forest.copy()]
 
 
 def _fit_boosted_trees(cells: TrainingSet, **settings) -> list[Transformer]:

@@ -6,6 +6,9 @@ MAX_ITERATIONS = 100
 # Stop when a full step promises to lower the mean loss by less than this. Coefficients are then off by about its
 # square root.
 LOSS_TOLERANCE = 1e-13
+# Curvature below these bounds is rounding noise: that of one coefficient, and that of a direction at unit scale.
+LEAST_CURVATURE = 1e-16
+LEAST_RELATIVE_CURVATURE = 1e-14
 
 
 def loss_sums(coefficients: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -22,10 +25,10 @@ def loss_sums(coefficients: np.ndarray, features: np.ndarray, weights: np.ndarra
 
     gradient = (totals * shares - weights).T @ terms
     spread = (shares[:, :, None] * terms[:, None, :]).reshape(len(terms), -1)
-    hessian = -(totals * spread).T @ spread
-    for start in range(0, coefficients.size, terms.shape[1]):
-        block = slice(start, start + terms.shape[1])
-        hessian[block, block] += (totals * spread[:, block]).T @ terms
+    hessian = (-(totals * spread).T @ spread).reshape(*coefficients.shape, *coefficients.shape)
+    # A label's own block is minus the sum of its blocks with the others. Unlike p - p * p, this stays exact near 1.
+    for label in range(len(coefficients)):
+        hessian[label, :, label] = -np.delete(hessian[label], label, axis=1).sum(axis=1)
     return np.concatenate([[-(weights * log_shares).sum()], gradient.ravel(), hessian.ravel()])
 
 
@@ -41,6 +44,7 @@ class NewtonFit:
         self.coefficients[:, -1] = log_shares - log_shares.mean()
         self.is_done = len(log_shares) == 1
         self._step = np.zeros_like(self.coefficients)
+        self._promised_gain = np.inf
         self._iterations = 0
 
     @property
@@ -54,13 +58,14 @@ class NewtonFit:
         if self._iterations == 0 or loss <= self.loss:
             self.coefficients, self.loss = self.trial, float(loss)
             step = _solve(hessian.reshape(size, size), -gradient)
-            self.is_done = bool(-gradient @ step < LOSS_TOLERANCE)
+            self._promised_gain = float(-gradient @ step)
             self._step = step.reshape(self.coefficients.shape)
             self._step -= self._step.mean(axis=0)
         else:
             self._step /= 2
+            self._promised_gain /= 2
         self._iterations += 1
-        self.is_done |= self._iterations >= MAX_ITERATIONS
+        self.is_done = self._promised_gain < LOSS_TOLERANCE or self._iterations >= MAX_ITERATIONS
 
     def result(self) -> tuple[int, float, float, list[float], list[int]]:
         labels = np.flatnonzero(self.occurs).tolist()
@@ -70,5 +75,6 @@ class NewtonFit:
 def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The shortest solution at unit scale. The Hessian is always singular, as only differences of labels count."""
     diagonal = np.diag(hessian)
-    scale = np.where(diagonal > 1e-14, np.maximum(diagonal, 1e-14) ** -0.5, 0.0)
-    return scale * (np.linalg.pinv(hessian * np.outer(scale, scale), 1e-11, hermitian=True) @ (scale * target))
+    scale = np.where(diagonal > LEAST_CURVATURE, diagonal, np.inf) ** -0.5
+    inverse = np.linalg.pinv(hessian * np.outer(scale, scale), LEAST_RELATIVE_CURVATURE, hermitian=True)
+    return scale * (inverse @ (scale * target))

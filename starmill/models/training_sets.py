@@ -91,9 +91,9 @@ def _quantile_bins(points: DataFrame) -> Bucketizer:
     steps = points.agg(*map(quantile_steps, WIDE_FEATURES)).first().asDict()
 
     def edges(name: str) -> list[float]:
+        whole_steps = sorted({0, *map(math.ceil, steps.get(name) or [])})
         # A bin excludes its upper edge, so each edge lies just above its step.
-        inner = [math.expm1(step / GRID_STEPS) + 1e-12 for step in sorted({0, *(steps.get(name) or [])})]
-        return [-math.inf, *inner, math.inf]
+        return [-math.inf, *[math.expm1(step / GRID_STEPS) + 1e-12 for step in whole_steps], math.inf]
 
     return Bucketizer(
         splitsArray=[edges(name) for name in FEATURES],

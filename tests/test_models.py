@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmill.errors import EmptyInputError, MissingInputError
@@ -101,6 +102,14 @@ def test_logistic_regression_reaches_the_lowest_loss_on_the_train_side(predictio
     assert -np.log(chances).mean() == pytest.approx(lowest_log_loss(train), abs=1e-7)
 
 
+def test_one_absurd_vote_count_leaves_logistic_regression_near_the_lowest_loss(spark, scratch, data_dir):
+    usual = examples.labelled(feature_rows(load(spark, data_dir, "reviews"), scratch)).select("label", *FEATURES)
+    rows = usual.union(small_frame(spark, [(4.0, 5, 2.0**31, 5, 1, 0)], EXAMPLE_SCHEMA))
+    terms = fit_model(training_set(rows, scratch), scratch, "logistic_regression").linear_terms()
+    table = rows.toPandas()
+    assert log_loss(table, np.column_stack(terms)) == pytest.approx(lowest_log_loss(table), abs=0.005)
+
+
 def test_naive_bayes_follows_its_formula_when_a_label_is_absent(spark, awkward_dir):
     rows = queries.naive_bayes_predictions(spark, awkward_dir).toPandas()
     train = rows.query("split == 'train'").groupby("label")
@@ -194,6 +203,13 @@ def test_a_forest_keeps_the_shares_of_very_heavy_cells(spark, scratch):
     assert forest.predict(rows).first().scores == pytest.approx([1 / 6, 0, 0, 0, 5 / 6], abs=0.002)
 
 
+def test_a_two_label_forest_works_in_a_session_that_has_observed_rows(spark, scratch):
+    rows = small_frame(spark, [(0.0, 1, 0.0, 1, 0, 0), (4.0, 9, 0.0, 1, 0, 0)] * 20, EXAMPLE_SCHEMA)
+    rows.observe(Observation(), F.count("*")).collect()
+    forest = fit_model(training_set(rows, scratch), scratch, "random_forest")
+    assert all(row.prediction == row.label for row in forest.predict(rows).collect())
+
+
 def test_saved_models_rate_as_before(spark, tmp_path, two_label_models):
     registry = Registry(spark, str(tmp_path))
     reviews = frame(spark, "reviews", [review(review_headline="x" * length) for length in (1, 20, 60)])
@@ -226,6 +242,18 @@ def test_derivatives_of_the_loss_match_finite_differences():
         assert slopes[1:10] == pytest.approx(sums[10:].reshape(9, 9)[at], abs=1e-5)
 
 
+@pytest.mark.parametrize("outlier", [1.0, 1e5, 2.0**31])
+def test_the_loss_vanishes_where_a_linear_rule_gave_the_labels(outlier):
+    dice = np.random.default_rng(2)
+    for size in [6, 12, 25, 60] * 10:
+        features = dice.integers(0, [80, 3, 60, 2, 2], size=(size, 5)).astype(float)
+        rule = dice.normal(size=(5, 5)) / (features.std(axis=0) + 1)
+        centre = features.mean(axis=0)
+        features[:2, 1] = outlier
+        labels = ((features - centre) @ rule.T).argmax(axis=1)
+        assert lowest_log_loss(pd.DataFrame(features, columns=FEATURES).assign(label=labels)) < 1e-4
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_groups_get_the_same_model_in_one_task_as_across_tasks(spark, scratch, request, folder):
     reviews = load(spark, request.getfixturevalue(folder), "reviews")
