@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import broadcast_if_small
+from starmill.operators.skew import BROADCAST_BYTES, broadcast_if_small, is_small
 from starmill.schemas import POSITION, REVIEW_COLUMNS, REVIEW_MESSAGES
+from starmill.sources.scratch import Scratch
 
 # What orders the versions of a review, the most important first.
 VERSION = ("msg_time", *POSITION)
@@ -42,12 +43,21 @@ def not_outdated(latest: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.join(versions, is_outdated, "left_anti")
 
 
-def replace_by_id(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each winner in place of all stored rows of its id. ``winners`` is read three times, so it should be stored.
+def replace_by_id(
+    stored: DataFrame, winners: DataFrame, scratch: Scratch, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Each winner in place of all stored rows of its id.
 
-    The stored rows stay where they are if the winners' ids are few enough to broadcast. Otherwise this is a
-    sort-merge join, in which adaptive execution splits the partition of an id with very many stored rows.
+    The stored rows stay where they are if the ids to replace can be broadcast. Otherwise this is a sort-merge
+    join, in which adaptive execution splits the partition of an id with very many stored rows.
     """
-    replaced_ids = broadcast_if_small(winners.select("review_id"))
+    winners = scratch.keep(winners)
+    ids = winners.select("review_id")
+    if is_small(ids, max_bytes):
+        replaced_ids = F.broadcast(ids)
+    else:
+        # Most winners are new reviews. Finding the others shuffles only ids, and may spare shuffling the texts.
+        known_ids = stored.select("review_id").distinct().join(ids.hint("merge"), "review_id", "left_semi")
+        replaced_ids = broadcast_if_small(scratch.keep(known_ids), max_bytes)
     standing = with_message_columns(stored, VERSION).join(replaced_ids, "review_id", "left_anti")
     return winners.unionByName(standing)

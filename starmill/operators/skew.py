@@ -15,15 +15,16 @@ SALTS = 256
 SLICE_ROWS = 100_000
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table. File sizes say little: repeated values compress to almost nothing."""
+def is_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a table's uncompressed size allows a broadcast. File sizes would not tell: repeats compress away."""
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns]
-    return table.agg(F.sum(sum(length + VALUE_OVERHEAD_BYTES for length in lengths))).first()[0] or 0
+    size = table.agg(F.sum(sum(length + VALUE_OVERHEAD_BYTES for length in lengths))).first()[0]
+    return (size or 0) <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows it, else leave it to a shuffle join."""
-    return F.broadcast(table) if _size_in_bytes(table) <= max_bytes else table.hint("merge")
+    return F.broadcast(table) if is_small(table, max_bytes) else table.hint("merge")
 
 
 def join_lookup(
@@ -40,7 +41,7 @@ def join_lookup(
     are. Beyond that, each key is split over many tasks by a hash of ``spread_by``.
     """
     lookup = scratch.keep(lookup)
-    if _size_in_bytes(lookup) <= max_bytes:
+    if is_small(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -40,7 +40,7 @@ def upsert(stored: DataFrame, messages: DataFrame, target: Snapshots) -> None:
     current = target.read() if target.versions() else stored
     latest = merge.latest_versions(clean(messages, [*REVIEW_COLUMNS, *merge.VERSION]))
     with Scratch(target.spark) as scratch:
-        target.write(merge.replace_by_id(current, scratch.keep(merge.not_outdated(latest, current))))
+        target.write(merge.replace_by_id(current, merge.not_outdated(latest, current), scratch))
 
 
 def record_metrics(metric_log: DataFrame, predictions: DataFrame, target: Snapshots) -> None:

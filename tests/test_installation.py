@@ -1,4 +1,4 @@
-"""The five stages in a row, from real text files to a registered model."""
+"""The five stages in a row, from real text files to a registered model. Damaged lines are made up for these tests."""
 
 import csv
 from pathlib import Path

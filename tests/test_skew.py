@@ -12,6 +12,7 @@ from starmill.queries import breakdowns, estimates, evaluation, features, models
 from starmill.schemas import REVIEW_COLUMNS
 from starmill.session import temporary_settings
 from starmill.sources.tables import load
+from tests.samples import review
 
 # Small test tables must not be merged into one task or broadcast merely for being small.
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -69,10 +70,32 @@ def test_a_hot_key_is_thinned_out_before_any_shuffle(spark, plan_of):
     assert sorted(row.id for row in thinned.collect()) == sorted(expected)
 
 
-def test_a_small_merge_leaves_the_stored_rows_unshuffled(spark, scratch, tiny_dir, plan_of):
-    reviews = clean(load(spark, tiny_dir, "review_messages"), [*REVIEW_COLUMNS, *merge.VERSION])
-    winners = scratch.keep(merge.latest_versions(reviews))
-    assert "hashpartitioning" not in plan_of(merge.replace_by_id(load(spark, tiny_dir, "reviews"), winners))
+def reviews_with_ids(spark, rows: int, review_id: str, body: str):
+    constants = {name: F.lit(content) for name, content in review(review_body=body).items()}
+    return spark.range(0, rows, numPartitions=8).withColumns(constants | {"review_id": F.expr(review_id)})
+
+
+@pytest.mark.parametrize(
+    "max_bytes, join",
+    [
+        pytest.param(10**6, "BroadcastHashJoin", id="few winners"),
+        pytest.param(10**4, "BroadcastHashJoin", id="few known winners"),
+        pytest.param(10, "SortMergeJoin(skew=true)", id="many known winners"),
+    ],
+)
+def test_a_merge_sends_no_hot_id_to_one_task(spark, scratch, plan_of, max_bytes, join):
+    stored = reviews_with_ids(spark, 9000, "string(if(id % 10 < 9, -1, id))", "stored")
+    sent = merge.with_message_columns(reviews_with_ids(spark, 2000, "string(id)", "sent"), merge.VERSION)
+    tiny_partitions = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    }
+    with temporary_settings(spark, tiny_partitions):
+        titled = stored.withColumn("product_title", F.expr("md5(string(id))"))
+        merged = merge.replace_by_id(titled, sent, scratch, max_bytes)
+        assert Counter(row.review_body for row in merged.collect()) == {"stored": 8800, "sent": 2000}
+        assert join in plan_of(merged)
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""Scratch space, snapshots, and the jobs that maintain stored tables."""
+"""Scratch space, snapshots, and the jobs that maintain stored tables. Damaged messages are made up for the tests."""
 
 import os
 from unittest import mock

@@ -1,4 +1,4 @@
-"""Streaming jobs across batches, stops and crashes."""
+"""Streaming jobs across batches, stops and crashes. The damaged messages and lines are made up for these tests."""
 
 import json
 import os
