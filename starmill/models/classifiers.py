@@ -33,8 +33,10 @@ SETTINGS = {
 MODEL_NAMES = tuple(SETTINGS)
 TREE_MODELS = ("decision_tree", "random_forest", "gbt")
 
-CELLS_PER_TASK = 25_000
+# The forest draws from about this many bundles of equal examples. With fewer examples, each is its own bundle.
 FOREST_BUNDLES = 100_000
+# Every task sends statistics for every tree node, so more tasks than the rows call for only cost time.
+CELLS_PER_TASK = 25_000
 BUNDLES_PER_TASK = 12_500
 
 
@@ -70,7 +72,6 @@ def _fit_decision_tree(cells: TrainingSet, **settings) -> list[Transformer]:
 
 def _fit_random_forest(cells: TrainingSet, **settings) -> list[Transformer]:
     # Each tree's bootstrap takes or leaves whole rows, so a heavy cell is cut into equal, light bundles.
-    # Up to FOREST_BUNDLES examples, a bundle is a single example.
     pieces = F.ceil(F.col("weight") / math.ceil(cells.total_weight / FOREST_BUNDLES)).cast("int")
     bundles = cells.rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
     tasks = max(_tasks_for(cells), math.ceil(min(cells.total_weight, FOREST_BUNDLES) / BUNDLES_PER_TASK))
@@ -93,9 +94,7 @@ def _fit_boosted_trees(cells: TrainingSet, **settings) -> list[Transformer]:
         models = in_parallel(vectors.sparkSession, against_the_rest, range(len(margins)))
     # Every model gives the pair (-margin, margin).
     pairs = VectorAssembler(inputCols=margins, outputCol="margins")
-    positive = VectorSlicer(
-        inputCol="margins", outputCol="class_scores", indices=list(range(1, 2 * len(margins), 2))
-    )
+    positive = VectorSlicer(inputCol="margins", outputCol="class_scores", indices=list(range(1, 2 * len(margins), 2)))
     return [*models, pairs, positive]
 
 

@@ -25,7 +25,9 @@ from starmill.sources.scratch import Scratch
 # Tasks receive the solver with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(newton)
 
+# A group with more distinct feature rows than this, about 8 MB, is never given to one task.
 POINTS_PER_TASK = 100_000
+# The larger groups are fitted this many at a time, which bounds the sums that come back from each pass.
 GROUPS_PER_PASS = 1000
 LABEL_WEIGHTS = [f"weight_{label}" for label in LABELS]
 MODEL_SCHEMA = (

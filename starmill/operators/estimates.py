@@ -8,10 +8,12 @@ from starmill.functions.generators import as_rows
 from starmill.operators.profile import DISTINCT_METRICS, TOP
 from starmill.schemas import NUMERIC_COLUMNS
 
+# The most sketches of one kind that a query has to merge.
 SKETCHING_TASKS = 8192
 PERCENTS = (25, 50, 75, 90, 99)
 # A quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2000
+# Frequent ids are counted in this many sketches. Spark gives each 8,192 slots, the next power of two.
 ID_BUCKETS = 32
 COUNTERS_PER_BUCKET = 6000
 

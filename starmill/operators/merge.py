@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import BROADCAST_BYTES, broadcast_if_small, is_small
+from starmill.operators.skew import broadcast_if_small, is_small
 from starmill.schemas import POSITION, REVIEW_COLUMNS, REVIEW_MESSAGES
 from starmill.sources.scratch import Scratch
 
@@ -43,9 +43,7 @@ def not_outdated(latest: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.join(versions, is_outdated, "left_anti")
 
 
-def replace_by_id(
-    stored: DataFrame, winners: DataFrame, scratch: Scratch, max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def replace_by_id(stored: DataFrame, winners: DataFrame, scratch: Scratch) -> DataFrame:
     """Each winner in place of all stored rows of its id.
 
     The stored rows stay where they are if the ids to replace can be broadcast. Otherwise this is a sort-merge
@@ -53,11 +51,11 @@ def replace_by_id(
     """
     winners = scratch.keep(winners)
     ids = winners.select("review_id")
-    if is_small(ids, max_bytes):
+    if is_small(ids):
         replaced_ids = F.broadcast(ids)
     else:
         # Most winners are new reviews. Finding the others shuffles only ids, and may spare shuffling the texts.
         known_ids = stored.select("review_id").distinct().join(ids.hint("merge"), "review_id", "left_semi")
-        replaced_ids = broadcast_if_small(scratch.keep(known_ids), max_bytes)
+        replaced_ids = broadcast_if_small(scratch.keep(known_ids))
     standing = with_message_columns(stored, VERSION).join(replaced_ids, "review_id", "left_anti")
     return winners.unionByName(standing)

@@ -4,44 +4,45 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.sources.scratch import Scratch
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_SETTING = "spark.starmill.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# What a value takes in a broadcast hash table besides its own bytes.
 VALUE_OVERHEAD_BYTES = 16
+# The most tasks that share one key of a salted join.
 SALTS = 256
+# The most copies of one row that are emitted in one piece.
 SLICE_ROWS = 100_000
 
 
-def is_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a table's uncompressed size allows a broadcast. File sizes would not tell: repeats compress away."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's uncompressed size is within the session's ``spark.starmill.maxBroadcastBytes``.
+
+    The rows are measured. File sizes would not tell, as repeated values compress to almost nothing.
+    """
+    max_bytes = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns]
     size = table.agg(F.sum(sum(length + VALUE_OVERHEAD_BYTES for length in lengths))).first()[0]
     return (size or 0) <= max_bytes
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows it, else leave it to a shuffle join."""
-    return F.broadcast(table) if is_small(table, max_bytes) else table.hint("merge")
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str | Column,
-    scratch: Scratch,
-    max_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, scratch: Scratch) -> DataFrame:
     """Inner join of a large, skewed table with a table that has one row per key.
 
-    The lookup is computed once and measured. Up to ``max_bytes`` it is broadcast and ``rows`` stay where they
-    are. Beyond that, each key is split over many tasks by a hash of ``spread_by``.
+    The lookup is computed once and measured. If it is small, it is broadcast and ``rows`` stay where they are.
+    Otherwise each key is split over many tasks by a hash of the column ``spread_by``.
     """
     lookup = scratch.keep(lookup)
-    if is_small(lookup, max_bytes):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

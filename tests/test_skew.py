@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from starmill.operators import merge, skew
 from starmill.operators.messages import clean
-from starmill.queries import breakdowns, estimates, evaluation, features, models, profile
+from starmill.queries import breakdowns, estimates, evaluation, exports, features, ingest, models, profile
 from starmill.schemas import REVIEW_COLUMNS
 from starmill.session import temporary_settings
 from starmill.sources.tables import load
+from tests.comparing import assert_matches_sql
 from tests.samples import review
 
 # Small test tables must not be merged into one task or broadcast merely for being small.
@@ -33,6 +34,10 @@ def plan_of(capsys):
     return plan
 
 
+def broadcasts_up_to(spark, max_bytes: int):
+    return temporary_settings(spark, {skew.BROADCAST_SETTING: max_bytes})
+
+
 def largest_task_share(rows) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -42,7 +47,8 @@ def largest_task_share(rows) -> float:
 def test_a_hot_key_is_joined_by_many_tasks(spark, scratch, plan_of, max_bytes, join):
     rows = spark.range(0, 9000, numPartitions=8).selectExpr("id", "if(id % 10 < 9, 0, id % 7) AS key")
     lookup = spark.range(6).selectExpr("id AS key", "id * 2 AS double_key")
-    joined = skew.join_lookup(rows, lookup, ["key"], "id", scratch, max_bytes)
+    with broadcasts_up_to(spark, max_bytes):
+        joined = skew.join_lookup(rows, lookup, ["key"], "id", scratch)
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
     assert join in plan_of(joined)
     assert largest_task_share(joined) < 0.25
@@ -51,7 +57,21 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, scratch, plan_of, max_bytes, j
 def test_a_side_beyond_the_bound_is_not_broadcast(spark, plan_of):
     rows = spark.range(1000)
     assert "Broadcast" in plan_of(rows.join(skew.broadcast_if_small(spark.range(100)), "id"))
-    assert "Broadcast" not in plan_of(rows.join(skew.broadcast_if_small(spark.range(100), max_bytes=99), "id"))
+    with broadcasts_up_to(spark, 99):
+        assert "Broadcast" not in plan_of(rows.join(skew.broadcast_if_small(spark.range(100)), "id"))
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        pytest.param(exports.rejected_lines, exports.REJECTED_LINES_SQL, id="headers"),
+        pytest.param(ingest.ingest_from_latest, ingest.REVIEWS_SINCE_START_SQL, id="starting offsets"),
+        pytest.param(ingest.upsert_reviews, ingest.UPSERTED_REVIEWS_SQL, id="replaced ids"),
+    ],
+)
+def test_results_are_the_same_if_nothing_may_be_broadcast(spark, awkward_dir, query, sql):
+    with broadcasts_up_to(spark, 0):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
 def test_copies_of_one_row_are_emitted_by_many_tasks(spark):
@@ -91,9 +111,9 @@ def test_a_merge_sends_no_hot_id_to_one_task(spark, scratch, plan_of, max_bytes,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
     }
-    with temporary_settings(spark, tiny_partitions):
+    with temporary_settings(spark, tiny_partitions), broadcasts_up_to(spark, max_bytes):
         titled = stored.withColumn("product_title", F.expr("md5(string(id))"))
-        merged = merge.replace_by_id(titled, sent, scratch, max_bytes)
+        merged = merge.replace_by_id(titled, sent, scratch)
         assert Counter(row.review_body for row in merged.collect()) == {"stored": 8800, "sent": 2000}
         assert join in plan_of(merged)
 
