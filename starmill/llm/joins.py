@@ -4,12 +4,12 @@ Rows are salted, and the other side is repeated only for the salts that a key re
 costs one row, and a hot one is spread over up to ``SALTS`` tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.columns import unused_name
+from starmill.llm.columns import let, unused_name
 from starmill.operators.skew import is_small
 from starmill.sources.scratch import Scratch
 
@@ -51,13 +51,18 @@ def row_key() -> list[Column]:
     return [row_id.alias("row_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, scratch: Scratch) -> tuple[DataFrame, str]:
-    """``docs`` with one more column, whose name is also returned: the distinct findings of each row, or null.
+def with_findings(
+    docs: DataFrame, findings: DataFrame, scratch: Scratch, condense: Callable[[Column], Column] | None = None
+) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, whose name is also returned: each row's distinct findings, sorted, or null.
 
-    ``findings`` has the columns ``ROW_KEY`` and ``finding``. While they measure as small, no text is shuffled.
+    ``findings`` has the columns ``ROW_KEY`` and ``finding``, and ``condense`` may shorten a row's list of them.
+    While the lists measure as small, no text is shuffled.
     """
     name = unused_name(docs, "findings")
-    gathered = scratch.keep(findings.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("finding")).alias("items")))
+    items = F.sort_array(F.collect_set("finding"))
+    items = let(items, condense) if condense else items
+    gathered = scratch.keep(findings.groupBy(*ROW_KEY).agg(items.alias("items")))
     packed = gathered.select(F.struct(*gathered.columns).alias(name))
     is_same_row = [key == F.col(name)[part] for key, part in zip(row_key(), ROW_KEY)]
     joined = docs.join(packed.hint("broadcast" if is_small(gathered) else "merge"), is_same_row, "left")

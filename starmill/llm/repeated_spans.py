@@ -75,7 +75,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, spans: Spans = Span
         totals = [F.min(place).alias("first"), F.count("*").alias("occurrences")]
         repeated = with_group_totals(occurrences, ["high", "low"], totals, "row_id", F.col("occurrences") > 1)
         later = repeated.where(place > F.col("first")).select(*ROW_KEY, F.struct("start", "end").alias("finding"))
-        marked, name = with_findings(docs, later, scratch)
+        marked, name = with_findings(docs, later, scratch, _merged)
 
     def cleaned(removed: Column) -> Column:
         rest = F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text"))
@@ -88,7 +88,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, spans: Spans = Span
             ),
         )
 
-    return with_fields(marked, let(let(F.coalesce(F.col(name), F.array()), _merged), cleaned)).drop(name)
+    return with_fields(marked, let(F.coalesce(F.col(name), F.array()), cleaned)).drop(name)
 
 
 def _merged(ranges: Column) -> Column:
