@@ -7,7 +7,7 @@ from starmill.operators.skew import join_lookup
 from starmill.schemas import REVIEW_LINES
 from starmill.sources import files
 from starmill.sources.scratch import Scratch
-from starmill.sources.tables import BATCH_BYTES
+from starmill.sources.tables import BATCH_BYTES, file_stream
 
 
 def read_export_lines(spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None) -> DataFrame:
@@ -28,9 +28,7 @@ def stream_export_text(
 ) -> DataFrame:
     """The files that arrive in ``folder``. A batch holds whole files and is ready for ``number_lines``."""
     files.require(spark, folder, "the export folder")
-    # Exports are often copied in with their original dates; by default those over a week old are passed over.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return _with_origin(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
+    return _with_origin(file_stream(spark, batch_bytes).text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

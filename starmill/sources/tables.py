@@ -2,6 +2,7 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmill.errors import EmptyInputError
@@ -48,13 +49,18 @@ def read_filled_table(spark: SparkSession, path: str, what: str) -> DataFrame:
     return table
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader for arriving files of any date. By default Spark would pass over those a week older than the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="365000d")
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream."""
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return file_stream(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -238,3 +238,21 @@ def test_a_watched_folder_yields_each_file_once(spark, site, caplog):
     assert run() == expected
     assert spark.read.parquet(quarantine).select("line_no", "line_text").collect() == [(3, "cut\tshort")]
     assert "skipped 1 lines" in caplog.text
+
+
+def test_a_topic_file_dated_a_year_back_is_read_exactly_once(site):
+    counts = str(site.folder / "counts")
+
+    def catch_up():
+        wait_for(*ingest.start_monitored_ingest(site.stream(), site.table, site.checkpoint, counts))
+
+    site.send(value(), value())
+    catch_up()
+    known = set(Path(site.topic.path).iterdir())
+    site.send(value(), value(), value())
+    (late,) = set(Path(site.topic.path).iterdir()) - known
+    os.utime(late, (time.time() - 365 * 86_400,) * 2)
+    for _ in range(2):
+        catch_up()
+        assert site.stored("msg_offset") == [(offset,) for offset in range(5)]
+        assert monitors.current_result(site.spark, counts).collect() == [(5, 5)]
