@@ -21,30 +21,19 @@ def write_object(names: Column, values: Column) -> Column:
     return F.to_json(F.map_from_arrays(names, values))
 
 
-def parse_object(text: Column, members: Sequence[str]) -> Column:
-    """The given members as a struct of texts, or null unless ``text`` is exactly one JSON object.
-
-    Numbers count as written. ``from_json`` would turn 1e2 into '100.0', so the few objects in which it may have
-    done that are parsed again with their fractions quoted.
-    """
-
-    def as_written(parsed: Column) -> Column:
-        is_respelled = F.exists(F.array(*[parsed[name] for name in members]), _may_be_respelled)
-        return F.when(is_respelled, _parse_whole(_quote_fractions(text, members), members)).otherwise(parsed)
-
-    return _bind(_parse_whole(text, members), as_written)
-
-
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, members: Sequence[str]) -> Column:
-    """``from_json``, except that anything after the object makes the text unreadable.
+def parse_object(text: Column, members: Sequence[str]) -> Column:
+    """The given members as a struct of texts, or null unless ``text`` is exactly one JSON object.
 
-    On its own it stops after the first value. So the text is put into an envelope, whose last member is reached
-    only if all before it was well formed.
+    A member that is no string gives its compact JSON text, in which integers stay as written, -0 is 0, and other
+    numbers are spelled as doubles: 1e2 gives '100.0'.
+
+    On its own, ``from_json`` stops after the first value. So the text is put into an envelope, whose last member is
+    reached only if all before it was well formed.
     """
 
     def only_object(envelope: Column) -> Column:
@@ -55,15 +44,3 @@ def _parse_whole(text: Column, members: Sequence[str]) -> Column:
     texts = ", ".join(f"`{name}` string" for name in members)
     layout = f"objects array<struct<{texts}>>, {END_MARK} boolean, unparsed string"
     return _bind(F.from_json(wrapped, layout, STRICT_JSON), only_object)
-
-
-def _may_be_respelled(member: Column) -> Column:
-    """Whether a parsed member reads like a double in Java's spelling. The cheap tests spare most the pattern."""
-    is_candidate = (F.octet_length(member) <= 24) & (member.contains(".") | member.contains("Infinity"))
-    return is_candidate & member.rlike(r'\A"?-?(?:\d++\.\d++(?:E-?\d++)?|Infinity"?)\z')
-
-
-def _quote_fractions(text: Column, members: Sequence[str]) -> Column:
-    """Well-formed JSON in which the members' numbers with a fraction or exponent have become strings."""
-    pattern = rf'("(?:{"|".join(members)})"\s*+:\s*+)(-?\d++[.eE][-+\deE]*+)'
-    return F.regexp_replace(text, pattern, '$1"$2"')
