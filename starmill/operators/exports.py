@@ -4,7 +4,7 @@ A file's first line is its header and names the fields, so files may differ in t
 well formed if it has as many fields as its own header.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.functions.generators import evaluated_once
@@ -14,11 +14,12 @@ from starmill.operators.skew import join_lookup
 from starmill.schemas import REVIEW_FIELDS
 from starmill.sources.scratch import Scratch
 
-STRETCH_LINES = 1_000_000
-
 
 def header_lines(lines: DataFrame) -> DataFrame:
     """Each file's first line, as ``header_no`` and ``header_text``."""
+    if "kind" in lines.columns:
+        headers = lines.where(F.col("kind") == "header")
+        return headers.select("file_name", F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text"))
     # Files nearly always begin at line 1. Learning that from the numbers alone lets the scan skip the text.
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     last_header_no = first_lines.agg(F.max("line_no")).first()[0]
@@ -51,20 +52,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every line but the headers, with its ``fields`` and its file's header."""
-    headed = join_lookup(lines, file_headers(lines), ["file_name"], spread_by="line_no", scratch=scratch)
+def split_lines(lines: DataFrame, scratch: Scratch, headers: DataFrame | None = None) -> DataFrame:
+    """Every line after its file's ``header_no``, with its ``fields`` and its row of ``file_headers``."""
+    headers = file_headers(lines) if headers is None else headers
+    headed = join_lookup(lines, headers, ["file_name"], spread_by="line_no", scratch=scratch)
     data_lines = headed.where(F.col("line_no") > F.col("header_no"))
     return data_lines.withColumn("fields", evaluated_once(split_line(F.col("line_text"))))
 
 
-def in_file_order(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
-    """Lines arranged so that one task has each stretch of a file, in the order of the file.
+def file_number() -> Column:
+    """A number from 0 that all lines of a file share."""
+    return F.hash("file_name").bitwiseAND(2**31 - 1)
 
-    A file longer than ``stretch_lines`` goes to several tasks, or it would hold up the whole load.
-    """
-    stretch = F.floor(F.col("line_no") / stretch_lines)
-    return lines.repartition("file_name", stretch).sortWithinPartitions("file_name", "line_no")
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Lines arranged so that one task has those of a ``file_number``, in order. Give it a bounded stretch of each."""
+    return lines.repartition(file_number()).sortWithinPartitions("file_name", "line_no")
 
 
 def is_well_formed() -> Column:
@@ -80,6 +83,19 @@ def line_counts() -> list[Column]:
     ]
 
 
+def count_lines(split: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same lines, and their ``line_counts`` once they have been written. A task run again counts once."""
+    counts = Observation()
+    is_unmarked = F.col("kind") != "odd" if "kind" in split.columns else F.lit(True)
+    unmarked = F.count_if(~is_well_formed() & is_unmarked).alias("unmarked_lines")
+    return split.observe(counts, *line_counts(), unmarked), counts
+
+
+def skipped_lines(split: DataFrame, counts: Observation) -> DataFrame:
+    """The ``malformed_lines``. If the counts show that all were stored as odd, no other line is read for them."""
+    return malformed_lines(split if counts.get["unmarked_lines"] else split.where(F.col("kind") == "odd"))
+
+
 def to_messages(split: DataFrame) -> DataFrame:
     """One UTF-8 JSON object per well-formed line, from all of its header's names to the unchanged texts."""
     values = F.when(F.size("names") == F.col("expected_count"), F.col("fields")).otherwise(

@@ -28,13 +28,19 @@ class Installation:
 
     Everything that belongs to one data set lies in ``<root>/load=<n>``, and the highest number is the current
     one. The run store lies beside the loads, so registered models outlast a change of data set.
+
+    Messages go through ``topic``, by default a folder in the load. A reset cannot empty a given topic, so the next
+    data set needs another one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, registered_name: str = REGISTERED_NAME):
+    def __init__(
+        self, spark: SparkSession, root: str, registered_name: str = REGISTERED_NAME, topic: Topic | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.registered_name = registered_name
         self.run_store = RunStore(spark, f"{self.root}/runs")
+        self._topic = topic
         self._queries: list[StreamingQuery] = []
         self._own_load: files.OwnFolder | None = None
         loads = files.matching(spark, f"{self.root}/load=[0-9]*")
@@ -46,15 +52,22 @@ class Installation:
         """Where the current load keeps its ``topic``, ``reviews``, ``reports``, ``features`` and so on."""
         return f"{self.root}/load={self._number}/{name}"
 
+    @property
+    def topic(self) -> Topic:
+        return self._topic or FolderTopic(self.path("topic"))
+
     def publish(self, source: str) -> Published:
-        published = publish_exports(self.spark, source, FolderTopic(self.path("topic")), self.path("rejected_lines"))
-        if not published.sent_lines:
+        """Publish the files that this load has not published yet, so that a run can simply be repeated."""
+        ledger = self.path("published_files")
+        is_first = not files.exists(self.spark, ledger)
+        published = publish_exports(self.spark, source, self.topic, self.path("rejected_lines"), ledger)
+        if is_first and not published.sent_lines:
             raise EmptyInputError(f"No well-formed lines in the export files at {source}")
         return published
 
     def start_ingest(self, topic: Topic | None = None, interval: str | None = None) -> None:
         """Start ingesting a topic, by default the one that ``publish`` fills."""
-        messages = (topic or FolderTopic(self.path("topic"))).stream(self.spark)
+        messages = (topic or self.topic).stream(self.spark)
         self._queries = start_monitored_ingest(
             messages, self.path("reviews"), self.path("checkpoint"), self.path("rating_counts"), interval
         )

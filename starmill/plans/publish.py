@@ -1,17 +1,26 @@
 """Publishing: export files to messages on the review topic."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.operators import exports
+from starmill.sources import files
 from starmill.sources.exports import read_export_lines
 from starmill.sources.scratch import Scratch
 from starmill.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# The most lines of one file that a task sorts and sends at a time.
+STRETCH_LINES = 1_000_000
+LEDGER_SCHEMA = "file_name string, sent_through bigint"
+_END_OF_FILE = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Published:
@@ -22,18 +31,63 @@ class Published:
     skipped_lines: int = 0
 
 
-def publish_exports(spark: SparkSession, source: str, topic: Topic, quarantine: str | None = None) -> Published:
-    """Send one message per well-formed line. The other lines are counted, and added to ``quarantine``."""
+def publish_exports(
+    spark: SparkSession,
+    source: str,
+    topic: Topic,
+    quarantine: str | None = None,
+    ledger: str | None = None,
+    stretch_lines: int = STRETCH_LINES,
+) -> Published:
+    """Send one message per well-formed line. The other lines are counted, and added to ``quarantine``.
+
+    A topic that wants file order gets it at any length: one stretch of every file is sent and acknowledged before
+    the next. The table ``ledger`` records after each stretch how far each file, known by its name, has been sent,
+    and later calls skip those lines. Only a stretch that was under way at a crash is sent again.
+    """
+    totals = Counter()
     with Scratch(spark) as scratch:
-        split = exports.split_lines(read_export_lines(spark, source, scratch), scratch)
-        outgoing = exports.in_file_order(split) if topic.wants_file_order else split
-        # Observed in the sending stage, where a task that is run again is still counted once.
-        lines = Observation()
-        topic.send(exports.to_messages(outgoing.observe(lines, *exports.line_counts())))
-        published = Published(**lines.get)
-        if published.skipped_lines:
-            log.warning("Skipped %d lines with a wrong field count", published.skipped_lines)
-            if quarantine:
-                exports.malformed_lines(split).write.mode("append").parquet(quarantine)
-    log.info("Sent %d messages", published.sent_lines)
-    return published
+        lines = read_export_lines(spark, source, scratch)
+        headers = _past_sent_lines(exports.file_headers(lines), ledger)
+        waves = _waves(lines, stretch_lines, scratch) if topic.wants_file_order else [(lines, _END_OF_FILE)]
+        if ledger or topic.wants_file_order:
+            headers = scratch.keep(headers)
+        for wave, last_line_no in waves:
+            totals.update(_send(exports.split_lines(wave, scratch, headers), topic, quarantine))
+            if ledger:
+                progress = headers.select("file_name", F.lit(last_line_no).cast("bigint").alias("sent_through"))
+                progress.write.mode("append").parquet(ledger)
+    if totals["skipped_lines"]:
+        log.warning("Skipped %d lines with a wrong field count", totals["skipped_lines"])
+    log.info("Sent %d messages", totals["sent_lines"])
+    return Published(totals["data_lines"], totals["sent_lines"], totals["skipped_lines"])
+
+
+def _past_sent_lines(headers: DataFrame, ledger: str | None) -> DataFrame:
+    """Headers that count as reaching to the last line that the ledger has of their file."""
+    spark = headers.sparkSession
+    if not ledger or not files.exists(spark, ledger):
+        return headers
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    sent = entries.groupBy("file_name").agg(F.max("sent_through").alias("sent_through"))
+    moved = headers.join(sent, "file_name", "left").withColumn("header_no", F.greatest("header_no", "sent_through"))
+    return moved.drop("sent_through")
+
+
+def _waves(lines: DataFrame, stretch_lines: int, scratch: Scratch) -> Iterator[tuple[DataFrame, int]]:
+    """The first stretch of all files, then the second, and so on, each with the line number that it reaches."""
+    staged = lines.withColumn("wave", F.expr(f"line_no div {stretch_lines:d}"))
+    waves = sorted(wave for (wave,) in staged.select("wave").distinct().collect()) or [0]
+    if len(waves) > 1:
+        staged = scratch.keep(staged, partition_by="wave")
+    for wave in waves:
+        last_line_no = _END_OF_FILE if wave == waves[-1] else wave * stretch_lines + (stretch_lines - 1) * (wave >= 0)
+        yield staged.where(F.col("wave") == wave), last_line_no
+
+
+def _send(split: DataFrame, topic: Topic, quarantine: str | None) -> dict[str, int]:
+    counted, counts = exports.count_lines(exports.in_file_order(split) if topic.wants_file_order else split)
+    topic.send(exports.to_messages(counted))
+    if quarantine and counts.get.get("skipped_lines"):
+        exports.skipped_lines(split, counts).write.mode("append").parquet(quarantine)
+    return counts.get

@@ -11,9 +11,7 @@ from starmill.schemas import REVIEW_FIELDS
 from starmill.session import small_frame
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import load, table_path
-from starmill.sources.topics import FolderTopic, open_topic
-
-TOPIC_SETTING = "spark.starmill.topic"
+from starmill.sources.topics import TOPIC_SETTING, FolderTopic, configured_topic
 
 
 def publish_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +33,7 @@ def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     no broker is contacted: the same messages go to a scratch folder, and the receipt's ``destination`` says so.
     """
     address = spark.conf.get(TOPIC_SETTING, None)
-    if address:
-        topic = open_topic(address)
-    else:
-        topic = FolderTopic(Scratch(spark).path("topic"), wants_file_order=True, compression="gzip")
+    topic = configured_topic(spark, Scratch(spark).path("topic"))
     published = publish_exports(spark, table_path(data_dir, "review_lines"), topic)
     receipt = (address or "scratch folder", published.data_lines, published.sent_lines, published.skipped_lines)
     schema = "destination string, data_lines bigint, sent_lines bigint, skipped_lines bigint"

@@ -1,8 +1,15 @@
 """Export files as a table of numbered lines: ``file_name``, ``line_no``, ``line_text``."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.text import LINE_PADDING
 from starmill.operators.skew import join_lookup
 from starmill.schemas import REVIEW_LINES
 from starmill.sources import files
@@ -45,8 +52,11 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     Within a block, lines get consecutive ids as they are read. A table with one row per block then shifts
     these ids by the lines in the blocks before. The text is read once: where Spark cuts the blocks depends
     on the number of executors, so a second reading might not match the first.
+
+    The lines are stored by their ``kind``, so that headers and odd lines can be read without the usual ones.
     """
-    landed = scratch.keep(text.withColumn("read_id", F.monotonically_increasing_id()))
+    marked = _with_kind(text).withColumn("read_id", F.monotonically_increasing_id())
+    landed = scratch.keep(marked, partition_by="kind")
     blocks = landed.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("read_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     # In a URI, unlike in a form, a plus sign is a plus sign.
@@ -54,4 +64,28 @@ def number_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     shift = last_line_no - F.col("last_id")
     shifts = blocks.select("uri", "block", file_name.alias("file_name"), shift.alias("shift"))
     shifted = join_lookup(landed, shifts, ["uri", "block"], spread_by="read_id", scratch=scratch)
-    return shifted.select("file_name", (F.col("read_id") + F.col("shift")).alias("line_no"), "line_text")
+    return shifted.select("file_name", (F.col("read_id") + F.col("shift")).alias("line_no"), "line_text", "kind")
+
+
+def _with_kind(text: DataFrame) -> DataFrame:
+    """Add ``kind``: 'header' for a file's first line, and 'usual' or 'odd' by the field count of the others.
+
+    The usual count is the header's. A task that reads a later block has not seen that, and takes the commonest.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin, usual = None, 0
+        for batch in batches:
+            tabs = pc.count_substring(pc.utf8_trim(batch["line_text"], LINE_PADDING), "\t").to_numpy()
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("uri", "block")))
+            for start, end in pairwise([0, *ends]):
+                previous, origin = origin, (batch["uri"][start].as_py(), batch["block"][start].as_py())
+                opens_file = origin != previous and origin[1] == 0
+                if origin != previous:
+                    usual = tabs[start] if opens_file else pc.mode(tabs[start:end])[0]["mode"].as_py()
+                kinds = (tabs[start:end] != usual).astype(np.int8)
+                kinds[0] = 2 if opens_file else kinds[0]
+                yield batch[start:end].append_column("kind", pa.array(["usual", "odd", "header"]).take(kinds))
+
+    readable = text.withColumn("line_text", F.make_valid_utf8("line_text"))
+    return readable.mapInArrow(mark, "uri string, block bigint, line_text string, kind string")

@@ -41,11 +41,11 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
 
-    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a Parquet table.
 
         Unlike a cache, the table outlives lost executors, so its input is never scanned again.
         """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path, compression=compression)
+        rows.write.parquet(path, partitionBy=partition_by, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

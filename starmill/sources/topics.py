@@ -1,24 +1,26 @@
 """The review topic: a Kafka topic, or a folder of Parquet files that stands in for one.
 
-Both kinds deliver ``msg_partition``, ``msg_offset``, ``msg_time`` and ``msg_value``, and both take
-``file_name``, ``line_no`` and ``msg_value``, so no job depends on the kind. A topic that ``wants_file_order`` is
-sent the lines of each file in order, at the price of a shuffle.
+Both kinds deliver ``msg_partition``, ``msg_offset``, ``msg_time``, ``msg_value`` and their own address as
+``msg_topic``, and both take ``file_name``, ``line_no`` and ``msg_value``, so no job depends on the kind. A topic that
+``wants_file_order`` is sent the lines of each file in order and to one partition, at the price of a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from urllib.parse import urlsplit
+from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.errors import SettingsError
+from starmill.operators.exports import file_number
 from starmill.operators.skew import broadcast_if_small
 from starmill.schemas import REVIEW_MESSAGES
 from starmill.sources import files
 from starmill.sources.snapshots import Snapshots
 from starmill.sources.tables import BATCH_BYTES, stream_table
 
+TOPIC_SETTING = "spark.starmill.topic"
 # Compressed, acknowledged by all replicas, retried three times, and one request at a time to keep the order.
 PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
@@ -40,12 +42,12 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that is on the topic now."""
         files.require(spark, self.path, "the topic")
-        return spark.read.schema(REVIEW_MESSAGES).parquet(self.path)
+        return self._named(spark.read.schema(REVIEW_MESSAGES).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic from its first message on."""
         files.require(spark, self.path, "the topic")
-        return stream_table(spark, self.path, REVIEW_MESSAGES, self.batch_bytes)
+        return self._named(stream_table(spark, self.path, REVIEW_MESSAGES, self.batch_bytes))
 
     def stream_from(self, spark: SparkSession, moment: datetime | None, checkpoint: str) -> DataFrame:
         """The topic without its backlog: each partition from its first message sent at or after ``moment``.
@@ -64,14 +66,14 @@ class FolderTopic:
         return placed.where(is_due).drop("first_offset")
 
     def send(self, messages: DataFrame) -> None:
-        """Append messages without a shuffle: each task fills one partition, above all offsets used so far."""
+        """Append messages above all offsets used so far. Each task, or for file order each file, has a partition."""
         spark = messages.sparkSession
         first_offset = 0
         if files.exists(spark, self.path):
             first_offset = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         records = messages.select(
-            F.spark_partition_id().alias("msg_partition"),
+            (file_number() if self.wants_file_order else F.spark_partition_id()).alias("msg_partition"),
             (row_in_task + first_offset).alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             "msg_value",
@@ -80,13 +82,20 @@ class FolderTopic:
         )
         records.write.parquet(self.path, mode="append", compression=self.compression)
 
+    def _named(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("msg_topic", F.lit(files.full_address(messages.sparkSession, self.path)))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on Kafka brokers. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A topic on Kafka brokers. The session needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    Files are dealt to the topic's first ``partitions`` partitions; all partitions are read.
+    """
 
     brokers: str
     name: str
+    partitions: int = 1
     batch_messages: int = 500_000_000
     wants_file_order: bool = True
 
@@ -113,32 +122,41 @@ class KafkaTopic:
     def send(self, messages: DataFrame) -> None:
         """Deliver messages at least once: a task that is run again sends its lines again."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
-        producer_records(messages).write.format("kafka").options(**options).save()
+        producer_records(messages, self.partitions).write.format("kafka").options(**options).save()
 
     def _consume(self, reader, **options) -> DataFrame:
         options |= {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
         records = reader.format("kafka").options(**options).load()
-        return records.select("partition", "offset", "timestamp", "value").toDF(*REVIEW_MESSAGES.names)
+        messages = records.select("partition", "offset", "timestamp", "value").toDF(*REVIEW_MESSAGES.names)
+        return messages.withColumn("msg_topic", F.lit(f"kafka:{self.name}"))
 
 
-def producer_records(messages: DataFrame) -> DataFrame:
-    """Keyless Kafka records. Their headers name file and line, from which a consumer can restore the full order."""
+def producer_records(messages: DataFrame, partitions: int) -> DataFrame:
+    """Keyless Kafka records, those of a file for one partition. Their headers name file and line."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("file_name", "line_no")
     ]
-    return messages.select(F.col("msg_value").alias("value"), F.array(*headers).alias("headers"))
+    partition = (file_number() % partitions).alias("partition")
+    return messages.select(F.col("msg_value").alias("value"), F.array(*headers).alias("headers"), partition)
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``; any other address is a folder."""
+    """The topic at ``kafka://host:port[,host:port]/name[?partitions=N]``; any other address is a folder."""
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(address)
     name = parts.path.strip("/")
-    if not parts.netloc or not name:
-        raise SettingsError(f"Expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(parts.netloc, name)
+    partitions = parse_qs(parts.query).get("partitions", ["1"])[-1]
+    if not parts.netloc or not name or not partitions.isdecimal() or not int(partitions):
+        raise SettingsError(f"Expected kafka://host:port/topic[?partitions=N], got {address}")
+    return KafkaTopic(parts.netloc, name, int(partitions))
+
+
+def configured_topic(spark: SparkSession, stand_in: str) -> Topic:
+    """The topic that the session's ``spark.starmill.topic`` names, else the folder ``stand_in``; in file order."""
+    topic = open_topic(spark.conf.get(TOPIC_SETTING, None) or stand_in)
+    return topic if isinstance(topic, KafkaTopic) else replace(topic, wants_file_order=True, compression="gzip")

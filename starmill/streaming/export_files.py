@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.operators import exports
@@ -33,12 +33,11 @@ def start_file_ingest(
         batch = f"batch={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         with Scratch(spark) as scratch:
             split = exports.split_lines(number_lines(text, scratch), scratch)
-            lines = Observation()
-            reviews = to_reviews(exports.to_review_fields(split.observe(lines, *exports.line_counts())))
-            reviews.write.mode("overwrite").parquet(f"{table}/{batch}")
+            counted, lines = exports.count_lines(split)
+            to_reviews(exports.to_review_fields(counted)).write.mode("overwrite").parquet(f"{table}/{batch}")
             if skipped := lines.get.get("skipped_lines"):
                 log.warning("Batch %d: skipped %d lines with a wrong field count", batch_id, skipped)
                 if quarantine:
-                    exports.malformed_lines(split).write.mode("overwrite").parquet(f"{quarantine}/{batch}")
+                    exports.skipped_lines(split, lines).write.mode("overwrite").parquet(f"{quarantine}/{batch}")
 
     return checkpointed(stream_export_text(spark, folder, line_end), checkpoint, interval).foreachBatch(ingest).start()

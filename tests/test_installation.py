@@ -155,3 +155,14 @@ def test_a_stage_needs_its_input_and_a_known_name(spark, tmp_path):
         installation.run(None, ["polish"])
     with pytest.raises(MissingInputError, match="feature table"):
         installation.run(None, ["train"])
+
+
+def test_a_repeated_run_publishes_only_new_files(spark, tmp_path):
+    write_export(tmp_path / "exports" / "first.tsv", HEADER, line(), line(), "cut\tshort")
+    for expected in (2, 2, 3):
+        if expected == 3:
+            write_export(tmp_path / "exports" / "second.tsv", HEADER, line())
+        installation = Installation(spark, str(tmp_path / "root"))
+        installation.run(str(tmp_path / "exports"), ["publish", "ingest"])
+        assert spark.read.parquet(installation.path("reviews")).count() == expected
+    assert spark.read.parquet(installation.path("rejected_lines")).count() == 1

@@ -3,11 +3,11 @@
 import gzip
 import json
 import logging
+import re
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmill.errors import MissingInputError, SettingsError
 from starmill.operators import exports
@@ -17,7 +17,7 @@ from starmill.session import small_frame, temporary_settings
 from starmill.sources.exports import read_export_lines
 from starmill.sources.tables import table_path
 from starmill.sources.topics import FolderTopic, KafkaTopic, open_topic, producer_records
-from tests.samples import HEADER, NOON, fields, file_lines, frame, line
+from tests.samples import HEADER, NOON, add_file, fields, file_lines, frame, line, write_export
 
 
 def sent(spark, topic) -> list[dict]:
@@ -31,7 +31,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, scratch, tmp_path
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 0}):
         rows = read_export_lines(spark, str(tmp_path), scratch).collect()
     expected = [(name, at, text) for name, texts in files.items() for at, text in enumerate(texts, 1)]
-    assert sorted((row.file_name.rsplit("/", 1)[1], *row[1:]) for row in rows) == sorted(expected)
+    assert sorted((row.file_name.rsplit("/", 1)[1], *row[1:3]) for row in rows) == sorted(expected)
 
 
 def test_line_ends_and_compression(spark, scratch, tmp_path):
@@ -100,6 +100,7 @@ def test_a_missing_file_is_reported(spark, tmp_path):
 
 def test_topic_addresses():
     assert open_topic("kafka://one:9092,two:9092/reviews") == KafkaTopic("one:9092,two:9092", "reviews")
+    assert open_topic("kafka://one:9092/reviews?partitions=12").partitions == 12
     assert open_topic("hdfs://names/topics/reviews") == FolderTopic("hdfs://names/topics/reviews")
     with pytest.raises(SettingsError):
         open_topic("kafka://one:9092")
@@ -110,16 +111,63 @@ def outgoing(spark, count):
     return small_frame(spark, rows, "file_name string, line_no bigint, msg_value binary")
 
 
-def test_one_producer_sends_each_stretch_of_a_file_in_order(spark):
-    ordered = exports.in_file_order(outgoing(spark, 400), stretch_lines=50)
+def test_kafka_records_have_no_key_and_one_partition_per_file(spark):
+    rows = [(f"file {at % 20}", at, b"{}") for at in range(200)]
+    records = producer_records(small_frame(spark, rows, "file_name string, line_no bigint, msg_value binary"), 3)
+    placed = {(bytes(record.headers[0].value), record.partition) for record in records.collect()}
+    assert "key" not in records.columns
+    assert len(placed) == 20 and {partition for _, partition in placed} == {0, 1, 2}
+
+
+def numbered_files(folder, lengths) -> str:
+    rows = [row for length in lengths for row in file_lines(f"of {length}", "n", *map(str, range(length)), "cut\tx")]
+    return add_file(folder / "lines.parquet", "review_lines", rows[::-1])
+
+
+def numbers_by_partition(spark, topic) -> list[list[int]]:
+    partitions = {}
+    for row in topic.read(spark).orderBy("msg_offset").collect():
+        partitions.setdefault(row.msg_partition, []).append(int(json.loads(row.msg_value)["n"]))
+    return sorted(partitions.values())
+
+
+def test_files_of_many_stretches_arrive_whole_and_in_order(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), wants_file_order=True)
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        records = producer_records(ordered).withColumn("task", F.spark_partition_id()).collect()
-    stretches = {}
-    for record in records:
-        file_name, line_no = (header.value.decode() for header in record.headers)
-        stretches.setdefault((file_name, int(line_no) // 50, record.task), []).append(int(line_no) % 50)
-    assert list(stretches.values()) == [list(range(50))] * 8
-    assert len({record.task for record in records}) > 2
+        published = publish_exports(spark, numbered_files(tmp_path, [3, 60, 130]), topic, stretch_lines=50)
+    assert published == Published(196, 193, 3)
+    assert numbers_by_partition(spark, topic) == [list(range(length)) for length in (3, 60, 130)]
+
+
+def test_a_ledger_lets_a_broken_off_publication_go_on_where_it_stopped(spark, tmp_path):
+    source, topic = numbered_files(tmp_path, [3, 130]), FolderTopic(str(tmp_path / "topic"), wants_file_order=True)
+    places = {name: str(tmp_path / name) for name in ("quarantine", "ledger")}
+    sends = iter([topic.send, mock.Mock(side_effect=OSError)])
+    failing = mock.Mock(wants_file_order=True, send=lambda messages: next(sends)(messages))
+    with pytest.raises(OSError):
+        publish_exports(spark, source, failing, **places, stretch_lines=50)
+    for sent_lines in (130 - 48, 0):
+        assert publish_exports(spark, source, topic, **places, stretch_lines=50).sent_lines == sent_lines
+    assert numbers_by_partition(spark, topic) == [list(range(3)), list(range(130))]
+    assert spark.read.parquet(places["quarantine"]).count() == 2
+
+
+@pytest.mark.parametrize("cut_lines, reads_only_odd_lines", [(3, True), (4000, False)])
+def test_headers_and_quarantine_need_no_pass_over_the_text(spark, scratch, tmp_path, cut_lines, reads_only_odd_lines):
+    def kinds_read(rows: DataFrame) -> set[str]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return set(re.findall(r"PartitionFilters: \[[^]]*?kind#\d+ = (\w+)", plan))
+
+    source = write_export(tmp_path / "a.tsv", HEADER, *[line()] * 300, *["cut\tshort"] * cut_lines, *[line()] * 300)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 0}):
+        lines = read_export_lines(spark, source, scratch)
+    split = exports.split_lines(lines, scratch)
+    counted, counts = exports.count_lines(split)
+    assert len(exports.to_messages(counted).collect()) == 600
+    skipped = exports.skipped_lines(split, counts)
+    assert sorted(row.line_no for row in skipped.collect()) == list(range(302, 302 + cut_lines))
+    assert kinds_read(exports.file_headers(lines)) == {"header"}
+    assert (kinds_read(skipped) == {"odd"}) == reads_only_odd_lines
 
 
 def test_a_topic_that_wants_file_order_gets_it_from_shuffled_lines(spark, awkward_dir, tmp_path):
