@@ -15,9 +15,8 @@ VERSION = ("msg_time", *POSITION)
 
 def with_message_columns(reviews: DataFrame, names: Sequence[str]) -> DataFrame:
     """The review columns followed by the named message columns, which are null if ``reviews`` lacks them."""
-    absent = {
-        name: F.lit(None).cast(REVIEW_MESSAGES[name].dataType) for name in names if name not in reviews.columns
-    }
+    types = {field.name: field.dataType for field in REVIEW_MESSAGES} | {"msg_topic": "string"}
+    absent = {name: F.lit(None).cast(types[name]) for name in names if name not in reviews.columns}
     return reviews.withColumns(absent).select(*REVIEW_COLUMNS, *names)
 
 

@@ -46,6 +46,11 @@ def clean(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return to_reviews(decode(messages, fields)).select(*columns)
 
 
+def origin_columns(messages: DataFrame) -> list[str]:
+    """What ties a stored review to its message: the position, and the topic if the messages name it."""
+    return [name for name in (*POSITION, "msg_topic") if name in messages.columns]
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """The messages that ``clean`` drops, each with the reason and its original bytes."""
     reason = F.coalesce(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators import merge, runs
-from starmill.operators.messages import clean, rejected
+from starmill.operators.messages import clean, origin_columns, rejected
 from starmill.schemas import POSITION, REVIEW_COLUMNS
 from starmill.sources import files
 from starmill.sources.scratch import Scratch
@@ -20,19 +20,27 @@ def copy_reviews(stored: DataFrame, table: str) -> None:
     """Begin ``table`` with the stored reviews, as its partition ``origin=stored``, unless they are there."""
     partition = f"{table}/origin=stored"
     if not files.exists(stored.sparkSession, f"{partition}/_SUCCESS"):
-        merge.with_message_columns(stored, POSITION).write.mode("overwrite").parquet(partition)
+        _with_origin(stored).write.mode("overwrite").parquet(partition)
 
 
 def backfill(messages: DataFrame, table: str) -> None:
     """Append the reviews of a topic's backlog to a table begun by ``copy_reviews``, as ``origin=backfill``.
 
-    Rows keep their position on the topic, and positions that the table has are skipped. So whatever an earlier
-    ingest, or a backfill that stopped halfway, has written is not added again.
+    Rows keep their topic and position, and a review that the table has from the same ones is skipped. So whatever
+    an earlier ingest, or a backfill that stopped halfway, has written is not added again, while another topic's
+    backlog is added in full. Where either side does not name its topic, position and review id decide.
     """
-    known = messages.sparkSession.read.parquet(table).where(F.col("msg_offset").isNotNull()).select(*POSITION)
+    reviews = _with_origin(clean(messages, [*REVIEW_COLUMNS, *origin_columns(messages)])).alias("new")
+    known = messages.sparkSession.read.parquet(table).where(F.col("msg_offset").isNotNull()).alias("known")
+    same_topic, *same_place = (F.expr(f"new.{name} = known.{name}") for name in ("msg_topic", *POSITION, "review_id"))
     # A first backfill has nothing to skip, and is spared the join's shuffle.
-    missing = messages if known.isEmpty() else messages.join(known, list(POSITION), "left_anti")
-    clean(missing, [*REVIEW_COLUMNS, *POSITION]).write.mode("append").parquet(f"{table}/origin=backfill")
+    if not known.isEmpty():
+        reviews = reviews.join(known, [*same_place, F.coalesce(same_topic, F.lit(True))], "left_anti")
+    reviews.write.mode("append").parquet(f"{table}/origin=backfill")
+
+
+def _with_origin(reviews: DataFrame) -> DataFrame:
+    return merge.with_message_columns(reviews, [*POSITION, "msg_topic"])
 
 
 def upsert(stored: DataFrame, messages: DataFrame, target: Snapshots) -> None:

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.functions.text import fingerprint
-from starmill.operators.messages import clean
+from starmill.operators.messages import clean, origin_columns
 from starmill.operators.skew import thin_out_copies
-from starmill.schemas import POSITION, REVIEW_COLUMNS
+from starmill.schemas import REVIEW_COLUMNS
 from starmill.streaming.monitors import start_rating_counts
 from starmill.streaming.runner import append_to_table, large_state
 
-# The table keeps each review's position on the topic, which ties a stored row to its message.
-INGESTED_COLUMNS = (*REVIEW_COLUMNS, *POSITION)
+
+def _reviews(messages: DataFrame) -> DataFrame:
+    return clean(messages, [*REVIEW_COLUMNS, *origin_columns(messages)])
 
 
 def start_ingest(messages: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append one typed row per complete message. Nothing is shuffled and no state is kept."""
-    return append_to_table(clean(messages, INGESTED_COLUMNS), table, checkpoint, interval)
+    return append_to_table(_reviews(messages), table, checkpoint, interval)
 
 
 def start_distinct_ingest(
@@ -27,7 +28,7 @@ def start_distinct_ingest(
     The state holds a digest per review and not the review. A stream drops duplicates only after the shuffle, so
     copies are thinned out before it; otherwise a sender that repeats one message endlessly would flood one task.
     """
-    reviews = clean(messages, INGESTED_COLUMNS).withColumn("digest", fingerprint(REVIEW_COLUMNS))
+    reviews = _reviews(messages).withColumn("digest", fingerprint(REVIEW_COLUMNS))
     distinct = thin_out_copies(reviews, "digest").dropDuplicates(["digest"]).drop("digest")
     with large_state(messages.sparkSession):
         return append_to_table(distinct, table, checkpoint, interval)
