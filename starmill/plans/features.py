@@ -1,4 +1,8 @@
-"""Feature building: the review table to the feature table."""
+"""Feature building: the review table to the feature table.
+
+Two more tables lie in the feature table's folder, under names that its readers pass over: its rows with their
+``review_id``, by which training draws its split, and a list of the review files that it was built from.
+"""
 
 import logging
 
@@ -6,38 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.features import judge_lengths, measure
+from starmill.schemas import FEATURE_TABLE_COLUMNS
+from starmill.session import in_parallel
+from starmill.sources import files
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import read_filled_table
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 200_000
+KEYED_ROWS = "_origin/keyed_rows"
+SOURCE_FILES = "_origin/source_files"
 
 
 def build_feature_table(spark: SparkSession, table: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace ``target`` by the rating and the five features of every review. Nothing is shuffled."""
-    _write(measure(read_filled_table(spark, table, "the review table")), target, rows_per_file)
+    """Replace ``target`` by the rating and the five features of every review. No review is shuffled."""
+    reviews = read_filled_table(spark, table, "the review table")
+    _write(measure(reviews, keep=["review_id"]), _source_files(reviews), target, rows_per_file)
 
 
 def refresh_feature_table(spark: SparkSession, table: str, target: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """As ``build_feature_table``, for a review table that has only been appended to since ``target`` was built.
+    """As ``build_feature_table``, but texts are read only from the files that ``target`` was not built from.
 
-    Texts are read only from files that are newer than ``target``. Its rows keep their word counts, which are
-    judged against the new mean. If the older files do not hold as many rows as ``target``, all texts are read.
+    Its rows keep their word counts, which are judged against the new mean. If one of its files has changed or
+    gone, or ``target`` is missing or incomplete, all texts are read.
     """
     reviews = read_filled_table(spark, table, "the review table")
-    built = read_filled_table(spark, target, "the feature table")
-    written_at = F.unix_micros("_metadata.file_modification_time")
-    is_new = written_at > built.agg(F.min(written_at)).first()[0]
-    if reviews.where(~is_new).count() == built.count():
-        measured = built.drop("is_long_review").unionByName(measure(reviews.where(is_new)))
+    sources = _source_files(reviews)
+    recorded, built = (_written(spark, f"{target}/{name}") for name in (SOURCE_FILES, KEYED_ROWS))
+    if recorded is None or built is None or not recorded.subtract(sources).isEmpty():
+        log.warning("%s was not built from the present files of %s; measuring all reviews", target, table)
+        measured = measure(reviews, keep=["review_id"])
     else:
-        log.warning("The rows of %s are not those of the older files in %s; measuring all reviews", target, table)
-        measured = measure(reviews)
-    _write(measured, target, rows_per_file)
+        # As constants, the names let Spark leave the other files unopened.
+        is_new = F.col("_metadata.file_path").isin([file["file_path"] for file in sources.subtract(recorded).collect()])
+        measured = built.drop("is_long_review").unionByName(measure(reviews.where(is_new), keep=["review_id"]))
+    _write(measured, sources, target, rows_per_file)
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a feature table, with their ``review_id`` unless another program wrote the table."""
+    rows = read_filled_table(spark, path, "the feature table").select(*FEATURE_TABLE_COLUMNS)
+    keyed = _written(spark, f"{path}/{KEYED_ROWS}")
+    return rows if keyed is None else keyed
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if files.exists(spark, f"{path}/_SUCCESS") else None
+
+
+def _source_files(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
 
 
-def _write(measured: DataFrame, target: str, rows_per_file: int) -> None:
-    with Scratch(measured.sparkSession) as scratch:
+def _write(measured: DataFrame, sources: DataFrame, target: str, rows_per_file: int) -> None:
+    spark = measured.sparkSession
+    with Scratch(spark) as scratch:
         rows = judge_lengths(measured, scratch)
-        rows.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(target)
+        rows.drop("review_id").write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(target)
+        origin = {KEYED_ROWS: rows, SOURCE_FILES: sources}
+        in_parallel(spark, lambda name: origin[name].write.parquet(f"{target}/{name}"), origin)

@@ -72,11 +72,11 @@ def test_a_refresh_rejudges_old_reviews_without_reading_their_texts(spark, tmp_p
     build_feature_table(spark, str(table), target)
     assert lengths(spark, target) == [(1, 0), (3, 1)]
 
-    # The old file keeps its age but loses its texts, which a refresh that read them would show.
+    # The old file keeps its age and size but loses words, which a refresh that read them would show.
     (old_file,) = table.iterdir()
-    written_at = old_file.stat().st_mtime
-    pq.write_table(pq.read_table(old_file).set_column(13, "review_body", [["", ""]]), old_file)
-    os.utime(old_file, (written_at, written_at))
+    written_at = old_file.stat().st_mtime_ns
+    old_file.write_bytes(old_file.read_bytes().replace(b"a b c", b"a-b-c"))
+    os.utime(old_file, ns=(written_at, written_at))
     add_file(table, "reviews", [review(review_body="word " * 20)])
     for _ in range(2):
         refresh_feature_table(spark, str(table), target)
@@ -94,6 +94,14 @@ def test_a_refresh_measures_everything_if_a_file_came_with_an_old_date(spark, tm
     assert "measuring all reviews" in caplog.text
 
 
+def test_a_refresh_builds_a_missing_table_and_notices_another_of_the_same_size(spark, tmp_path):
+    older = add_file(tmp_path / "older", "reviews", [review(review_body="a b c d")])
+    newer = add_file(tmp_path / "newer", "reviews", [review(review_body="a")])
+    for table, words in [(newer, 1), (older, 4)]:
+        refresh_feature_table(spark, table, str(tmp_path / "features"))
+        assert lengths(spark, str(tmp_path / "features")) == [(words, 0)]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_the_split_is_whole_and_proportionate_despite_copies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
