@@ -5,13 +5,14 @@ formed. A range of scores is summed up by its positives, its negatives and the w
 ranges merge, because every positive beats all negatives of the lower ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.generators import as_rows
 from starmill.operators.estimates import limit_sketches
+from starmill.operators.skew import VALUE_OVERHEAD_BYTES, max_broadcast_bytes
 from starmill.operators.tallies import weight_of
 from starmill.schemas import LABELS
 
@@ -20,6 +21,8 @@ CURVE = ("run_id", "label")
 # Each side's distribution is known to 1/(2 * 500) + 1/2000, so the estimate is off by 0.003 at most.
 QUANTILES = 500
 QUANTILE_ACCURACY = 2000
+# An exact curve is halved until it has more slices than there are shuffle partitions, or this often.
+MAX_HALVINGS = 10
 
 
 def _score(label: Column | int) -> Column:
@@ -47,11 +50,40 @@ def _share_won() -> Column:
     return F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
 
 
+def _with_slices(ranges: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Add ``slice``, which rises with the score and divides each curve about evenly.
+
+    A score is placed among its curve's quantiles by bisection. That takes a pass over the predictions but no large
+    shuffle. If there are too many runs to broadcast their quantiles, the scores are partitioned by range instead.
+    """
+    spark = predictions.sparkSession
+    halvings = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length(), MAX_HALVINGS)
+    fractions = _fractions(at / 2**halvings for at in range(1, 2**halvings))
+    quantiles = as_rows(
+        {"label": label, "bounds": F.percentile_approx(_score(label), fractions, 4 * 2**halvings)} for label in LABELS
+    )
+    max_curves = max(max_broadcast_bytes(spark) // (8 * 2**halvings + VALUE_OVERHEAD_BYTES), 0)
+    bounds = limit_sketches(predictions).groupBy("run_id").agg(quantiles).limit(max_curves + 1).toArrow()
+    if len(bounds) > max_curves:
+        return ranges.repartitionByRange(*CURVE, "score").withColumn("slice", F.spark_partition_id())
+
+    sliced = ranges.join(F.broadcast(spark.createDataFrame(bounds)), list(CURVE), "left").withColumn("slice", F.lit(0))
+    for step in (2**halving for halving in reversed(range(halvings))):
+        is_above = F.col("score") > F.get("bounds", F.col("slice") + step - 1)
+        sliced = sliced.withColumn("slice", F.col("slice") + F.when(is_above, step).otherwise(0))
+    return sliced.drop("bounds")
+
+
+def _fractions(fractions: Iterable[float]) -> Column:
+    """Given as one text, the fractions are one node of the plan instead of hundreds."""
+    return F.split(F.lit(",".join(map(str, fractions))), ",").cast("array<double>")
+
+
 def auc_per_class(predictions: DataFrame) -> DataFrame:
     """The exact AUC for each run and label; null without positives or without negatives.
 
     Equal scores are counted together first. The distinct scores are then cut into slices of about equal size,
-    so a run with a third of all rows is ranked by a third of the cluster and not by one task.
+    so a run with a third of all rows is ranked by many tasks and not by one.
     """
     score = _score(F.col("curve_label"))
     # A row without a score stays, weightless, so that every run gets all five labels.
@@ -62,8 +94,7 @@ def auc_per_class(predictions: DataFrame) -> DataFrame:
         (F.col("label") == F.col("curve_label")).alias("is_positive"),
         F.when(score.isNotNull(), weight_of(predictions)).otherwise(0).alias("weight"),
     )
-    sliced = _per_score(scored).repartitionByRange(*CURVE, "score").withColumn("slice", F.spark_partition_id())
-    slices = _merge_ranges(sliced, [*CURVE, "slice"], order="score")
+    slices = _merge_ranges(_with_slices(_per_score(scored), predictions), [*CURVE, "slice"], order="score")
     curves = _merge_ranges(slices, CURVE, order="slice")
     return curves.select(*CURVE, "positives", "negatives", _share_won().alias("auc"))
 
@@ -81,9 +112,7 @@ def estimate_auc_per_class(predictions: DataFrame) -> DataFrame:
     Evenly spaced quantiles stand in for the positives and for the negatives. The error is one of ranks, so it
     holds however the scores are scaled or crowded.
     """
-    # Given as one text, the fractions are one node of the plan instead of five hundred.
-    listed = ",".join(str((at + 0.5) / QUANTILES) for at in range(QUANTILES))
-    fractions = F.split(F.lit(listed), ",").cast("array<double>")
+    fractions = _fractions((at + 0.5) / QUANTILES for at in range(QUANTILES))
     sides = []
     for label in LABELS:
         for is_positive in (True, False):

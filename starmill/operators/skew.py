@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.sources.scratch import Scratch
@@ -19,15 +19,18 @@ SALTS = 256
 SLICE_ROWS = 100_000
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a table's uncompressed size is within the session's ``spark.starmill.maxBroadcastBytes``.
 
     The rows are measured. File sizes would not tell, as repeated values compress to almost nothing.
     """
-    max_bytes = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in table.columns]
     size = table.agg(F.sum(sum(length + VALUE_OVERHEAD_BYTES for length in lengths))).first()[0]
-    return (size or 0) <= max_bytes
+    return (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

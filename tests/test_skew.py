@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.operators import merge, skew
+from starmill.operators import auc, merge, skew
 from starmill.operators.messages import clean
 from starmill.queries import breakdowns, estimates, evaluation, exports, features, ingest, models, profile
 from starmill.schemas import REVIEW_COLUMNS
@@ -67,6 +67,7 @@ def test_a_side_beyond_the_bound_is_not_broadcast(spark, plan_of):
         pytest.param(exports.rejected_lines, exports.REJECTED_LINES_SQL, id="headers"),
         pytest.param(ingest.ingest_from_latest, ingest.REVIEWS_SINCE_START_SQL, id="starting offsets"),
         pytest.param(ingest.upsert_reviews, ingest.UPSERTED_REVIEWS_SQL, id="replaced ids"),
+        pytest.param(evaluation.auc_per_class, evaluation.AUC_PER_CLASS_SQL, id="score quantiles"),
     ],
 )
 def test_results_are_the_same_if_nothing_may_be_broadcast(spark, awkward_dir, query, sql):
@@ -157,3 +158,18 @@ def test_cleaning_neither_shuffles_nor_parses_again_for_its_filter(spark, tiny_d
 @pytest.mark.parametrize("query", [features.training_examples, profile.verified_share, models.naive_bayes_predictions])
 def test_no_cross_join_and_no_python_per_row(spark, tiny_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(query(spark, tiny_dir)))
+
+
+def test_exact_auc_shuffles_the_scores_only_twice(spark, tiny_dir, plan_of):
+    exchanges = re.findall(r"Exchange (\w+)\((.*)\)", plan_of(evaluation.auc_macro(spark, tiny_dir)))
+    assert [kind for kind, keys in exchanges if "score" in keys or "slice" in keys] == ["hashpartitioning"] * 2
+
+
+@pytest.mark.parametrize("max_bytes", [10**6, 0])
+def test_a_hot_run_with_crowded_scores_is_ranked_in_even_slices(spark, max_bytes):
+    scores = F.array_repeat(0.5 + F.col("id") * 1e-12, 5)
+    predictions = spark.range(8000).withColumns({"run_id": F.lit(1), "probability": scores, "raw_prediction": scores})
+    ranges = predictions.select("run_id", F.lit(0).alias("label"), F.col("probability")[0].alias("score"))
+    with broadcasts_up_to(spark, max_bytes):
+        slices = [row.slice for row in sorted(auc._with_slices(ranges, predictions).collect())]
+    assert slices == sorted(slices) and max(Counter(slices).values()) < 1600
