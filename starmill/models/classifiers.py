@@ -1,40 +1,48 @@
-"""The five star-rating classifiers, fitted by Spark ML on weighted training sets."""
+"""The five star-rating classifiers, as Spark ML pipelines fitted on weighted training sets."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.errors import SettingsError
+from starmill.models.newton import MAX_ITERATIONS
+from starmill.models.per_group import fit_overall
 from starmill.models.rating_model import RatingModel, score_all_cells
 from starmill.models.training_sets import BINS, TrainingSet, histogram
 from starmill.operators.examples import SEED
+from starmill.operators.skew import repeat_rows
 from starmill.session import in_parallel
 from starmill.sources.scratch import Scratch
 
-# The models in the order in which they are compared, with their Spark ML parameters.
+# The forest's bootstrap draws from about this many equal bundles of like examples, which bounds the rows that its
+# trees pass over. No example is left out, and a bound of at least their number draws them one by one.
+FOREST_BUNDLES = 100_000
+# The models in the order in which they are compared, with their settings.
 SETTINGS = {
-    "logistic_regression": {"family": "multinomial", "maxIter": 100, "regParam": 0.0, "elasticNetParam": 0.0},
+    "logistic_regression": {"family": "multinomial", "solver": "newton", "maxIter": MAX_ITERATIONS, "regParam": 0.0},
     "decision_tree": {"maxDepth": 8, "seed": SEED},
-    "random_forest": {"numTrees": 80, "maxDepth": 10, "seed": SEED},
+    "random_forest": {"numTrees": 80, "maxDepth": 10, "seed": SEED, "bundles": FOREST_BUNDLES},
     "gbt": {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "seed": SEED},
     "naive_bayes": {"modelType": "multinomial", "smoothing": 1.0},
 }
 MODEL_NAMES = tuple(SETTINGS)
 TREE_MODELS = ("decision_tree", "random_forest", "gbt")
 
-# The forest draws from about this many bundles of equal examples. With fewer examples, each is its own bundle.
-FOREST_BUNDLES = 100_000
 # Every task sends statistics for every tree node, so more tasks than the rows call for only cost time.
 CELLS_PER_TASK = 25_000
 BUNDLES_PER_TASK = 12_500
@@ -56,9 +64,15 @@ def _tasks_for(cells: TrainingSet) -> int:
 
 
 def _fit_logistic_regression(points: TrainingSet, **settings) -> list[Transformer]:
-    # Importances are stated to six decimals, which the default tolerance does not quite settle.
-    estimator = LogisticRegression(probabilityCol="class_scores", tol=1e-7, **settings)
-    return [estimator.fit(points.vectors(points.rows))]
+    """The model of ``fit_overall``, wrapped as Spark ML's, so that it is saved and loaded like the others."""
+    spark = points.rows.sparkSession
+    with Scratch(spark) as scratch:
+        terms = np.reshape(fit_overall(points.rows, scratch).first()["coefficients"], (len(points.labels), -1))
+    weights = DenseMatrix(len(terms), len(points.inputs), terms[:, :-1].ravel(), isTransposed=True)
+    # Python has no constructor for a model with given coefficients.
+    java_class = "org.apache.spark.ml.classification.LogisticRegressionModel"
+    model = JavaWrapper._new_java_obj(java_class, "newton", weights, DenseVector(terms[:, -1].copy()), len(terms), True)
+    return [LogisticRegressionModel._from_java(model.setProbabilityCol("class_scores"))]
 
 
 def _fit_naive_bayes(points: TrainingSet, **settings) -> list[Transformer]:
@@ -70,12 +84,14 @@ def _fit_decision_tree(cells: TrainingSet, **settings) -> list[Transformer]:
         return [DecisionTreeClassifier(probabilityCol="class_scores", maxBins=BINS, **settings).fit(vectors)]
 
 
-def _fit_random_forest(cells: TrainingSet, **settings) -> list[Transformer]:
+def _fit_random_forest(cells: TrainingSet, bundles: int, **settings) -> list[Transformer]:
+    if bundles < 1:
+        raise SettingsError("The forest needs at least one bundle to draw from")
     # Each tree's bootstrap takes or leaves whole rows, so a heavy cell is cut into equal, light bundles.
-    pieces = F.ceil(F.col("weight") / math.ceil(cells.total_weight / FOREST_BUNDLES)).cast("int")
-    bundles = cells.rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
-    tasks = max(_tasks_for(cells), math.ceil(min(cells.total_weight, FOREST_BUNDLES) / BUNDLES_PER_TASK))
-    with _cached_vectors(cells, bundles, tasks) as vectors:
+    pieces = F.ceil(F.col("weight") / math.ceil(cells.total_weight / bundles))
+    bundled = repeat_rows(cells.rows.withColumns({"pieces": pieces, "weight": F.col("weight") / pieces}), "pieces")
+    tasks = max(_tasks_for(cells), math.ceil(min(cells.total_weight, bundles) / BUNDLES_PER_TASK))
+    with _cached_vectors(cells, bundled, tasks) as vectors:
         forest = RandomForestClassifier(probabilityCol="class_scores", maxBins=BINS, **settings).fit(vectors)
     # A copy has no training summary. That of a two-label forest holds the session, which cannot be sent to tasks.
     return [forest.copy()]
@@ -107,21 +123,31 @@ _FITTERS = {
 }
 
 
-def fit_models(points: TrainingSet, scratch: Scratch, names: Sequence[str] = MODEL_NAMES) -> list[RatingModel]:
+def fit_pipeline(data: TrainingSet, name: str, **changes) -> PipelineModel:
+    """One model's pipeline, with ``changes`` to its settings. A tree model takes a ``histogram``."""
+    stages = [data.assembler(), *_FITTERS[name](data, weightCol="weight", **SETTINGS[name] | changes)]
+    return PipelineModel(stages if data.bins is None else [data.bins, *stages])
+
+
+def fit_models(
+    points: TrainingSet,
+    scratch: Scratch,
+    names: Sequence[str] = MODEL_NAMES,
+    changes: Mapping[str, dict] | None = None,
+) -> list[RatingModel]:
     """Fit the named models side by side; their many short Spark jobs fill each other's gaps.
 
-    A tree model keeps its cell scores in ``scratch``, so it must be used or saved while that lasts.
+    ``changes`` has, by model name, the settings that differ from ``SETTINGS``; those of the logistic model are
+    fixed. A tree model keeps its cell scores in ``scratch``, so it must be used or saved while that lasts.
     """
     spark = points.rows.sparkSession
     cells = histogram(points, scratch) if set(names) & set(TREE_MODELS) else None
 
     def fit(name: str) -> RatingModel:
-        data = cells if name in TREE_MODELS else points
-        stages = [data.assembler(), *_FITTERS[name](data, weightCol="weight", **SETTINGS[name])]
-        if data.bins is None:
-            return RatingModel(name, PipelineModel(stages), data.labels)
-        pipeline = PipelineModel([data.bins, *stages])
-        return RatingModel(name, pipeline, data.labels, scratch.keep(score_all_cells(spark, pipeline, data.labels)))
+        settings = SETTINGS[name] | (changes or {}).get(name, {})
+        pipeline = fit_pipeline(cells if name in TREE_MODELS else points, name, **settings)
+        scores = scratch.keep(score_all_cells(spark, pipeline, points.labels)) if name in TREE_MODELS else None
+        return RatingModel(name, pipeline, points.labels, scores, settings)
 
     return in_parallel(spark, fit, names)
 

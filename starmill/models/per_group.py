@@ -50,18 +50,27 @@ def fit_per_group(examples: DataFrame, by: str, scratch: Scratch, points_per_tas
     models = [_fit_in_tasks(small_points)]
     waiting = large.toLocalIterator()
     while groups := list(islice(waiting, GROUPS_PER_PASS)):
-        models.append(scratch.keep(_fit_across_tasks(points, groups)))
+        with Scratch(points.sparkSession) as own:
+            models.append(scratch.keep(_fit_across_tasks(own.keep(_with_slots(points, groups)), groups)))
     return reduce(DataFrame.union, models).withColumnRenamed("group", by)
 
 
-def overall_coefficients(examples: DataFrame, scratch: Scratch) -> DataFrame:
-    """One model of all examples, fitted across tasks: its ``coefficient`` per ``label`` and ``term``, and its loss.
+def fit_overall(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """One model of all examples, fitted across tasks, in the layout of ``fit_per_group``; no row without examples.
 
-    Coefficients that people read should be the optimum itself. Newton's method reaches it even where a few
-    absurd vote counts keep the L-BFGS solver of Spark ML from converging.
+    Newton's method reaches the optimum even where a few absurd vote counts stall the L-BFGS solver of Spark ML.
+    A feature that never varies gets the coefficient 0, and not a share of the intercept.
     """
-    points = scratch.keep(_points(examples, F.lit("")))
-    model = _fit_across_tasks(points, _group_sizes(points).take(1))
+    # A fixed order gives fixed rounding, so that fits agree even where separable labels leave no finite optimum.
+    points = scratch.keep(_points(examples, F.lit("")).sortWithinPartitions(*FEATURES))
+    groups = _group_sizes(points, *[(F.min(name) == F.max(name)).alias(name) for name in FEATURES]).take(1)
+    zeros = {name: F.lit(0) for group in groups for name in FEATURES if group[name]}
+    return _fit_across_tasks(points.withColumns(zeros | {"slot": F.lit(0)}), groups)
+
+
+def overall_coefficients(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``coefficient`` of ``fit_overall`` per ``label`` and ``term``, and its loss."""
+    model = fit_overall(examples, scratch)
     terms = [*FEATURES, "intercept"]
     return model.select("labels", "log_loss", F.posexplode("coefficients").alias("at", "coefficient")).select(
         F.get("labels", (F.col("at") / len(terms)).cast("int")).alias("label"),
@@ -80,9 +89,9 @@ def _points(examples: DataFrame, group: Column) -> DataFrame:
     return examples.groupBy(group.alias("group"), *FEATURES).agg(*weights)
 
 
-def _group_sizes(points: DataFrame) -> DataFrame:
+def _group_sizes(points: DataFrame, *more: Column) -> DataFrame:
     label_weights = F.array(*map(F.sum, LABEL_WEIGHTS))
-    return points.groupBy("group").agg(F.count("*").alias("points"), label_weights.alias("label_weights"))
+    return points.groupBy("group").agg(F.count("*").alias("points"), label_weights.alias("label_weights"), *more)
 
 
 def _fit_in_tasks(points: DataFrame) -> DataFrame:
@@ -96,12 +105,16 @@ def _fit_in_tasks(points: DataFrame) -> DataFrame:
     return points.groupBy("group").applyInPandas(fit_group, MODEL_SCHEMA)
 
 
-def _fit_across_tasks(points: DataFrame, groups: Sequence[Row]) -> DataFrame:
-    """Fit at most ``GROUPS_PER_PASS`` groups, with one pass over their points per iteration."""
-    spark = points.sparkSession
+def _with_slots(points: DataFrame, groups: Sequence[Row]) -> DataFrame:
+    """The points of at most ``GROUPS_PER_PASS`` groups, with their group's place among these as ``slot``."""
+    slots = small_frame(points.sparkSession, enumerate(group["group"] for group in groups), "slot int, name string")
+    return points.join(F.broadcast(slots), F.col("group").eqNullSafe(F.col("name"))).drop("group", "name")
+
+
+def _fit_across_tasks(slotted: DataFrame, groups: Sequence[Row]) -> DataFrame:
+    """Fit the groups, with one pass over their stored points per iteration."""
+    spark = slotted.sparkSession
     fits = [newton.NewtonFit(np.array(group["label_weights"], float), len(FEATURES)) for group in groups]
-    slots = small_frame(spark, enumerate(group["group"] for group in groups), "slot int, name string")
-    slotted = points.join(F.broadcast(slots), F.col("group").eqNullSafe(F.col("name")))
     slotted = slotted.select("slot", *FEATURES, *LABEL_WEIGHTS)
     while running := {slot: fit for slot, fit in enumerate(fits) if not fit.is_done}:
         for slot, sums in _loss_sums(slotted, running).items():

@@ -6,7 +6,7 @@ it is run once on every combination of bins, and rows look their scores up in th
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -52,6 +52,7 @@ class RatingModel:
     pipeline: PipelineModel
     labels: tuple[int, ...]
     cell_scores: DataFrame | None = None
+    settings: dict = field(default_factory=dict)
 
     @property
     def gives_probabilities(self) -> bool:

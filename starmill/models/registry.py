@@ -69,6 +69,7 @@ class Registry:
         card = {
             "model_name": entry.model.name,
             "labels": entry.model.labels,
+            "settings": entry.model.settings,
             "mean_word_count": entry.mean_word_count,
             "run_id": entry.run_id,
         }
@@ -88,5 +89,6 @@ class Registry:
             PipelineModel.load(f"{path}/pipeline"),
             tuple(card["labels"]),
             self.spark.read.parquet(f"{path}/cell_scores") if has_cell_scores else None,
+            card.get("settings", {}),
         )
         return RegisteredModel(model, card["mean_word_count"], card["run_id"])

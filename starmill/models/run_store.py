@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.models.classifiers import SETTINGS
 from starmill.models.explain import Importance, write_ranking
 from starmill.models.rating_model import RatingModel
 from starmill.models.registry import Registry
@@ -34,7 +33,7 @@ class Run:
     def logged_params(self) -> dict[str, object]:
         return {
             "model_name": self.model.name,
-            **SETTINGS[self.model.name],
+            **self.model.settings,
             "train_rows": self.train_rows,
             "test_rows": self.test_rows,
             "label_definition": LABEL_DEFINITION,

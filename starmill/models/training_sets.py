@@ -6,6 +6,7 @@ hundred passes then cost the same for any size of table.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -49,20 +50,28 @@ class TrainingSet:
         return VectorAssembler(inputCols=list(self.inputs), outputCol="features")
 
     def vectors(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as Spark ML takes them. Labels become consecutive classes, so an absent one is no class."""
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(self.labels)}}
-        position = F.array_position(F.lit(list(self.labels)), F.col("label").cast("int"))
-        label = (position - 1.0).alias("label", metadata=classes)
-        return self.assembler().transform(rows).select(label, "features", "weight")
+        """``rows`` as Spark ML takes them."""
+        return self.assembler().transform(rows).select(as_class(self.labels), "features", "weight")
+
+
+def as_class(labels: Sequence[int]) -> Column:
+    """``label`` as its place among ``labels``. Classes are consecutive, so an absent label is no class."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+    return (F.array_position(F.lit(list(labels)), F.col("label").cast("int")) - 1.0).alias("label", metadata=classes)
+
+
+def weigh_labels(examples: DataFrame) -> dict[int, int]:
+    """How many examples have each label that occurs. Having no examples is an error."""
+    label_weights = {int(label): weight for label, weight in tally(examples, "label").collect()}
+    if not label_weights:
+        raise EmptyInputError("No examples to train on: they need a rating of 1 to 5 and no negative feature")
+    return label_weights
 
 
 def training_set(examples: DataFrame, scratch: Scratch) -> TrainingSet:
     """The distinct combinations of features and label among ``examples``, which may be a tally."""
     points = scratch.keep(tally(examples, "label", *FEATURES))
-    label_weights = {int(label): weight for label, weight in tally(points, "label").collect()}
-    if not label_weights:
-        raise EmptyInputError("No examples to train on: they need a rating of 1 to 5 and no negative feature")
-    return TrainingSet(points, label_weights)
+    return TrainingSet(points, weigh_labels(points))
 
 
 def histogram(points: TrainingSet, scratch: Scratch) -> TrainingSet:

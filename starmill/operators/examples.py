@@ -62,8 +62,23 @@ def split(tallied: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED)
 
 def split_reviews(reviews: DataFrame, scratch: Scratch) -> DataFrame:
     """A tally of the examples among ``reviews``: ``review_id``, the features, ``label`` and ``split``."""
-    tallied = labelled(tally_features(reviews, scratch, keep=["review_id"]))
-    return split(tallied.select("review_id", *FEATURES, "label", "weight"))
+    return split_features(tally_features(reviews, scratch, keep=["review_id"]))
+
+
+def split_features(tallied: DataFrame) -> DataFrame:
+    """As ``split_reviews``, from a tally of ratings and features that may lack the ``review_id``."""
+    key = ["review_id"] if "review_id" in tallied.columns else []
+    return split(labelled(tallied).select(*key, *FEATURES, "label", "weight"))
+
+
+def deal_folds(tallied: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Deal each weight of a tally round the ``fold`` numbers from 1 on, starting at one drawn by a hash of the row."""
+    content = [name for name in tallied.columns if name != "weight"]
+    dealt = tallied.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+    first_turn = F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(folds))
+    turned = dealt.withColumn("turn", (first_turn + F.col("fold")) % folds)
+    shares = turned.select(*content, "fold", F.expr(f"(weight + turn) div {folds:d}").alias("weight"))
+    return shares.where(F.col("weight") > 0)
 
 
 def side(split_rows: DataFrame, name: str) -> DataFrame:

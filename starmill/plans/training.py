@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.errors import EmptyInputError
-from starmill.models.classifiers import fit_models
+from starmill.models.classifiers import FOREST_BUNDLES, fit_models
 from starmill.models.explain import importance_ranking
 from starmill.models.rating_model import RatingModel
 from starmill.models.registry import RegisteredModel
@@ -21,10 +21,10 @@ from starmill.operators.evaluation import confusion_counts, confusion_matrix
 from starmill.operators.features import mean_word_count
 from starmill.operators.runs import DECIDING_METRICS, METRICS, evaluate
 from starmill.operators.tallies import tally
-from starmill.schemas import FEATURE_TABLE_COLUMNS
+from starmill.plans.features import read_feature_table
+from starmill.schemas import FEATURES
 from starmill.session import small_frame
 from starmill.sources.scratch import Scratch
-from starmill.sources.tables import read_filled_table
 
 log = logging.getLogger(__name__)
 
@@ -37,25 +37,31 @@ COMPARISON_SCHEMA = (
 
 
 def train_and_compare(
-    spark: SparkSession, feature_table: str, store: RunStore, registered_name: str = REGISTERED_NAME
+    spark: SparkSession,
+    feature_table: str,
+    store: RunStore,
+    registered_name: str = REGISTERED_NAME,
+    forest_bundles: int = FOREST_BUNDLES,
 ) -> DataFrame:
     """Fit all five models on one split, register the best and record their runs. Returns one row per model.
 
-    The feature table is read once, into a tally of its distinct rows; all later steps work on that.
+    The feature table is read once, into a tally of its distinct rows; all later steps work on that. The split is
+    that of ``examples.split_reviews``. ``forest_bundles`` is explained at its default, and recorded with the run.
     """
     started_at = datetime.now(timezone.utc)
     # Random ids need no coordination between sessions that share a store.
     session_id = secrets.randbits(62)
-    feature_rows = read_filled_table(spark, feature_table, "the feature table").select(*FEATURE_TABLE_COLUMNS)
+    feature_rows = read_feature_table(spark, feature_table)
     with Scratch(spark) as scratch:
-        tallied = scratch.keep(tally(feature_rows, *FEATURE_TABLE_COLUMNS))
+        tallied = scratch.keep(tally(feature_rows, *feature_rows.columns))
         examples.log_exclusions(tallied)
-        sides = examples.split(examples.labelled(tallied))
+        sides = scratch.keep(tally(examples.split_features(tallied), *FEATURES, "label", "split"))
         train, test = training_set(examples.side(sides, "train"), scratch), examples.side(sides, "test")
         if test.isEmpty():
             raise EmptyInputError(f"Too few examples in {feature_table}: none is left to test on")
 
-        models = dict(enumerate(fit_models(train, scratch), start=session_id + 1))
+        fitted = fit_models(train, scratch, changes={"random_forest": {"bundles": forest_bundles}})
+        models = dict(enumerate(fitted, start=session_id + 1))
         predictions = scratch.keep(_predict(models, test))
         runs = _evaluate(models, predictions, train.total_weight)
         best = max(runs, key=lambda run: [run.metrics[name] for name in DECIDING_METRICS])

@@ -7,12 +7,14 @@ from starmill.models.classifiers import fit_model, fit_models
 from starmill.models.per_group import fit_per_group, overall_coefficients
 from starmill.models.registry import RegisteredModel, Registry
 from starmill.models.run_store import RunStore
+from starmill.models.text_model import fit_text_model, split_texts
 from starmill.models.training_sets import TrainingSet, training_set
 from starmill.operators import examples
-from starmill.operators.features import mean_word_count, tally_features
+from starmill.operators.features import feature_rows, mean_word_count, tally_features
 from starmill.operators.skew import repeat_rows
 from starmill.plans.features import build_feature_table
 from starmill.plans.training import REGISTERED_NAME, train_and_compare
+from starmill.plans.tuning import tune_trees
 from starmill.queries.shared_sql import EXAMPLES, MESSAGE_REVIEWS, with_features
 from starmill.schemas import FEATURES
 from starmill.session import in_parallel, small_frame
@@ -63,11 +65,24 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, "naive_bayes")
 
 
+def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example with the prediction of a model that has learned from the words of the train side alone."""
+    sides = Scratch(spark).keep(split_texts(load(spark, data_dir, "reviews")))
+    return fit_text_model(examples.side(sides, "train")).predict(repeat_rows(sides, "weight"))
+
+
+def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees and forests of three depths under three-fold cross-validation. The best is refitted and saved."""
+    registry = Registry(spark, Scratch(spark).path("models"))
+    with Scratch(spark) as scratch:
+        return tune_trees(feature_rows(load(spark, data_dir, "reviews"), scratch, keep=["review_id"]), registry)
+
+
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and the loss of the logistic model fitted on all examples."""
-    scratch = Scratch(spark)
-    tallied = tally_features(load(spark, data_dir, "reviews"), scratch)
-    return overall_coefficients(examples.labelled(tallied), scratch)
+    with Scratch(spark) as scratch:
+        tallied = tally_features(load(spark, data_dir, "reviews"), scratch)
+        return overall_coefficients(examples.labelled(tallied), scratch)
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +103,11 @@ NAIVE_BAYES_PARAMETERS_SQL = f"""
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features ranked for each of the five models, fitted on all examples; also written as CSV."""
-    scratch = Scratch(spark)
-    models = fit_models(_all_examples(spark, data_dir, scratch), scratch)
-    rankings = {model.name: explain.importance_ranking(model) for model in models}
-    in_parallel(spark, lambda name: explain.write_ranking(spark, rankings[name], scratch.path(name)), rankings)
+    with Scratch(spark) as scratch:
+        models = fit_models(_all_examples(spark, data_dir, scratch), scratch)
+        rankings = {model.name: explain.importance_ranking(model) for model in models}
+    reports = Scratch(spark)
+    in_parallel(spark, lambda name: explain.write_ranking(spark, rankings[name], reports.path(name)), rankings)
     rows = [(name, *row) for name, ranking in rankings.items() for row in ranking]
     return small_frame(spark, rows, f"model_name string, {explain.IMPORTANCE_SCHEMA}")
 
@@ -104,10 +120,10 @@ def category_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[RunStore, DataFrame]:
-    scratch = Scratch(spark)
-    store = RunStore(spark, scratch.path("runs"))
-    build_feature_table(spark, table_path(data_dir, "reviews"), scratch.path("features"))
-    return store, train_and_compare(spark, scratch.path("features"), store)
+    store = RunStore(spark, Scratch(spark).path("runs"))
+    with Scratch(spark) as scratch:
+        build_feature_table(spark, table_path(data_dir, "reviews"), scratch.path("features"))
+        return store, train_and_compare(spark, scratch.path("features"), store)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,13 +53,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                     spark.conf.set(key, value)
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit the Spark jobs of ``action`` for a handful of items at once; results keep the items' order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller's jobs cancels these too.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

@@ -3,17 +3,21 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmill.errors import EmptyInputError, MissingInputError
 from starmill.models import explain, newton
 from starmill.models.classifiers import MODEL_NAMES, fit_model, fit_models
-from starmill.models.per_group import fit_per_group
+from starmill.models.per_group import fit_per_group, overall_coefficients
 from starmill.models.registry import RegisteredModel, Registry
+from starmill.models.text_model import fit_text_model
 from starmill.models.training_sets import BIN_COLUMNS, BINS, histogram, training_set
 from starmill.operators import examples
 from starmill.operators.features import feature_rows
+from starmill.plans.tuning import TUNED_NAME, tune_trees
 from starmill.queries import models as queries
 from starmill.queries.features import train_test_split
 from starmill.schemas import FEATURES
@@ -34,14 +38,17 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def log_loss(rows: pd.DataFrame, coefficients) -> float:
-    labels, classes = np.unique(rows["label"], return_inverse=True)
+def label_shares(rows: pd.DataFrame, coefficients) -> np.ndarray:
     terms = np.column_stack([rows[list(FEATURES)], np.ones(len(rows))])
-    shares = softmax(terms @ np.reshape(coefficients, (len(labels), 6)).T)
-    return float(-np.log(shares[np.arange(len(rows)), classes]).mean())
+    return softmax(terms @ np.reshape(coefficients, (-1, 6)).T)
+
+
+def log_loss(rows: pd.DataFrame, coefficients) -> float:
+    classes = np.unique(rows["label"], return_inverse=True)[1]
+    return float(-np.log(label_shares(rows, coefficients)[np.arange(len(rows)), classes]).mean())
 
 
-def lowest_log_loss(rows: pd.DataFrame) -> float:
+def newton_loss(rows: pd.DataFrame) -> float:
     weights = np.eye(5)[rows["label"].astype(int)]
     fit = newton.NewtonFit(weights.sum(axis=0), len(FEATURES))
     while not fit.is_done:
@@ -49,6 +56,13 @@ def lowest_log_loss(rows: pd.DataFrame) -> float:
     return fit.loss
 
 
+def steepest_slope(rows: pd.DataFrame, shares: np.ndarray) -> float:
+    """The largest derivative of the mean loss, per unit-sized feature. The loss is convex, so 0 marks its minimum."""
+    terms = np.column_stack([rows[list(FEATURES)], np.ones(len(rows))])
+    errors = shares - np.eye(shares.shape[1])[np.unique(rows["label"], return_inverse=True)[1]]
+    return float(np.abs(errors.T @ (terms / np.maximum(terms.mean(axis=0), 1))).max() / len(rows))
+
+
 def macro_auc(labels: np.ndarray, scores: np.ndarray) -> float:
     pairs = [np.sign(scores[labels == k, k][:, None] - scores[labels != k, k]) for k in range(5)]
     return float(np.mean([(signs.mean() + 1) / 2 for signs in pairs]))
@@ -98,16 +112,23 @@ def test_a_leaf_holds_the_label_shares_of_its_train_rows(predictions):
 
 def test_logistic_regression_reaches_the_lowest_loss_on_the_train_side(predictions):
     train = predictions["logistic_regression"].query("split == 'train'")
-    chances = np.stack(train["probability"])[np.arange(len(train)), train["label"].astype(int)]
-    assert -np.log(chances).mean() == pytest.approx(lowest_log_loss(train), abs=1e-7)
+    assert steepest_slope(train, np.stack(train["probability"])) < 1e-6
 
 
-def test_one_absurd_vote_count_leaves_logistic_regression_near_the_lowest_loss(spark, scratch, data_dir):
+def test_absurd_vote_counts_leave_logistic_regression_at_the_lowest_loss(spark, scratch, data_dir):
+    telling = F.least(F.floor(F.rand(1) * 5 + F.col("label") * 0.6) / 10 + 0.1, F.lit(1.0))
     usual = examples.labelled(feature_rows(load(spark, data_dir, "reviews"), scratch)).select("label", *FEATURES)
-    rows = usual.union(small_frame(spark, [(4.0, 5, 2.0**31, 5, 1, 0)], EXAMPLE_SCHEMA))
-    terms = fit_model(training_set(rows, scratch), scratch, "logistic_regression").linear_terms()
-    table = rows.toPandas()
-    assert log_loss(table, np.column_stack(terms)) == pytest.approx(lowest_log_loss(table), abs=0.005)
+    usual = scratch.keep(usual.withColumn("helpfulness_ratio", telling))
+    rows = usual.union(small_frame(spark, [(4.0, 5, 2e9, 5, 1, 0)] * 3, EXAMPLE_SCHEMA))
+    terms = np.column_stack(fit_model(training_set(rows, scratch), scratch, "logistic_regression").linear_terms())
+
+    # Spark ML's own solver is reliable without the outliers, and its model fits these at no further loss.
+    points = training_set(usual, scratch)
+    other = LogisticRegression(family="multinomial", weightCol="weight", tol=1e-9).fit(points.vectors(points.rows))
+    lowest = log_loss(rows.toPandas(), np.column_stack([other.coefficientMatrix.toArray(), other.interceptVector]))
+    assert log_loss(rows.toPandas(), terms) == pytest.approx(lowest, abs=1e-6)
+    published = [row.coefficient for row in overall_coefficients(rows, scratch).collect()]
+    assert published == pytest.approx(terms.ravel(), abs=1e-6)
 
 
 def test_naive_bayes_follows_its_formula_when_a_label_is_absent(spark, awkward_dir):
@@ -130,7 +151,9 @@ def test_coefficients_give_the_stated_and_lowest_loss(spark, scratch, request, f
     coefficients = fitted.pivot(index="label", columns="term", values="coefficient")[[*FEATURES, "intercept"]]
     assert np.allclose(coefficients.sum(), 0, atol=1e-9)
     assert fitted["log_loss"].unique() == pytest.approx([log_loss(rows, coefficients.to_numpy())], abs=1e-9)
-    assert fitted["log_loss"][0] == pytest.approx(lowest_log_loss(rows), abs=1e-7)
+    assert steepest_slope(rows, label_shares(rows, coefficients.to_numpy())) < 1e-6
+    classifier = fit_model(training_set(spark.createDataFrame(rows), scratch), scratch, "logistic_regression")
+    assert explain.feature_importances(classifier) == pytest.approx(coefficients.abs().mean()[:5].tolist(), abs=1e-7)
 
 
 def test_labels_that_training_never_saw_are_never_predicted(spark, two_label_models):
@@ -251,7 +274,7 @@ def test_the_loss_vanishes_where_a_linear_rule_gave_the_labels(outlier):
         centre = features.mean(axis=0)
         features[:2, 1] = outlier
         labels = ((features - centre) @ rule.T).argmax(axis=1)
-        assert lowest_log_loss(pd.DataFrame(features, columns=FEATURES).assign(label=labels)) < 1e-4
+        assert newton_loss(pd.DataFrame(features, columns=FEATURES).assign(label=labels)) < 1e-4
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -268,7 +291,8 @@ def test_groups_get_the_same_model_in_one_task_as_across_tasks(spark, scratch, r
             assert model.example_rows == len(rows)
             assert model.baseline_log_loss == pytest.approx(-(shares * np.log(shares)).sum())
             assert model.log_loss == pytest.approx(log_loss(rows, model.coefficients), abs=1e-6)
-            assert model.log_loss == pytest.approx(lowest_log_loss(rows), abs=1e-4)
+            assert model.log_loss == pytest.approx(newton_loss(rows), abs=1e-4)
+            assert steepest_slope(rows, label_shares(rows, model.coefficients)) < 1e-5
 
 
 def test_separable_and_single_label_groups(spark, scratch):
@@ -277,3 +301,75 @@ def test_separable_and_single_label_groups(spark, scratch):
     single, apart = fit_per_group(labelled, "kind", scratch).orderBy("kind").collect()
     assert single == (None, 2, 0.0, 0.0, [0.0] * 6, [3])
     assert apart.log_loss < 1e-6 and np.isfinite(apart.coefficients).all()
+
+
+def test_the_forests_bound_is_a_recorded_setting(spark, scratch):
+    rows = small_frame(spark, [(0.0, 1, 0.0, 1, 0, 0), (4.0, 1, 0.0, 1, 0, 0)] * 500, EXAMPLE_SCHEMA)
+    spreads = {}
+    for bundles in (4, 1000):
+        changes = {"random_forest": {"bundles": bundles}}
+        (forest,) = fit_models(training_set(rows, scratch), scratch, ["random_forest"], changes)
+        assert forest.settings["bundles"] == bundles
+        trees = forest.pipeline.stages[-1].trees
+        spreads[bundles] = np.std([tree.predictRaw(Vectors.dense([0] * 5)).toArray().sum() for tree in trees])
+    assert spreads[4] > 5 * spreads[1000]
+
+
+def test_the_comparison_follows_from_the_predictions_of_each_model(spark, data_dir, predictions):
+    comparison = queries.train_and_compare_models(spark, data_dir)
+    assert [kind for _, kind in comparison.dtypes] == [
+        "string", *["bigint"] * 3, *["double"] * 5, "string", "double", "boolean"
+    ]
+    rows = comparison.collect()
+    assert tuple(row.model_name for row in rows) == MODEL_NAMES and sum(row.best_model for row in rows) == 1
+    for row in rows:
+        test = predictions[row.model_name].query("split == 'test'")
+        assert (row.example_rows, row.test_rows) == (len(predictions[row.model_name]), len(test))
+        assert row.accuracy == pytest.approx((test["prediction"] == test["label"]).mean())
+        assert row.auc_roc == pytest.approx(macro_auc(test["label"].to_numpy(), np.stack(test.iloc[:, -1])))
+
+
+def test_each_category_has_a_model_that_beats_its_label_shares(spark, tiny_dir):
+    models = queries.category_rating_models(spark, tiny_dir)
+    assert models.dtypes == [
+        ("product_category", "string"),
+        ("example_rows", "bigint"),
+        ("baseline_log_loss", "double"),
+        ("log_loss", "double"),
+        ("coefficients", "array<double>"),
+    ]
+    rows = models.collect()
+    assert sum(row.example_rows for row in rows) == train_test_split(spark, tiny_dir).count()
+    assert all(row.log_loss <= row.baseline_log_loss + 1e-12 for row in rows)
+
+
+def test_words_tell_the_ratings_of_held_out_reviews(spark, data_dir):
+    rows = queries.predict_rating_from_text(spark, data_dir).toPandas()
+    expected = train_test_split(spark, data_dir).select("review_id", "label").collect()
+    assert_same_rows(rows[["review_id", "label"]].values.tolist(), expected)
+    test = rows.query("split == 'test'")
+    assert len(test) == pytest.approx(0.2 * len(rows), rel=0.1)
+    assert (test["prediction"] == test["label"]).mean() > 0.8
+    assert macro_auc(test["label"].to_numpy(), np.stack(test["probability"])) > 0.95
+
+
+@pytest.mark.parametrize("labels", [(1.0, 3.0), (2.0, 2.0)])
+def test_the_text_model_ignores_case_and_scores_unknown_words(spark, labels):
+    layout = "review_headline string, review_body string, label double, weight bigint"
+    model = fit_text_model(small_frame(spark, [("Bad", "", labels[0], 40), (None, "so good", labels[1], 60)], layout))
+    asked = [(None, "bad"), ("BAD", ""), ("", "Good, so good!"), (None, ""), (None, "unheard of")]
+    scored = model.predict(small_frame(spark, asked, "review_headline string, review_body string")).collect()
+    assert scored[0][2:] == scored[1][2:] and (scored[0].prediction, scored[2].prediction) == labels
+    assert all(sum(row.probability) == pytest.approx(1) and row.probability[0] == 0 for row in scored)
+
+
+def test_tuning_picks_the_depth_that_the_labels_need_and_saves_it(spark, tmp_path):
+    rows = [(1 + 2 * (at % 3), at % 3 * 10, 0.0, 5, 1, 0) for at in range(900)] + [(None, 1, 0.0, 5, 1, 0)]
+    registry = Registry(spark, str(tmp_path))
+    features = small_frame(spark, rows, EXAMPLE_SCHEMA.replace("label double", "star_rating int"))
+    trials = tune_trees(features, registry, depths=(0, 2)).collect()
+    assert len(trials) == 12 and all((row.example_rows, sum(row.confusion)) == (900, 300) for row in trials)
+    assert [row[:3] for row in trials if row.best] == [("decision_tree", 2, fold) for fold in (1, 2, 3)]
+    assert all(row.confusion[::12] == [100] * 3 and row.f1_score == 1 for row in trials if row.best)
+    assert trials[0].mean_f1_score == pytest.approx(1 / 6)
+    assert registry.load(TUNED_NAME).model.settings["maxDepth"] == 2
