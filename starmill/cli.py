@@ -10,15 +10,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.errors import StarmillError
+from starmill.models.classifiers import FOREST_BUNDLES
 from starmill.models.run_store import RunStore
+from starmill.operators.drift import feature_drift
 from starmill.operators.features import mean_word_count, measure
 from starmill.plans import maintenance, reports
-from starmill.plans.features import build_feature_table, refresh_feature_table
+from starmill.plans.features import build_feature_table, read_feature_table, refresh_feature_table
 from starmill.plans.installation import STAGES, Installation
 from starmill.plans.publish import publish_exports
 from starmill.plans.training import REGISTERED_NAME, train_and_compare
+from starmill.plans.tuning import DEPTHS, TUNED_NAME, tune_trees
 from starmill.queries import catalog
 from starmill.session import open_session
+from starmill.sources.compaction import ROWS_PER_FILE, compact
+from starmill.sources.scratch import Scratch
 from starmill.sources.snapshots import Snapshots
 from starmill.sources.tables import read_filled_table, read_table
 from starmill.sources.topics import open_topic
@@ -82,8 +87,18 @@ def show(rows: DataFrame, title: str | None = None) -> None:
     rows.show(SHOWN_ROWS, truncate=100)
 
 
+def show_reports(spark: SparkSession, folder: str) -> None:
+    """Print the written reports whole, and the null counts worst first."""
+    for name in reports.REPORTS:
+        report = reports.read_report(spark, folder, name)
+        if name == "missing_values":
+            report = report.orderBy("missing_count", "column_name", ascending=[False, True])
+        print(name)
+        report.show(report.count(), truncate=False)
+
+
 FILES = setting("--files", "export files: a file, a folder or a glob pattern")
-TOPIC = setting("--topic", "kafka://host:port/name, or a folder that stands in for the topic", type=open_topic)
+TOPIC = setting("--topic", "kafka://host:port/name[?partitions=N], or a folder that stands in", type=open_topic)
 REVIEWS = setting("--reviews", "the review table")
 FEATURES = setting("--features", "the feature table")
 REPORTS = setting("--reports", "the folder of the CSV reports")
@@ -142,8 +157,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def write_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and print the ten reports on the review table."""
     reports.write_reports(spark, args.reviews, args.reports)
-    for name in reports.REPORTS:
-        show(reports.read_report(spark, args.reports, name), name)
+    show_reports(spark, args.reports)
 
 
 @command("charts", REPORTS)
@@ -172,10 +186,37 @@ def stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     wait_for(scoring.start_features(args.topic.stream(spark), mean, args.output, args.checkpoint, args.interval))
 
 
-@command("train", FEATURES, RUNS, MODEL)
+@command(
+    "train",
+    FEATURES,
+    RUNS,
+    MODEL,
+    setting("--forest-bundles", "how many bundles of examples the forest draws from", type=int, default=FOREST_BUNDLES),
+)
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and compare the five rating models, record their runs and register the best."""
-    show(train_and_compare(spark, args.features, RunStore(spark, args.runs), args.model))
+    show(train_and_compare(spark, args.features, RunStore(spark, args.runs), args.model, args.forest_bundles))
+
+
+@command(
+    "tune",
+    FEATURES,
+    RUNS,
+    setting("--model", "the registered name of the winner", default=TUNED_NAME),
+    setting("--depths", "the depths to try", type=int, nargs="+", default=DEPTHS),
+)
+def tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose between trees and forests of several depths by cross-validation, and register the winner."""
+    registry = RunStore(spark, args.runs).registry
+    show(tune_trees(read_feature_table(spark, args.features), registry, args.model, args.depths))
+
+
+@command("drift", FEATURES, setting("--new", "the features of new reviews, as stream-features writes them"))
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how far the ratings and features of new reviews lie from those of the feature table."""
+    stored, new = read_table(spark, args.features, "the feature table"), read_table(spark, args.new, "the new features")
+    with Scratch(spark) as scratch:
+        show(feature_drift(stored, new, scratch))
 
 
 @command("history", RUNS)
@@ -213,6 +254,12 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.backfill(args.topic.read(spark), args.output)
 
 
+@command("compact", REVIEWS, setting("--rows-per-file", "the most rows in a file", type=int, default=ROWS_PER_FILE))
+def compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that the ingest has written into few large ones."""
+    compact(spark, args.reviews, args.rows_per_file)
+
+
 @command("upsert", TOPIC, REVIEWS, OUTPUT)
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the topic into a versioned copy of the review table, so that each review's latest version stands."""
@@ -248,16 +295,19 @@ def winners(spark: SparkSession, args: argparse.Namespace) -> None:
     "run",
     ROOT,
     setting("--files", "export files, for the publish stage", default=None),
+    setting("--topic", "the topic to go through, by default a folder in the load", type=open_topic, default=None),
     setting("--stages", "the stages to run, by default all", nargs="+", choices=STAGES, default=STAGES),
     switch("--reset", "begin with an empty load, to switch to another data set"),
     MODEL,
 )
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all or some of the stages, from export files to a registered model, under one folder."""
-    installation = Installation(spark, args.root, args.model)
+    installation = Installation(spark, args.root, args.model, args.topic)
     if args.reset:
         installation.reset()
     installation.run(args.files, args.stages)
+    if "reports" in args.stages:
+        show_reports(spark, installation.path("reports"))
 
 
 @command(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators import examples, features
+from starmill.operators import drift, examples, features
+from starmill.operators.messages import clean
 from starmill.operators.skew import repeat_rows
 from starmill.plans import maintenance
 from starmill.plans.features import build_feature_table, refresh_feature_table
 from starmill.queries.shared_sql import ALL_REVIEWS, EXAMPLES, MESSAGE_REVIEWS, with_features
-from starmill.schemas import FEATURES
+from starmill.schemas import FEATURE_TABLE_COLUMNS, FEATURES
 from starmill.sources.scratch import Scratch
 from starmill.sources.tables import load, load_stream, table_path
 from starmill.streaming.runner import wait_for
@@ -70,6 +71,30 @@ FEATURE_STATS_SQL = f"""
     FROM (UNPIVOT ({FEATURE_TABLE_SQL}) ON {_FEATURES} INTO NAME feature VALUE amount) GROUP BY ALL"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ratings and features on the topic lie from the stored ones, which tells when to retrain."""
+    scratch = Scratch(spark)
+    stored = features.tally_features(load(spark, data_dir, "reviews"), scratch)
+    arrived = features.measure(clean(load(spark, data_dir, "review_messages"), features.MEASURED_COLUMNS))
+    return drift.feature_drift(stored, features.flag_long_reviews(arrived, features.mean_word_count(stored)), scratch)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH sides AS (
+        SELECT true AS is_stored, star_rating, {_FEATURES} FROM {with_features("reviews")}
+        UNION ALL SELECT false, star_rating, {_FEATURES} FROM {with_features(MESSAGE_REVIEWS, "reviews")}
+    ), gaps AS (
+        SELECT *, sum(is_stored::INT) OVER up_to / nullif(sum(is_stored::INT) OVER whole, 0)
+                  - sum(1 - is_stored::INT) OVER up_to / nullif(sum(1 - is_stored::INT) OVER whole, 0) AS gap
+        FROM (UNPIVOT sides ON star_rating, {_FEATURES} INTO NAME column_name VALUE amount)
+        WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY amount))
+    SELECT column_name, count(*) FILTER (is_stored) AS stored_count, count(*) FILTER (NOT is_stored) AS new_count,
+           avg(amount) FILTER (is_stored) AS stored_mean, avg(amount) FILTER (NOT is_stored) AS new_mean,
+           max(abs(gap)) AS distance
+    FROM (SELECT unnest({list(FEATURE_TABLE_COLUMNS)}) AS column_name) LEFT JOIN gaps USING (column_name)
+    GROUP BY column_name"""
+
+
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature rows of the reviews that a model can learn from. The rest are counted in the log."""
     rows = features.feature_rows(load(spark, data_dir, "reviews"), Scratch(spark), keep=["review_id"])

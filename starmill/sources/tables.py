@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from starmill.errors import EmptyInputError
 from starmill.schemas import TABLES
-from starmill.sources import files
+from starmill.sources import compaction, files
 from starmill.sources.snapshots import Snapshots
 
 # A backlog is worked off in batches of this size, so that a failure repeats one batch and not the backlog.
@@ -24,7 +24,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, what: str = "the table") -> DataFrame:
-    """The current rows at ``path``: a Delta table, the latest of numbered snapshots, or else plain Parquet.
+    """The current rows at ``path``: a Delta table, the latest of numbered snapshots, or Parquet, compacted or not.
 
     A Delta table that cannot be opened is an error: its files alone would include deleted rows.
     """
@@ -33,6 +33,8 @@ def read_table(spark: SparkSession, path: str, what: str = "the table") -> DataF
         return spark.read.format("delta").load(path)
     if (snapshots := Snapshots(spark, path)).versions():
         return snapshots.read()
+    if compaction.is_compacted(spark, path):
+        return spark.read.parquet(*compaction.current_files(spark, path))
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:

@@ -130,6 +130,25 @@ def test_stages_can_be_run_one_at_a_time(spark, export, tmp_path):
     assert starmill("run", "--reset", root=tmp_path, stages="ingest") == 1
 
 
+def test_a_run_over_a_given_topic_prints_whole_reports(spark, tmp_path, capsys):
+    header = "review_id\tproduct_id\treview_body\tstar_rating"
+    export = write_export(tmp_path / "export.tsv", header, f"R1\t{'P' * 150}\tbright\t5")
+    places = {name: tmp_path / name for name in ("root", "topic")}
+    assert starmill("run", "--stages", "publish", "ingest", "reports", files=export, **places) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert column(spark, places["topic"], "line_no") == [2]
+    assert f"|{'P' * 150}|1|" in printed and printed.index("|vine|1|") < printed.index("|product_id|0|")
+
+
+def test_compacting_and_measuring_drift(spark, topic, tmp_path, capsys):
+    reviews, features = tmp_path / "reviews", tmp_path / "features"
+    starmill("ingest", topic=topic, reviews=reviews, checkpoint=tmp_path / "checkpoint", counts=tmp_path / "counts")
+    assert starmill("compact", "--rows-per-file", "2", reviews=reviews) == 0
+    starmill("features", reviews=reviews, features=features)
+    starmill("drift", features=features, new=features)
+    assert "|is_verified|3|3|1.0|1.0|0.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_ready_made_query_writes_its_result(spark, tiny_dir, tmp_path):
     starmill("query", "top_products", data=tiny_dir, output=tmp_path / "top")
     assert len(column(spark, tmp_path / "top", "product_id")) == 10

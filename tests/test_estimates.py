@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from starmill.operators import estimates
+from starmill.queries import estimates as queries
+from starmill.queries import evaluation, monitors
+from starmill.queries.shared_sql import MESSAGE_REVIEWS, id_summary
 from starmill.sources.tables import load
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +95,46 @@ def test_busiest_ids_are_within_the_error_even_if_all_are_rare(reviews):
         assert all(exact[key] > 0 and abs(count - exact[key]) <= error for key, count in counts.items())
         omitted = max(count for key, count in exact.items() if key not in counts)
         assert omitted <= min(exact[key] for key in counts) + 2 * error
+
+
+@pytest.mark.parametrize(
+    "query, operator, layout",
+    [
+        (queries.approx_summary_metrics, estimates.summary_metrics, "metric string, value bigint"),
+        (
+            queries.approx_monthly_reach,
+            estimates.monthly_reach,
+            "review_month string, count bigint, customers bigint, products bigint, customers_to_date bigint",
+        ),
+        (
+            queries.approx_numeric_quantiles,
+            estimates.numeric_quantiles,
+            "column_name string, percent int, count bigint, value int",
+        ),
+        (
+            queries.approx_top_products_and_customers,
+            estimates.busiest_ids,
+            "kind string, rank int, id string, estimated_count bigint",
+        ),
+    ],
+)
+def test_each_query_gives_its_estimate_of_the_whole_table(spark, tiny_dir, query, operator, layout):
+    result = query(spark, tiny_dir)
+    assert layout_of(result) == layout
+    assert_same_rows(result.collect(), operator(load(spark, tiny_dir, "reviews")).collect())
+
+
+def test_the_estimated_auc_and_the_running_summary_are_near_the_exact_ones(spark, data_dir):
+    areas = evaluation.approx_auc_per_class(spark, data_dir)
+    exact = run_sql(data_dir, f"FROM ({evaluation.AUC_PER_CLASS_SQL}) ORDER BY run_id, label").to_pylist()
+    assert layout_of(areas) == "run_id bigint, label int, positives bigint, negatives bigint, auc double"
+    assert [row.asDict() for row in sorted(areas.collect())] == [pytest.approx(row, abs=0.003) for row in exact]
+
+    summary = monitors.stream_approx_summary(spark, data_dir)
+    exact = run_sql(data_dir, f"FROM {id_summary(MESSAGE_REVIEWS)}").to_pylist()
+    assert layout_of(summary) == "metric string, value bigint"
+    assert dict(summary.collect()) == {row["metric"]: about(row["value"]) for row in exact}
+
+
+def layout_of(result) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
