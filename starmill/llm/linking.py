@@ -27,6 +27,8 @@ from starmill.operators.skew import broadcast_if_small
 from starmill.sources.scratch import Scratch
 
 BLOCK_DOCS = 128
+# A document takes a seat in its block for every so many elements, which bounds the memory of a task.
+_ELEMENTS_PER_SEAT = 10_000
 # A tile's blocks hold this many times as many documents, since each of them travels once per other block.
 _TILE_FACTOR = 2
 
@@ -72,7 +74,7 @@ def _neighbourhoods(members: DataFrame, scratch: Scratch, block_docs: int) -> Da
     grouped = with_group_totals(homed, ["pivot"], [F.min("home").alias("group")], "id")
     seats = scratch.keep(grouped.groupBy("group", "id").agg(*sums))
     layout = [
-        F.ceil(F.count("*") / block_docs).alias("blocks"),
+        _blocks_for(F.lit(True), block_docs).alias("blocks"),
         F.max(F.struct("company", "id"))["id"].alias("anchor"),
         F.min("size").alias("least_size"),
     ]
@@ -124,14 +126,14 @@ def _may_have_partner(split: DataFrame, percent: int) -> DataFrame:
     most_shared = F.col("size") - F.coalesce("own", F.lit(0))
     least_union = F.col("size") + F.greatest(F.col("least_size") - most_shared, F.lit(0))
     hopeful = split.join(own, ["group", "item"], "left").where(100 * most_shared >= percent * least_union)
-    return hopeful.select("group", "item", "root", "anchored", "content")
+    return hopeful.select("group", "item", "root", "anchored", "size", "content")
 
 
 def _link_tiles(hopeful: DataFrame, matcher: Matcher, block_docs: int) -> DataFrame:
     """Links between roots. The open documents fill a group's first blocks, and each of these meets every block."""
     counts = [
-        F.ceil(F.count_if(~F.col("anchored")) / block_docs).alias("open"),
-        F.ceil(F.count_if("anchored") / block_docs).alias("settled"),
+        _blocks_for(~F.col("anchored"), block_docs).alias("open"),
+        _blocks_for(F.col("anchored"), block_docs).alias("settled"),
     ]
     sized = with_group_totals(hopeful, ["group"], counts, "item", having=F.col("open") > 0)
     block = F.when(F.col("anchored"), F.col("open") + F.pmod("item", "settled")).otherwise(F.pmod("item", "open"))
@@ -152,6 +154,11 @@ def _link_tiles(hopeful: DataFrame, matcher: Matcher, block_docs: int) -> DataFr
     return tiles.groupBy("group", "low", "high").applyInArrow(link, "id long, other long")
 
 
+def _blocks_for(is_counted: Column, block_docs: int) -> Column:
+    seats = F.when(is_counted, F.least(F.ceil(F.col("size") / _ELEMENTS_PER_SEAT), F.lit(block_docs))).otherwise(0)
+    return F.ceil(F.sum(seats) / block_docs)
+
+
 def _numbers_below(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
