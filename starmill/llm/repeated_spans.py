@@ -36,11 +36,15 @@ class Spans:
     A span has ``sentences`` sentences. It takes more while it is shorter than ``min_bytes``, as a few short
     sentences recur by chance, and fewer once it has ``enough_bytes``, so that a passage of two long sentences is
     found too. Spans are equal if they differ only in ASCII white space and in the case of A to Z.
+
+    A quoted passage often begins or ends inside a sentence. So the whole words of the first and of the last
+    ``enough_bytes`` of a longer sentence, counting white space, are spans too, unless ``edges`` is off.
     """
 
     sentences: int = 3
     min_bytes: int = 90
     enough_bytes: int = 120
+    edges: bool = True
 
     def of_text(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """Each span's 96-bit hash, in two parts, and its start and end in the text."""
@@ -53,8 +57,18 @@ class Spans:
             usual = max(first + self.sentences, bisect_left(offsets, offset + self.min_bytes))
             stop = min(usual, bisect_left(offsets, offset + self.enough_bytes))
             if stop <= count and sentences[first]:
-                digest = xxhash.xxh3_128_digest(joined[offset : offsets[stop]])
-                yield *_HASH_PARTS.unpack_from(digest), bounds[first], bounds[stop]
+                yield *_hashed(joined[offset : offsets[stop]]), bounds[first], bounds[stop]
+            if self.edges and bounds[first + 1] - bounds[first] > self.enough_bytes:
+                for start, end in self._edges(text, bounds[first], bounds[first + 1]):
+                    if len(edge := folded[start:end].translate(None, WHITE_SPACE)) >= self.min_bytes:
+                        yield *_hashed(edge), start, end
+
+    def _edges(self, text: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
+        last = start + len(text[start:end].rstrip())
+        if (blank := text.find(b" ", start + self.enough_bytes, last)) >= 0:
+            yield start, blank + 1
+        if (blank := text.rfind(b" ", start, max(last - self.enough_bytes, start))) >= 0:
+            yield blank + 1, end
 
     def of_texts(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([list(self.of_text(text)) for text in texts.cast(pa.binary()).to_pylist()], _SPAN_TYPE)
@@ -91,11 +105,19 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, spans: Spans = Span
     return with_fields(marked, let(F.coalesce(F.col(name), F.array()), cleaned)).drop(name)
 
 
+def _hashed(span: bytes) -> tuple[int, int]:
+    return _HASH_PARTS.unpack_from(xxhash.xxh3_128_digest(span))
+
+
 def _merged(ranges: Column) -> Column:
-    """Sorted ranges, whose ends never fall, with those that touch or overlap joined."""
-    firsts = F.filter(ranges, lambda this, at: (at == 0) | (this["start"] > F.get(ranges, at - 1)["end"]))
-    lasts = F.filter(ranges, lambda this, at: F.coalesce(this["end"] < F.get(ranges, at + 1)["start"], F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+    """Sorted ranges, with those that touch or overlap joined. Sorting the ends too leaves their union as it is."""
+
+    def joined(paired: Column) -> Column:
+        firsts = F.filter(paired, lambda this, at: (at == 0) | (this["start"] > F.get(paired, at - 1)["end"]))
+        lasts = F.filter(paired, lambda this, at: F.nvl(this["end"] < F.get(paired, at + 1)["start"], F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+    return let(F.zip_with(ranges, F.sort_array(ranges["end"]), lambda this, end: this.withField("end", end)), joined)
 
 
 def _without(removed: Column) -> Column:

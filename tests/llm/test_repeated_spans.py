@@ -26,8 +26,9 @@ def test_texts_are_those_of_a_pass_in_id_order(spark, scratch):
     stock = [" ".join(words(seed, random.choice([1, 4, 9, 30]), "bé ca Do ü")) for seed in range(9)]
     stock = [sentence + random.choice([". ", "!\n\n", "\n", '?" ', "。"]) for sentence in stock]
     documents = [random.choices(stock, k=random.randrange(14)) for _ in range(150)]
-    rows = by_id(remove_repeated_spans(frame(spark, enumerate(map("".join, documents))), scratch))
-    for doc_id, expected in enumerate(cleaned_in_order(documents, Spans())):
+    spans = Spans(edges=False)
+    rows = by_id(remove_repeated_spans(frame(spark, enumerate(map("".join, documents))), scratch, spans))
+    for doc_id, expected in enumerate(cleaned_in_order(documents, spans)):
         original, row = "".join(documents[doc_id]), rows[doc_id]
         assert (row.text, row.n_removed_chars) == (expected, len(original) - len(expected))
         assert sum(end - start for start, end in row.removed) == len(original.encode()) - len(expected.encode())
@@ -49,3 +50,11 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark, scratch)
     result = remove_repeated_spans(frame(spark, [(None, text), (5, text), (5, text), (6, text), (6, "own")]), scratch)
     found = sorted(((row.doc_id, row.text) for row in result.collect()), key=str)
     assert found == [(5, text), (5, text), (6, ""), (6, "own"), (None, "")]
+
+
+def test_a_passage_that_holds_no_whole_sentence_is_cut_at_the_edges_of_its_sentences(spark, scratch):
+    before, after = (" ".join(f"{name}{at:04}" for at in range(30)) for name in ("early", "later"))
+    texts = [f"{own} wrote {before}. {after} and {own} left." for own in ("One", "Another")]
+    rows = by_id(remove_repeated_spans(frame(spark, enumerate([*texts, texts[0]])), scratch))
+    cut = f"Another wrote {before[:180]}{after[130:]} and Another left."
+    assert [rows[doc_id].text for doc_id in range(3)] == [texts[0], cut, ""]
