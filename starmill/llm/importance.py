@@ -15,9 +15,10 @@ from starmill.llm.page_trees import CELL_TAGS, NO_CUE, STRONG_CUE, TEXT_TAGS
 
 # The more styles a node has, the more its own presentation counts against its content.
 ATTENUATION = 0.9
-# When the article is sought, text counts so much more inside <article> or <main>, and so much inside a branch that
-# is named like chrome but holds a headline.
+# When the article is sought, text counts so much more inside <article> or <main> or right under a headline, and so
+# much inside a branch that is named like chrome but may only wrap the page.
 _ARTICLE_WEIGHT = 4.0
+_HEADLINE_WEIGHT = 3.0
 _WRAPPED_WEIGHT = 0.2
 
 
@@ -55,7 +56,13 @@ class _Branch:
             is_article = self.tag in ("article", "main") and self.parent.weight <= 1
             self.weight = self.parent.weight * (_ARTICLE_WEIGHT if is_article else 1)
         else:
-            self.weight = self.parent.weight * _WRAPPED_WEIGHT * (self.has_headline and self.cue != STRONG_CUE)
+            may_wrap = self.has_headline or len({box.family for box in self.children if box.tag not in TEXT_TAGS}) > 1
+            self.weight = self.parent.weight * _WRAPPED_WEIGHT * (may_wrap and self.cue != STRONG_CUE)
+
+    def claim(self) -> float:
+        """How much speaks for this branch holding the article's paragraphs."""
+        headline = max((child.importance for child in self.children if child.tag == "h1"), default=0)
+        return self.weight * self.running_text * _HEADLINE_WEIGHT**headline
 
     def has_text_at(self, depth: int) -> bool:
         level = [self]
@@ -79,7 +86,7 @@ def article_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
     """
     branches = _branches(nodes)
     boxes = [branch for branch in branches if branch.tag not in TEXT_TAGS]
-    main = max(boxes, key=lambda box: box.weight * box.running_text)
+    main = max(boxes, key=_Branch.claim)
     paragraphs = [child for child in main.children if child.tag in TEXT_TAGS and child.cue == NO_CUE]
     bar = min_importance * main.running_text / (main.own_chars + sum(child.chars for child in paragraphs) or 1)
 
@@ -103,7 +110,9 @@ def _branches(nodes: list[dict]) -> list[_Branch]:
     branches = []
     for node in nodes:
         parent = branches[node["parent"]] if branches else None
-        chars, mass = node["chars"], node["plain_chars"] - node["spread"] / full_spread
+        # Squared, so that a slot which rotates a few dozen texts is noise too.
+        novelty = (1 - node["spread"] / full_spread / (node["plain_chars"] or 1)) ** 2
+        chars, mass = node["chars"], node["plain_chars"] * novelty
         facts = (node[name] for name in ("family", "tag", "cue", "styles", "presentation"))
         branches.append(_Branch(parent, *facts, chars / node["pages"], mass / node["pages"]))
         if parent:

@@ -21,6 +21,7 @@ UNNAMED_LAYOUTS = [
     "<table><tr><td>{motto}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}<tr><td>Small print</table>",
     "<p class=x>{motto}</p><h1>{title}</h1>{first}{rest}<ul>{links}</ul><p class=y>Small print</p>",
     "<div class=t><h1>{title}</h1></div><div class=u><section>{first}</section><section>{rest}</section></div>{motto}",
+    "<div class=v><h1>{title}</h1>{first}{rest}</div><div class=w>{flat_remarks}</div>",
 ]
 NAMED_LAYOUT = """<html><head><title>Title</title><style>p{{}}</style></head><body class="has-sidebar"><form>
 <header><h1>Site</h1></header><div role=navigation>{links}</div><div id=cookieNotice>{motto}</div>
@@ -37,6 +38,7 @@ def page(layout: str, number: int) -> tuple[str, str]:
         "rest": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
         "motto": prose("motto", 30),
         "links": "".join(f"<li><a href=/{at}>{prose(f'link {number} {at}', 1)}</a>" for at in range(4)),
+        "flat_remarks": "".join(f"<p>{prose(f'remark {number} {at}', 2)}</p>" for at in range(9)),
         "remarks": "".join(f"<div><p>{prose(f'remark {number} {at}', 2)}</p></div>" for at in range(number % 7)),
     }
     return layout.format(number=number, **parts), "\n\n".join([title, *paragraphs])
@@ -64,6 +66,12 @@ def test_a_paragraph_that_many_articles_share_is_kept(spark, scratch):
     assert extract(spark, scratch, pages) == [f"{prose(seed, 5)}\n\n{shared}" for seed in range(20)]
 
 
+def test_a_slot_that_rotates_its_texts_is_dropped_from_within_the_article(spark, scratch):
+    layout = "<div><p>{}</p><div class=q>{}</div></div>"
+    pages = [("http://a.test/", layout.format(prose(seed, 5), prose(f"offer {seed % 20}", 1))) for seed in range(200)]
+    assert extract(spark, scratch, pages) == [prose(seed, 5) for seed in range(200)]
+
+
 def test_odd_pages(spark, scratch):
     cases = {
         None: "",
@@ -71,6 +79,7 @@ def test_odd_pages(spark, scratch):
         "<nav>only a menu</nav><article></article><footer>and a footer</footer>": "",
         "just  text &amp; more&#33; &lt;b&gt;\n": "just text & more! <b>",
         "<p>o<b>n</b>e<br>two<p><i>three</p></span>four": "one two\n\nthree\n\nfour",
+        "<div class=sidebar-left><div class=menu>Home</div><div class=z><p>No headline</div></div>": "No headline",
         "<div>" * 3000 + "deep": "deep",
         "<p>word " * 20_000: "\n\n".join(["word"] * 20_000),
         "<![odd]><p>&#" + "9" * 5000 + ";": "�",
