@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.generators import as_rows
-from starmill.llm.joins import with_group_totals
+from starmill.llm.joins import tasks_for, with_group_totals
 from starmill.sources.scratch import Scratch
 
 
@@ -19,8 +19,10 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     downward = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"))
     links = scratch.keep(downward.where(F.col("id") != F.col("other")).distinct())
+    tasks = tasks_for(links.count())
     while not _are_stars(links):
-        links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links = scratch.keep(step(links).coalesce(tasks))
     return links.withColumnRenamed("other", "component_id")
 
 

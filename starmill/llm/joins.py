@@ -15,6 +15,12 @@ from starmill.sources.scratch import Scratch
 
 SALTS = 1024
 ROW_KEY = ("row_id", "text_hash")
+_NARROW_ROWS_PER_TASK = 250_000
+
+
+def tasks_for(narrow_rows: int) -> int:
+    """How many tasks should write that many rows of a few numbers. One per shuffle partition leaves tiny files."""
+    return narrow_rows // _NARROW_ROWS_PER_TASK + 1
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged
-from starmill.llm.joins import with_group_totals
+from starmill.llm.joins import tasks_for, with_group_totals
 from starmill.llm.workers import ship_package
 from starmill.operators.skew import broadcast_if_small
 from starmill.sources.scratch import Scratch
@@ -72,13 +72,14 @@ def _neighbourhoods(members: DataFrame, scratch: Scratch, block_docs: int) -> Da
     around = shared.repartition("id").groupBy("id", "pivot").agg(*sums)
     homed = scratch.keep(around.withColumn("home", F.min("pivot").over(Window.partitionBy("id"))))
     grouped = with_group_totals(homed, ["pivot"], [F.min("home").alias("group")], "id")
-    seats = scratch.keep(grouped.groupBy("group", "id").agg(*sums))
+    tasks = tasks_for(homed.count())
+    seats = scratch.keep(grouped.groupBy("group", "id").agg(*sums).coalesce(tasks))
     layout = [
         _blocks_for(F.lit(True), block_docs).alias("blocks"),
         F.max(F.struct("company", "id"))["id"].alias("anchor"),
         F.min("size").alias("least_size"),
     ]
-    return with_group_totals(seats, ["group"], layout, "id").drop("company", "size")
+    return with_group_totals(seats, ["group"], layout, "id").drop("company", "size").coalesce(tasks)
 
 
 def _link_blocks(seated: DataFrame, matcher: Matcher) -> DataFrame:
