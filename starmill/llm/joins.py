@@ -6,7 +6,7 @@ costs one row, and a hot one is spread over up to ``SALTS`` tasks.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmill.llm.columns import let, unused_name
@@ -23,6 +23,13 @@ def tasks_for(narrow_rows: int) -> int:
     return narrow_rows // _NARROW_ROWS_PER_TASK + 1
 
 
+def grouped_in_turn(rows: DataFrame, turn: Column, *keys: str) -> GroupedData:
+    """``groupBy(*keys)`` with groups dealt to tasks by their ``turn``. Hashing would give some tasks several."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy(*keys, "task")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
 

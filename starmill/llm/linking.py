@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged
-from starmill.llm.joins import tasks_for, with_group_totals
+from starmill.llm.joins import grouped_in_turn, tasks_for, with_group_totals
 from starmill.llm.workers import ship_package
 from starmill.operators.skew import broadcast_if_small
 from starmill.sources.scratch import Scratch
@@ -109,7 +109,7 @@ def _link_blocks(seated: DataFrame, matcher: Matcher) -> DataFrame:
         "group long, id long, item long, least_size long, root long, anchored boolean, size long, "
         f"elements array<long>, content {content_type}"
     )
-    return dealt.groupBy("group", "block").applyInArrow(link, schema)
+    return grouped_in_turn(dealt, F.hash("group") + F.col("block"), "group", "block").applyInArrow(link, schema)
 
 
 def _tally(sets: Ragged) -> Ragged:
