@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from starmill.errors import SettingsError
 from starmill.llm.columns import let
+from starmill.llm.joins import grouped_in_turn
 from starmill.llm.tokens import ID_BYTES, token_ids
 
 CONTEXTS = (256, 1024, 4096)
@@ -73,7 +74,7 @@ def pack_documents(
         rows = _pool_pieces(key[0].as_py(), members, contexts, devices)
         return pa.table([list(column) for column in zip(*rows)], schema=schema)
 
-    return windows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
+    return grouped_in_turn(windows.withColumn("pool", pool), F.col("pool"), "pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
