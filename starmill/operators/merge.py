@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import broadcast_if_small, is_small
+from starmill.operators.skew import is_small
 from starmill.schemas import POSITION, REVIEW_COLUMNS, REVIEW_MESSAGES
 from starmill.sources.scratch import Scratch
 
 # What orders the versions of a review, the most important first.
 VERSION = ("msg_time", *POSITION)
+# Beyond this many ids, none can have more than a ten-thousandth of the stored rows.
+HOT_IDS = 10_000
 
 
 def with_message_columns(reviews: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -46,15 +48,18 @@ def replace_by_id(stored: DataFrame, winners: DataFrame, scratch: Scratch) -> Da
     """Each winner in place of all stored rows of its id.
 
     The stored rows stay where they are if the ids to replace can be broadcast. Otherwise this is a sort-merge
-    join, in which adaptive execution splits the partition of an id with very many stored rows.
+    join, which the rows of the ``HOT_IDS`` most frequent ids bypass.
     """
     winners = scratch.keep(winners)
-    ids = winners.select("review_id")
-    if is_small(ids):
-        replaced_ids = F.broadcast(ids)
-    else:
+    rows, ids = with_message_columns(stored, VERSION), winners.select("review_id")
+    if not is_small(ids):
         # Most winners are new reviews. Finding the others shuffles only ids, and may spare shuffling the texts.
-        known_ids = stored.select("review_id").distinct().join(ids.hint("merge"), "review_id", "left_semi")
-        replaced_ids = broadcast_if_small(scratch.keep(known_ids))
-    standing = with_message_columns(stored, VERSION).join(replaced_ids, "review_id", "left_anti")
-    return winners.unionByName(standing)
+        counts = scratch.keep(stored.groupBy("review_id").count())
+        ids = scratch.keep(counts.select("review_id").join(ids.hint("merge"), "review_id", "left_semi"))
+        if not is_small(ids):
+            hot = scratch.keep(counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_IDS))
+            standing = hot.join(ids.hint("merge"), "review_id", "left_anti")
+            hot_rows = rows.join(F.broadcast(standing), "review_id", "left_semi")
+            others = rows.join(F.broadcast(hot), "review_id", "left_anti")
+            return winners.unionByName(hot_rows).unionByName(others.join(ids.hint("merge"), "review_id", "left_anti"))
+    return winners.unionByName(rows.join(F.broadcast(ids), "review_id", "left_anti"))

@@ -101,22 +101,18 @@ def reviews_with_ids(spark, rows: int, review_id: str, body: str):
     [
         pytest.param(10**6, "BroadcastHashJoin", id="few winners"),
         pytest.param(10**4, "BroadcastHashJoin", id="few known winners"),
-        pytest.param(10, "SortMergeJoin(skew=true)", id="many known winners"),
+        pytest.param(10, "SortMergeJoin", id="many known winners"),
     ],
 )
 def test_a_merge_sends_no_hot_id_to_one_task(spark, scratch, plan_of, max_bytes, join):
     stored = reviews_with_ids(spark, 9000, "string(if(id % 10 < 9, -1, id))", "stored")
     sent = merge.with_message_columns(reviews_with_ids(spark, 2000, "string(id)", "sent"), merge.VERSION)
-    tiny_partitions = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-    }
-    with temporary_settings(spark, tiny_partitions), broadcasts_up_to(spark, max_bytes):
+    with broadcasts_up_to(spark, max_bytes):
         titled = stored.withColumn("product_title", F.expr("md5(string(id))"))
         merged = merge.replace_by_id(titled, sent, scratch)
         assert Counter(row.review_body for row in merged.collect()) == {"stored": 8800, "sent": 2000}
         assert join in plan_of(merged)
+        assert largest_task_share(merged) < 0.25
 
 
 @pytest.mark.parametrize(
