@@ -18,6 +18,7 @@ from starmill.llm.tokens import tokenizer_file
 from starmill.operators.skew import BROADCAST_SETTING
 from starmill.session import small_frame, temporary_settings
 from tests.llm.corpora import ODD_TEXTS, prose
+from tests.test_lost_tasks import flaky
 
 NO_BROADCASTS = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 CLASHING = "id ids kept score salt size fields Findings row row_id text_hash start count nearest removed a.b".split()
@@ -93,3 +94,9 @@ def test_a_hot_key_is_spread_over_all_tasks_without_adaptive_execution(spark, sc
             found = joined.select("total", F.spark_partition_id()).collect()
             assert Counter(row[0] for row in found) == {6000: 6000, 1: 3000}
             assert max(Counter(row[1] for row in found).values()) < 1500
+
+
+@pytest.mark.parametrize("name", ["packing", "spans", "near duplicates", "personal data"])
+def test_tasks_that_fail_once_do_not_change_the_result(scratch, odd_docs, name):
+    steady = OPERATORS[name](odd_docs, scratch)
+    assert counted(OPERATORS[name](flaky(odd_docs), scratch), steady.columns) == counted(steady, steady.columns)
