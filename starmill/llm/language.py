@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmill.errors import SettingsError
 from starmill.llm.arrays import Ragged, flat_bytes, framed, run_starts
 from starmill.llm.columns import unused_name, with_fields
-from starmill.llm.workers import map_slices, per_text
+from starmill.llm.workers import map_slices, per_text, valid_text
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
@@ -81,8 +81,14 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(docs, _nearest(profiles))
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and scores at least ``min_score`` for some language."""
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
+    """The rows, unchanged, whose text has a letter and scores at least ``min_score`` for some language.
+
+    The default rejects unknown scripts and keeps Chinese or Japanese, whose many n-grams make all scores low.
+    If no language was learned, nothing can be judged, and every text with a letter stays.
+    """
+    if not profiles.grams:
+        return docs.where(valid_text().rlike(r"\p{L}"))
     name = unused_name(docs, "nearest")
     is_known = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return docs.withColumn(name, _nearest(profiles)).where(is_known).drop(name)

@@ -1,5 +1,6 @@
 import unicodedata
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,11 @@ def test_a_tie_goes_to_the_first_name_and_too_many_languages_are_refused(spark):
     assert identify_language(frame(spark, [(1, "same words")]), learn(spark, twins)).first()[2:] == ("mm", 1.0)
     with pytest.raises(SettingsError):
         learn(spark, max_languages=2)
+
+
+def test_the_filter_keeps_a_script_of_many_characters_and_a_corpus_without_labels(spark):
+    characters, weights = [chr(0x4E00 + at) for at in range(3000)], [1 / (at + 10) for at in range(3000)]
+    texts = ["".join(Random(seed).choices(characters, weights, k=20 + 10 * seed)) for seed in range(100)]
+    docs = frame(spark, enumerate([*texts, "123"]))
+    for lang in ("zh", None):
+        assert keep_known_languages(docs, learn(spark, [(lang, text) for text in texts])).count() == len(texts)
