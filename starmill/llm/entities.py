@@ -88,7 +88,7 @@ _COUNTRY_CODE = r"(?<![\w+])\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?:\(0\) ?)?"
 _ALONE = r"(?<![0-9]|[0-9][.,-])(?:{})(?![0-9]|[.,-][0-9])".format
 # Of overlapping matches, the earlier format wins.
 _FORMATS = (
-    _Format("email", "@", r"(?<![\w.+-])[.+-]*+(?P<value>\w[\w.+-]*+@(?:[\w-]++\.)+\p{L}{2,})", str.lower),
+    _Format("email", "@", r"(?<![\w.+-])[.+-]*+(?P<value>\w[\w.+-]*+@(?:[\w-]++\.){1,127}\p{L}{2,})", str.lower),
     _Format("secret", _KEY_PREFIX, rf"\b{_KEY_PREFIX}(?P<value>[A-Za-z0-9_-]{{16,}})", str),
     _Format("secret", _SECRET_NAME, rf"""{_SECRET_NAME} ?(["'])(?P<value>[^\s"']{{6,}})\1""", str),
     _Format("secret", _SECRET_NAME, rf"{_SECRET_NAME} ?(?P<value>[\w+/.~-]{{7,}}\w)", _secret),

@@ -67,14 +67,14 @@ def pack_documents(
     ids = F.concat(token_ids(tokenizer_path), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     windows = _windows(docs.select(F.col("doc_id").cast("long"), ids.alias("ids")), contexts[0])
     # The id spreads copies of one text, the start a very long text, and the content rows that lack an id.
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools))
+    pooled = windows.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
     schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
 
     def pack_pool(key: tuple, members: pa.Table) -> pa.Table:
         rows = _pool_pieces(key[0].as_py(), members, contexts, devices)
         return pa.table([list(column) for column in zip(*rows)], schema=schema)
 
-    return grouped_in_turn(windows.withColumn("pool", pool), F.col("pool"), "pool").applyInArrow(pack_pool, PIECE_SCHEMA)
+    return grouped_in_turn(pooled, F.col("pool"), "pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
