@@ -30,6 +30,7 @@ from starmill.errors import SettingsError
 from starmill.llm.columns import let
 from starmill.llm.joins import grouped_in_turn
 from starmill.llm.tokens import ID_BYTES, token_ids
+from starmill.llm.workers import lean_memory
 
 CONTEXTS = (256, 1024, 4096)
 POOL_BYTES = 2**23
@@ -71,8 +72,9 @@ def pack_documents(
     schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
 
     def pack_pool(key: tuple, members: pa.Table) -> pa.Table:
-        rows = _pool_pieces(key[0].as_py(), members, contexts, devices)
-        return pa.table([list(column) for column in zip(*rows)], schema=schema)
+        with lean_memory():
+            rows = _pool_pieces(key[0].as_py(), members, contexts, devices)
+            return pa.table([list(column) for column in zip(*rows)], schema=schema)
 
     return grouped_in_turn(pooled, F.col("pool"), "pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 

@@ -4,6 +4,7 @@ import hashlib
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -62,6 +63,24 @@ def valid_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Hand a task's memory back when it ends. Spark reuses workers, and Arrow's usual allocator keeps its peak."""
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
+def _leanly(batches: Iterator) -> Iterator:
+    with lean_memory():
+        yield from batches
+
+
 def per_text(
     compute: Callable[..., pa.Array],
     result_type: pa.DataType | str,
@@ -72,7 +91,7 @@ def per_text(
     """The column that ``compute`` makes, a value per row, from slices of ``valid_text`` and the columns ``beside``."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
+        for rows in _leanly(batches):
             for part in slices(rows.field(0), slice_bytes):
                 yield compute(*rows[part].flatten())
 
@@ -86,7 +105,7 @@ def per_row(compute: Callable, result_type: str, *columns: Column | str) -> Colu
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
+        for rows in _leanly(batches):
             for start in range(0, len(rows), _PYTHON_ROWS):
                 values = [column.to_pylist() for column in rows[start : start + _PYTHON_ROWS].flatten()]
                 yield pa.array(list(map(compute, *values)), arrow_type)
@@ -101,7 +120,7 @@ def map_slices(
     """The rows, any number, that ``compute`` makes from slices of ``rows``, whose ``text`` it gets as valid text."""
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _leanly(batches):
             for part in slices(batch["text"], slice_bytes):
                 yield compute(batch[part])
 
