@@ -1,8 +1,9 @@
 """Finding personal data in a text.
 
-Kinds are ``email``, ``secret``, ``iban``, ``card``, ``ssn``, ``ipv4``, ``ipv6``, ``phone``, ``surname``, and
-``female_name``, ``male_name`` and ``given_name`` (gender unknown). A person is found by a form of address or a
-listed given name before a surname; each part of the name is then also found alone, anywhere in the same text.
+Kinds are ``email``, ``secret``, ``iban``, ``card``, ``ssn``, ``ipv4``, ``ipv6``, ``phone``, ``address`` (a street
+with a house number), ``surname``, and ``female_name``, ``male_name`` and ``given_name`` (gender unknown). A person is
+found by a form of address, an introduction or a listed given name before a surname; each part of the name is then
+also found alone, anywhere in the same text.
 """
 
 import ipaddress
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from starmill.llm.names import GENDER_OF_NAME, GENDER_OF_TITLE
+from starmill.llm.names import GENDER_OF_NAME, GENDER_OF_TITLE, INTRODUCTIONS, STREET_PARTICLES, STREET_WORDS
 
 
 class Mention(NamedTuple):
@@ -86,8 +87,14 @@ _KEY_PREFIX = "(?:AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|[ps]k_live_|xox[abp
 _GROUPED_CARD = r"[0-9]{4}([ -])(?:(?:[0-9]{4}\1){2}[0-9]{4}|[0-9]{6}\1[0-9]{5})"
 _COUNTRY_CODE = r"(?<![\w+])\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?:\(0\) ?)?"
 _ALONE = r"(?<![0-9]|[0-9][.,-])(?:{})(?![0-9]|[.,-][0-9])".format
+_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
+_HOUSE = "[1-9][0-9]{0,4}[a-z]?"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{_NAME}(?: {_NAME}){{0,2}}"
 # Of overlapping matches, the earlier format wins.
 _FORMATS = (
+    _Format("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s++(?P<value>[A-Za-z0-9+/=\s]{32,}+)-----END", str),
+    _Format("secret", "eyJ", r"(?<![\w-])eyJ(?P<value>[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)", str),
     _Format("email", "@", r"(?<![\w.+-])[.+-]*+(?P<value>\w[\w.+-]*+@(?:[\w-]++\.){1,127}\p{L}{2,})", str.lower),
     _Format("secret", _KEY_PREFIX, rf"\b{_KEY_PREFIX}(?P<value>[A-Za-z0-9_-]{{16,}})", str),
     _Format("secret", _SECRET_NAME, rf"""{_SECRET_NAME} ?(["'])(?P<value>[^\s"']{{6,}})\1""", str),
@@ -107,14 +114,19 @@ _FORMATS = (
     ),
     _Format("phone", r"\+[0-9]", _COUNTRY_CODE + r"(?P<value>\(?(?:[0-9]\)?[ .-]?){6,12}[0-9])(?![0-9])", _compact),
     _Format("phone", "0[1-9]", _ALONE(r"\b0(?P<value>(?=[0-9]{1,4}[ /-])[1-9](?:[ /-]?[0-9]){8,10})"), _compact),
+    _Format("address", f" {_STREET['en']}", rf"\b{_HOUSE} (?:{_NAME} ){{1,3}}{_STREET['en']}\b", str),
+    _Format("address", f" (?i:{_STREET['fr']}) ", rf"\b{_HOUSE},? (?i:{_STREET['fr']}) {_STREET_NAME}", str),
+    _Format("address", f"{_STREET['es']} ", rf"\b{_STREET['es']} {_STREET_NAME},? {_HOUSE}\b", str),
+    _Format("address", f"{_STREET['de']} [1-9]", rf"\b\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['de']} {_HOUSE}\b", str),
 )
 
-_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
 _TITLE = "|".join(GENDER_OF_TITLE)
 _LISTED = "|".join(name.capitalize() for name in GENDER_OF_NAME)
-_PERSON_TRIGGER = rf"(?:{_TITLE}|{_LISTED})\.? [^a-z]"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_PERSON_TRIGGER = rf"(?:{_TITLE}|{_LISTED}|{_INTRODUCTION})\.? [^a-z]"
 _PERSON = (
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_LISTED}) ){{1,3}})"
+    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_LISTED}) ){{1,3}}"
+    rf"|{_INTRODUCTION} (?!(?:{_TITLE})\b)(?:(?P<given>{_NAME}) ){{1,3}})"
     rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})\b"
 )
 

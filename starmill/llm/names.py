@@ -1,4 +1,4 @@
-"""What detecting and replacing personal names needs to know about each script."""
+"""What detecting and replacing the names of people and streets needs to know about each script and language."""
 
 import unicodedata
 
@@ -25,6 +25,17 @@ TITLES = {
     "male": "Mr Monsieur Herr Herrn Señor Господин Κύριος".split(),
     "given": "Dr Prof".split(),
 }
+# How people introduce themselves.
+INTRODUCTIONS = ["ich heiße", "je m'appelle", "me llamo", "mein name ist", "my name is"]
+# Words for a street. English ones follow its name, French and Spanish ones precede it, and German ones end it.
+STREET_WORDS = {
+    "en": "Ave Avenue Blvd Boulevard Lane Rd Road Street".split(),
+    "fr": "allée avenue boulevard chemin impasse rue".split(),
+    "es": "Avenida Calle Camino Paseo Plaza".split(),
+    "de": "allee gasse strasse straße".split(),
+}
+# The small words that can stand between such a word and the street's name.
+STREET_PARTICLES = "de del des du la las le les los".split()
 # The consonants and vowels that invented names and words are made of.
 SOUNDS = {
     "LATIN": ("bcdfghklmnprstvz", "aeiou"),

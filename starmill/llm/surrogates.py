@@ -6,16 +6,27 @@ few possible values always has a free one.
 
 import hmac
 import ipaddress
+import re
 import string
 from functools import cache
 from random import Random
 
 from starmill.llm.entities import iban_sum, luhn_sum
-from starmill.llm.names import GENDER_OF_NAME, GIVEN_ENDINGS, GIVEN_NAMES, SOUNDS, SURNAME_ENDINGS, script_of
+from starmill.llm.names import (
+    GENDER_OF_NAME,
+    GIVEN_ENDINGS,
+    GIVEN_NAMES,
+    SOUNDS,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    SURNAME_ENDINGS,
+    script_of,
+)
 
 # After every so many attempts, a surrogate may be one character longer.
 _ATTEMPTS_PER_LENGTH = 3
 _COMPACT_KINDS = ("card", "iban", "phone", "ssn")
+_KEPT_IN_ADDRESSES = {word.lower() for words in (*STREET_WORDS.values(), STREET_PARTICLES) for word in words}
 
 
 def draw(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -39,7 +50,7 @@ def render(kind: str, surrogate: str, written: str) -> str:
     if kind in _COMPACT_KINDS:
         rest = iter(surrogate)
         return "".join([next(rest) if character.isalnum() else character for character in written] + list(rest))
-    if kind == "secret":
+    if kind in ("address", "secret"):
         return surrogate
     if written.isupper():
         return surrogate.upper()
@@ -124,6 +135,21 @@ def _number(random: Random, value: str, extra: int) -> str:
     return random.choice("2345678") + _scrambled(random, value[1:] + "0" * extra)
 
 
+def _address(random: Random, value: str, extra: int) -> str:
+    """Another house in an invented street of the same kind."""
+
+    def replace(found: re.Match) -> str:
+        word = found[0]
+        if word[0].isdigit():
+            return _number(random, word, extra)
+        if word.lower() in _KEPT_IN_ADDRESSES:
+            return word
+        ending = next(filter(word.endswith, STREET_WORDS["de"]), "")
+        return _name(random, "surname", word.removesuffix(ending).lower(), extra).title() + ending
+
+    return re.sub(r"\w+", replace, value)
+
+
 def _ipv4(random: Random, value: str, extra: int) -> str:
     """Parts of the same lengths; when these are used up any address; when those are too, one of IPv6."""
     if extra > 2:
@@ -139,6 +165,7 @@ def _ipv6(random: Random, value: str, extra: int) -> str:
 
 
 _MAKERS = {
+    "address": _address,
     "card": _card,
     "email": _email,
     "iban": _iban,
