@@ -31,6 +31,8 @@ BLOCK_DOCS = 128
 _ELEMENTS_PER_SEAT = 10_000
 # A tile's blocks hold this many times as many documents, since each of them travels once per other block.
 _TILE_FACTOR = 2
+# One task copies an anchor to at most this many blocks. More take a shuffle, which spreads the copying.
+_BLOCKS_PER_FAN = 4096
 
 Screen = Callable[[int, np.ndarray], np.ndarray]
 
@@ -54,7 +56,8 @@ def link_buckets(
     ship_package(members.sparkSession)
     seats = scratch.keep(_neighbourhoods(members, scratch, block_docs))
     needed = contents.join(broadcast_if_small(seats.select("id")), "id", "left_semi").distinct()
-    linked = scratch.keep(_link_blocks(seats.join(needed, "id"), matcher))
+    most_blocks = seats.agg(F.max("blocks")).first()[0] or 0
+    linked = scratch.keep(_link_blocks(_deal_to_blocks(seats.join(needed, "id"), most_blocks), matcher))
     links = linked.select("id", F.col("root").alias("other"))
 
     split = linked.where(F.col("content").isNotNull())
@@ -82,11 +85,20 @@ def _neighbourhoods(members: DataFrame, scratch: Scratch, block_docs: int) -> Da
     return with_group_totals(seats, ["group"], layout, "id").drop("company", "size").coalesce(tasks)
 
 
-def _link_blocks(seated: DataFrame, matcher: Matcher) -> DataFrame:
+def _deal_to_blocks(seated: DataFrame, most_blocks: int) -> DataFrame:
+    """Every document with its ``block``, and the anchor once for each block: first per fan, then within the fan."""
+    is_anchor, blocks = F.col("id") == F.col("anchor"), F.col("blocks")
+    fans = F.sequence(F.lit(0), blocks - 1, F.lit(_BLOCKS_PER_FAN))
+    firsts = F.when(is_anchor, fans).otherwise(F.array(F.pmod("item", blocks)))
+    fanned = seated.withColumn("item", F.xxhash64("id", "content")).withColumn("first", F.explode(firsts))
+    if most_blocks > _BLOCKS_PER_FAN:
+        fanned = fanned.repartition("group", "first")
+    last = F.when(is_anchor, F.least(F.col("first") + _BLOCKS_PER_FAN, blocks) - 1).otherwise(F.col("first"))
+    return fanned.withColumn("block", F.explode(F.sequence("first", last))).drop("first")
+
+
+def _link_blocks(dealt: DataFrame, matcher: Matcher) -> DataFrame:
     """Every document with the ``root`` of its part of the block, and, if the group is split, what step 3 needs."""
-    own_block = F.array(F.pmod("item", "blocks"))
-    blocks = F.when(F.col("id") == F.col("anchor"), _numbers_below(F.col("blocks"))).otherwise(own_block)
-    dealt = seated.withColumn("item", F.xxhash64("id", "content")).withColumn("block", F.explode(blocks))
 
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -104,7 +116,7 @@ def _link_blocks(seated: DataFrame, matcher: Matcher) -> DataFrame:
         }
         return pa.table({name: block[name] for name in ("group", "id", "item", "least_size")} | results)
 
-    content_type = seated.schema["content"].dataType.simpleString()
+    content_type = dealt.schema["content"].dataType.simpleString()
     schema = (
         "group long, id long, item long, least_size long, root long, anchored boolean, size long, "
         f"elements array<long>, content {content_type}"

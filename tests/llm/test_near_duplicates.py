@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from starmill.llm import hyperminhash, queries
+from starmill.llm import hyperminhash, linking, queries
 from starmill.llm.arrays import Ragged, bounds_of
 from starmill.llm.components import connected_components
 from starmill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     components,
     edited,
     frame,
+    prose,
     sample_texts,
     shingles,
     similar_components,
@@ -90,3 +91,11 @@ def test_components_of_chains_and_hubs(spark, scratch):
     found = by_id(connected_components(small_frame(spark, links, "id long, other long"), scratch))
     expected = {node: label for node, label in components(range(300), links).items() if node != label}
     assert {node: row.component_id for node, row in found.items()} == expected
+
+
+def test_an_anchor_copied_in_two_steps_reaches_every_block(spark, scratch, monkeypatch):
+    monkeypatch.setattr(linking, "_BLOCKS_PER_FAN", 2)
+    monkeypatch.setattr(linking, "_link_tiles", lambda *_: pytest.fail("A block lacked its anchor"))
+    texts = [*(f"{prose('family', 40)} own{number}" for number in range(40)), prose("other", 40)]
+    rows = find_near_duplicates(frame(spark, enumerate(texts)), scratch, block_docs=6).collect()
+    assert {row.doc_id: row.component_id for row in rows} == dict.fromkeys(range(40), 0) | {40: 40}
