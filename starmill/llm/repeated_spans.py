@@ -2,6 +2,9 @@
 
 A span starts at every sentence. Spans are hashed and joined, over the whole corpus, with the place where each
 occurs first. Every sentence that a later occurrence covers is removed, also within one document.
+
+That join of the spans with themselves takes one shuffle. Equal spans are first matched within each lot of a task,
+and only the earliest meets those of other lots, so a span that is in every document still fits one task.
 """
 
 import re
@@ -11,22 +14,30 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import WHITE_SPACE
+from starmill.llm.arrays import WHITE_SPACE, run_starts
 from starmill.llm.columns import let, with_fields
-from starmill.llm.joins import ROW_KEY, row_key, with_findings, with_group_totals
-from starmill.llm.workers import per_text, valid_text
+from starmill.llm.joins import ROW_KEY, row_key, with_findings
+from starmill.llm.workers import map_task, valid_text
 from starmill.sources.scratch import Scratch
 
+# A task holds about this many spans at a time, of 36 bytes each.
+LOT_SPANS = 2**19
+
 # A sentence ends with a line, with an ideographic stop, or with a stop that white space follows after any closing
 # quotes and brackets. It includes that white space.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?](?:["')\]]|”|’|»)*+\s+|。\s*|！\s*|？\s*""".encode())
 _HASH_PARTS = struct.Struct("<qi")
 _SPAN_TYPE = pa.list_(pa.struct({"high": pa.int64(), "low": pa.int32(), "start": pa.int32(), "end": pa.int32()}))
+_OCCURRENCE_SCHEMA = "row_id long, text_hash long, high long, low int, start int, end int, is_repeat boolean"
+_HASH = ("high", "low")
+_PLACE = ("row_id", "start", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -70,26 +81,31 @@ class Spans:
         if (blank := text.rfind(b" ", start, max(last - self.enough_bytes, start))) >= 0:
             yield blank + 1, end
 
-    def of_texts(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([list(self.of_text(text)) for text in texts.cast(pa.binary()).to_pylist()], _SPAN_TYPE)
+    def of_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """One row per span of each ``text``, with the key of its document."""
+        listed = pa.array([list(self.of_text(text)) for text in rows["text"].cast(pa.binary()).to_pylist()], _SPAN_TYPE)
+        keys, found = rows.select(ROW_KEY).take(listed.value_parent_indices()), listed.flatten()
+        return pa.record_batch([*keys.columns, *found.flatten()], [*ROW_KEY, *found.type.names])
 
 
-def remove_repeated_spans(docs: DataFrame, scratch: Scratch, spans: Spans = Spans()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, scratch: Scratch, spans: Spans = Spans(), lot_spans: int = LOT_SPANS
+) -> DataFrame:
     """Remove the repeats from ``text``, and add ``removed`` and ``n_removed_chars``.
 
-    The first occurrence is that with the smallest ``doc_id``, a null id last, and then the earliest start. Repeated
-    rows count as one document. ``removed`` lists the byte ranges of the original text that went, as ``start`` and
-    ``end``. A text without repeats stays exactly as it is, null included; one that is all repeats becomes empty.
+    The first occurrence is that with the smallest ``doc_id``, a null id last, then the earliest start, and then the
+    smallest hash of its text. Repeated rows count as one document. ``removed`` lists the byte ranges of the original
+    text that went, as ``start`` and ``end``. A text without repeats stays exactly as it is, null included; one that
+    is all repeats becomes empty. ``lot_spans`` bounds a task's memory and does not change the result.
     """
-    with Scratch(docs.sparkSession) as work:
-        listed = docs.select(*row_key(), per_text(spans.of_texts, _SPAN_TYPE).alias("spans"))
-        occurrences = work.keep(listed).select(*ROW_KEY, F.inline("spans"))
 
-        place = F.struct("row_id", "start")
-        totals = [F.min(place).alias("first"), F.count("*").alias("occurrences")]
-        repeated = with_group_totals(occurrences, ["high", "low"], totals, "row_id", F.col("occurrences") > 1)
-        later = repeated.where(place > F.col("first")).select(*ROW_KEY, F.struct("start", "end").alias("finding"))
-        marked, name = with_findings(docs, later, scratch, _merged)
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in _lots(map(spans.of_rows, batches), lot_spans):
+            yield from _matched_within(lot).to_batches()
+
+    later = _later(map_task(docs.select(*row_key(), "text"), occurrences, _OCCURRENCE_SCHEMA))
+    findings = later.select(*ROW_KEY, F.struct("start", "end").alias("finding"))
+    marked, name = with_findings(docs, findings, scratch, _merged)
 
     def cleaned(removed: Column) -> Column:
         rest = F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text"))
@@ -109,6 +125,39 @@ def _hashed(span: bytes) -> tuple[int, int]:
     return _HASH_PARTS.unpack_from(xxhash.xxh3_128_digest(span))
 
 
+def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows as tables, none of them empty, that end with the batch which brings them to ``size`` rows."""
+    waiting, rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _matched_within(lot: pa.Table) -> pa.Table:
+    """The distinct occurrences, with ``is_repeat``: whether the lot has the same span at an earlier place."""
+    order = pc.sort_indices(lot, [(name, "ascending") for name in (*_HASH, *_PLACE)]).to_numpy()
+
+    def opens_run(names: tuple[str, ...]) -> np.ndarray:
+        opens = np.empty(len(lot), bool)
+        opens[order] = np.any([run_starts(lot[name].to_numpy()[order]) for name in names], axis=0)
+        return opens
+
+    is_first = opens_run(_HASH)
+    return lot.append_column("is_repeat", pa.array(~is_first)).filter(is_first | opens_run(_PLACE))
+
+
+def _later(occurrences: DataFrame) -> DataFrame:
+    """All but the first occurrence of each span. Known repeats need not meet it, and are spread by their place."""
+    spread = occurrences.withColumn("high", F.when(F.col("is_repeat"), F.xxhash64(*_PLACE)).otherwise(F.col("high")))
+    rank = F.rank().over(Window.partitionBy(*_HASH, "is_repeat").orderBy(*_PLACE))
+    return spread.withColumn("rank", rank).where(F.col("is_repeat") | (F.col("rank") > 1))
+
+
 def _merged(ranges: Column) -> Column:
     """Sorted ranges, with those that touch or overlap joined. Sorting the ends too leaves their union as it is."""
 

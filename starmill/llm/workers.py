@@ -5,7 +5,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -114,15 +114,23 @@ def per_row(compute: Callable, result_type: str, *columns: Column | str) -> Colu
     return F.arrow_udf(over_rows, result_type)(F.struct(*columns))
 
 
-def map_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES
+def map_task(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows, any number, that ``compute`` makes from slices of ``rows``, whose ``text`` it gets as valid text."""
+    """The rows that ``compute`` makes from all slices of a task's ``rows``, whose ``text`` it gets as valid text."""
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _leanly(batches):
-            for part in slices(batch["text"], slice_bytes):
-                yield compute(batch[part])
+        return _leanly(compute(batch[part] for batch in batches for part in slices(batch["text"], slice_bytes)))
 
     ship_package(rows.sparkSession)
     return rows.withColumn("text", valid_text()).mapInArrow(over_slices, schema)
+
+
+def map_slices(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows, any number, that ``compute`` makes from each slice of ``rows`` by itself."""
+    return map_task(rows, partial(map, compute), schema, slice_bytes)

@@ -1,7 +1,9 @@
 from random import Random
 
+import pyarrow as pa
+
 from starmill.llm import queries
-from starmill.llm.repeated_spans import Spans, remove_repeated_spans
+from starmill.llm.repeated_spans import Spans, _matched_within, remove_repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, words, write_documents
 
 
@@ -58,3 +60,27 @@ def test_a_passage_that_holds_no_whole_sentence_is_cut_at_the_edges_of_its_sente
     rows = by_id(remove_repeated_spans(frame(spark, enumerate([*texts, texts[0]])), scratch))
     cut = f"Another wrote {before[:180]}{after[130:]} and Another left."
     assert [rows[doc_id].text for doc_id in range(3)] == [texts[0], cut, ""]
+
+
+def test_lots_and_partitions_do_not_change_the_result(spark, scratch):
+    shared = prose("shared", 4)
+    docs = frame(spark, [(doc_id, f"{prose(doc_id, 1)} {shared}") for doc_id in reversed(range(4000))])
+    expected = {doc_id: f"{prose(doc_id, 1)} {'' if doc_id else shared}" for doc_id in range(4000)}
+    for rows, lot_spans in ((docs, 1), (docs.coalesce(1), 5000), (docs.repartition(17), 10**6)):
+        cleaned = remove_repeated_spans(rows, scratch, lot_spans=lot_spans)
+        assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_a_lot_sends_one_occurrence_of_a_hot_span_on_whatever_the_ids():
+    for ids in (range(500, 0, -1), [7] * 500):
+        rows = pa.record_batch({"row_id": ids, "text_hash": [1, 2] * 250, "text": [prose("hot", 3)] * 500})
+        lot = _matched_within(pa.Table.from_batches([Spans().of_rows(rows)])).to_pylist()
+        sent = [row for row in lot if not row["is_repeat"]]
+        assert len(sent) == len({(row["high"], row["low"]) for row in lot})
+        assert {row["row_id"] for row in sent} == {min(ids)}
+
+
+def test_texts_without_ids_keep_a_shared_opening_once(spark, scratch):
+    opening = prose("opening", 4)
+    cleaned = remove_repeated_spans(frame(spark, [(None, f"{opening} {prose(seed, 2)}") for seed in range(9)]), scratch)
+    assert sorted(opening in row.text for row in cleaned.collect()) == [False] * 8 + [True]
