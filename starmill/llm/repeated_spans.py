@@ -33,6 +33,7 @@ LOT_SPANS = 2**19
 # A sentence ends with a line, with an ideographic stop, or with a stop that white space follows after any closing
 # quotes and brackets. It includes that white space.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?](?:["')\]]|”|’|»)*+\s+|。\s*|！\s*|？\s*""".encode())
+_WORD = re.compile(rb"\S+")
 _HASH_PARTS = struct.Struct("<qi")
 _SPAN_TYPE = pa.list_(pa.struct({"high": pa.int64(), "low": pa.int32(), "start": pa.int32(), "end": pa.int32()}))
 _OCCURRENCE_SCHEMA = "row_id long, text_hash long, high long, low int, start int, end int, is_repeat boolean"
@@ -50,12 +51,18 @@ class Spans:
 
     A quoted passage often begins or ends inside a sentence. So the whole words of the first and of the last
     ``enough_bytes`` of a longer sentence, counting white space, are spans too, unless ``edges`` is off.
+
+    Transcripts and other run-on texts have no sentence ends to go by. Inside such a sentence, runs of ``run_words``
+    words are spans as well (also only with ``edges``): of any ``run_gap`` neighbouring runs, that with the least
+    hash. Wherever a passage of ``run_words + run_gap`` words stands within a sentence, it holds the same one.
     """
 
     sentences: int = 3
     min_bytes: int = 90
     enough_bytes: int = 120
     edges: bool = True
+    run_words: int = 30
+    run_gap: int = 20
 
     def of_text(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
         """Each span's 96-bit hash, in two parts, and its start and end in the text."""
@@ -73,14 +80,31 @@ class Spans:
                 for start, end in self._edges(text, bounds[first], bounds[first + 1]):
                     if len(edge := folded[start:end].translate(None, WHITE_SPACE)) >= self.min_bytes:
                         yield *_hashed(edge), start, end
+                yield from self._runs(folded, bounds[first], bounds[first + 1])
 
     def _edges(self, text: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
         last = start + len(text[start:end].rstrip())
         if (blank := text.find(b" ", start + self.enough_bytes, last)) >= 0:
             yield start, blank + 1
-        if (blank := text.rfind(b" ", start, max(last - self.enough_bytes, start))) >= 0:
+        # The last words must leave out the first, or the sentence would be a repeat of itself.
+        first = end - len(text[start:end].lstrip())
+        if (blank := text.rfind(b" ", first, max(last - self.enough_bytes, first))) >= 0:
             yield blank + 1, end
 
+    def _runs(self, folded: bytes, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
+        words = folded[start:end].split()
+        if len(words) < self.run_words + self.run_gap:
+            return
+        starts = [*(found.start() for found in _WORD.finditer(folded, start, end)), end]
+        joined, offsets = b"".join(words), [0, *accumulate(map(len, words))]
+        # A seed of their own keeps a run from matching the edge that has the very same words.
+        hashes = [_hashed(joined[low:high], seed=1) for low, high in zip(offsets, offsets[self.run_words :])]
+        chosen = -1
+        for last in range(self.run_gap - 1, len(hashes)):
+            if chosen <= last - self.run_gap or hashes[last] < hashes[chosen]:
+                chosen = min(range(last, last - self.run_gap, -1), key=hashes.__getitem__)
+                yield *hashes[chosen], starts[chosen], starts[chosen + self.run_words]
+
     def of_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """One row per span of each ``text``, with the key of its document."""
         listed = pa.array([list(self.of_text(text)) for text in rows["text"].cast(pa.binary()).to_pylist()], _SPAN_TYPE)
@@ -121,8 +145,8 @@ def remove_repeated_spans(
     return with_fields(marked, let(F.coalesce(F.col(name), F.array()), cleaned)).drop(name)
 
 
-def _hashed(span: bytes) -> tuple[int, int]:
-    return _HASH_PARTS.unpack_from(xxhash.xxh3_128_digest(span))
+def _hashed(span: bytes, seed: int = 0) -> tuple[int, int]:
+    return _HASH_PARTS.unpack_from(xxhash.xxh3_128_digest(span, seed))
 
 
 def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

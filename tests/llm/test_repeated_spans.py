@@ -84,3 +84,24 @@ def test_texts_without_ids_keep_a_shared_opening_once(spark, scratch):
     opening = prose("opening", 4)
     cleaned = remove_repeated_spans(frame(spark, [(None, f"{opening} {prose(seed, 2)}") for seed in range(9)]), scratch)
     assert sorted(opening in row.text for row in cleaned.collect()) == [False] * 8 + [True]
+
+
+def test_a_passage_inside_text_without_punctuation_is_cut(spark, scratch):
+    passage = [f"quoted{at}" for at in range(51)]
+    own = [[[f"{side}{doc}x{at}" for at in range(60 + doc)] for side in ("before", "after")] for doc in range(30)]
+    texts = [" ".join(before + passage + after) for before, after in own]
+    rows = by_id(remove_repeated_spans(frame(spark, enumerate(texts)), scratch))
+    assert rows[0].text == texts[0]
+    for doc_id, (before, after) in enumerate(own[1:], start=1):
+        left = rows[doc_id].text.split()
+        assert [word for word in left if word not in passage] == before + after
+        assert sum(word in passage for word in left) <= len(passage) - Spans().run_words
+
+
+def test_no_stretch_of_text_counts_as_a_repeat_of_itself():
+    random = Random(2)
+    for _ in range(3000):
+        distinct = [f"{at:03}" + "x" * random.choice([0] * 30 + [60]) for at in range(random.randrange(5, 70))]
+        text = "".join(random.choice([" "] * 30 + ["  ", " \t"]) + word for word in distinct)
+        places = {(high, low, start) for high, low, start, _ in Spans().of_text(text.encode())}
+        assert len(places) == len({(high, low) for high, low, _ in places}), text
