@@ -14,7 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from starmill.llm.names import GENDER_OF_NAME, GENDER_OF_TITLE, INTRODUCTIONS, STREET_PARTICLES, STREET_WORDS
+from starmill.llm.names import (
+    GENDER_OF_NAME,
+    GENDER_OF_TITLE,
+    INTRODUCTIONS,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    SURNAME_PARTICLES,
+)
 
 
 class Mention(NamedTuple):
@@ -40,14 +47,20 @@ def _compact(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
+def _valid_card(written: str) -> str | None:
+    digits = _compact(written)
+    return digits if digits[0] in ("23456" if len(digits) == 16 else "3456") and luhn_sum(digits) == 0 else None
+
+
 def _card(written: str) -> str | None:
     # Sixteen digits count even with a wrong checksum: a mistyped card number still gives the real one away.
     digits = _compact(written)
-    return digits if len(digits) == 16 or (digits[0] in "3456" and luhn_sum(digits) == 0) else None
+    return digits if len(digits) == 16 else _valid_card(digits)
 
 
 def _iban(written: str) -> str | None:
-    return account if iban_sum(account := _compact(written)) == 1 else None
+    account = _compact(written)
+    return account if len(account) >= 15 and iban_sum(account) == 1 else None
 
 
 def _ipv6(written: str) -> str | None:
@@ -62,31 +75,43 @@ def _secret(written: str) -> str | None:
     return written if any(map(str.isdigit, written)) or len(written) >= 24 else None
 
 
+def _password(written: str) -> str | None:
+    return written if _compact(written) else None
+
+
 class _Format(NamedTuple):
     """``pattern`` finds an entity, and its group ``value``, if it has one, is the part to replace.
 
     ``trigger`` is a cheaper pattern that every such text matches. ``identify`` gives the entity's usual form, or
-    nothing if the match turns out to be none.
+    nothing if the match turns out to be none. A match that ``may_overrun`` into the next words is also tried without.
     """
 
     kind: str
     trigger: str
     pattern: str
     identify: Callable[[str], str | None]
+    may_overrun: bool = False
 
     def find(self, text: str) -> Iterator[Mention]:
         for found in regex.finditer(self.pattern, text):
-            part = "value" if "value" in found.re.groupindex else 0
-            if value := self.identify(found[part]):
-                yield Mention(*found.span(part), self.kind, value)
+            start, end = found.span("value" if "value" in found.re.groupindex else 0)
+            while end > start:
+                if value := self.identify(text[start:end]):
+                    yield Mention(start, end, self.kind, value)
+                    break
+                end = text.rfind(" ", start, end) if self.may_overrun else start
 
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_NAME = r"""(?i:(?:key|secret|token|passwd|password)["']? ?[:=]|bearer )"""
 _KEY_PREFIX = "(?:AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|[ps]k_live_|xox[abp]-)"
 _GROUPED_CARD = r"[0-9]{4}([ -])(?:(?:[0-9]{4}\1){2}[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+_IBAN = r"(?a)\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 _COUNTRY_CODE = r"(?<![\w+])\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(?:\(0\) ?)?"
 _ALONE = r"(?<![0-9]|[0-9][.,-])(?:{})(?![0-9]|[.,-][0-9])".format
+# Like _ALONE, but also between commas and digits, as in a record of comma-separated values.
+_FIELD = r"(?<![0-9]|[0-9][.-])(?:{})(?![0-9]|[.-][0-9])".format
+_EMAIL = r"(?<![{0}\d_.+-])[.+-]*+(?P<value>[{0}\d_][{0}\d_.+-]*+@(?:[{0}\d_-]++\.){{1,127}}[{0}]{{2,}})".format
 _NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+"
 _HOUSE = "[1-9][0-9]{0,4}[a-z]?"
 _STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
@@ -95,21 +120,25 @@ _STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)}) ){{0,2}}{_NAME}(?: {_NAME}
 _FORMATS = (
     _Format("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s++(?P<value>[A-Za-z0-9+/=\s]{32,}+)-----END", str),
     _Format("secret", "eyJ", r"(?<![\w-])eyJ(?P<value>[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)", str),
-    _Format("email", "@", r"(?<![\w.+-])[.+-]*+(?P<value>\w[\w.+-]*+@(?:[\w-]++\.){1,127}\p{L}{2,})", str.lower),
-    _Format("secret", _KEY_PREFIX, rf"\b{_KEY_PREFIX}(?P<value>[A-Za-z0-9_-]{{16,}})", str),
+    _Format("secret", r"://[^\s/@]*@", r"""://[\w.%+-]*+:(?P<value>[^\s/?#@,"'<>]++)@""", _password),
+    # Letters with case go first: scripts without it are often written without blanks, right up to an address.
+    _Format("email", "@", _EMAIL(r"\p{Lu}\p{Ll}\u0300-\u036f"), str.lower),
+    _Format("email", "@", _EMAIL(r"\p{L}\p{M}"), str.lower),
+    _Format("secret", _KEY_PREFIX, rf"(?a)\b{_KEY_PREFIX}(?P<value>[A-Za-z0-9_-]{{16,}})", str),
     _Format("secret", _SECRET_NAME, rf"""{_SECRET_NAME} ?(["'])(?P<value>[^\s"']{{6,}})\1""", str),
     _Format("secret", _SECRET_NAME, rf"{_SECRET_NAME} ?(?P<value>[\w+/.~-]{{7,}}\w)", _secret),
-    _Format("secret", "[0-9a-fA-F]{32}", r"\b(?=[0-9]*+[a-fA-F])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}+\b", str),
-    _Format("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    _Format("secret", "[0-9a-fA-F]{32}", r"(?a)\b(?=[0-9]*+[a-fA-F])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,}+\b", str),
+    _Format("iban", "[A-Z]{2}[0-9]{2}", _IBAN, _iban, may_overrun=True),
     _Format("card", "[0-9]{4}", _ALONE(f"[0-9]{{13,19}}|{_GROUPED_CARD}"), _card),
-    _Format("ssn", "[0-9]-[0-9]", _ALONE("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _compact),
+    _Format("card", "[0-9],[0-9]", _FIELD(f"[0-9]{{15,16}}|{_GROUPED_CARD}"), _valid_card),
+    _Format("ssn", "[0-9]-[0-9]", _FIELD("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _compact),
     _Format("ipv4", r"[0-9]\.[0-9]+\.", rf"(?<![0-9]\.?)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])", str),
     _Format("ipv6", ":[0-9a-fA-F]*:", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}\b", _ipv6),
     # Country codes and trunk prefixes stay, so the national and international forms of a number are one entity.
     _Format(
         "phone",
         "[0-9]{4}",
-        _ALONE(r"(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"),
+        _FIELD(r"(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"),
         _compact,
     ),
     _Format("phone", r"\+[0-9]", _COUNTRY_CODE + r"(?P<value>\(?(?:[0-9]\)?[ .-]?){6,12}[0-9])(?![0-9])", _compact),
@@ -123,10 +152,11 @@ _FORMATS = (
 _TITLE = "|".join(GENDER_OF_TITLE)
 _LISTED = "|".join(name.capitalize() for name in GENDER_OF_NAME)
 _INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
-_PERSON_TRIGGER = rf"(?:{_TITLE}|{_LISTED}|{_INTRODUCTION})\.? [^a-z]"
+_PARTICLE = f"(?:(?:{'|'.join(SURNAME_PARTICLES)}) )?"
+_PERSON_TRIGGER = rf"(?:{_TITLE}|{_LISTED}|{_INTRODUCTION})\.? {_PARTICLE}[^a-z]"
 _PERSON = (
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given>{_NAME}) )?|(?:(?P<given>{_LISTED}) ){{1,3}}"
-    rf"|{_INTRODUCTION} (?!(?:{_TITLE})\b)(?:(?P<given>{_NAME}) ){{1,3}})"
+    rf"\b(?:(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:(?P<given>{_NAME}) )?{_PARTICLE}|(?:(?P<given>{_LISTED}) ){{1,3}}"
+    rf"|{_INTRODUCTION} (?!(?:{_TITLE})\b)(?:(?P<given>{_NAME}) ){{1,3}}{_PARTICLE})"
     rf"(?:\p{{Lu}}\. )?(?P<surname>{_NAME})\b"
 )
 

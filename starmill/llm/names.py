@@ -27,6 +27,8 @@ TITLES = {
 }
 # How people introduce themselves.
 INTRODUCTIONS = ["ich heiße", "je m'appelle", "me llamo", "mein name ist", "my name is"]
+# The small words that can open a surname.
+SURNAME_PARTICLES = ["da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von"]
 # Words for a street. English ones follow its name, French and Spanish ones precede it, and German ones end it.
 STREET_WORDS = {
     "en": "Ave Avenue Blvd Boulevard Lane Rd Road Street".split(),
