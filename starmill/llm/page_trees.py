@@ -20,7 +20,8 @@ CHROME_TAGS = frozenset("aside dialog footer header menu nav".split())
 BOX_TAGS = frozenset("article center details div fieldset form hgroup main section summary table".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT_TAGS = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe label noembed noframes noscript object script select style svg template
+    textarea title video""".split()
 )
 # ARIA roles, and words in classes and ids, that announce something other than the article.
 CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -49,6 +50,8 @@ _HARMLESS_NAME = re.compile(r"(?:article|entry|post|story)[-_]*header|\b(?:has|w
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python's parser raises on marked sections that it does not know, and on numbers of thousands of digits.
 _UNPARSABLE = re.compile(r"(?<=<!)\[|(?<=&#[0-9]{16})[0-9]+")
+# Ends the comment, quoted attribute or tag in which a page was cut off. After a whole page it is a mere comment.
+_LAST_MARKUP = """<!--"'-->"""
 
 
 @dataclass(eq=False, slots=True)
@@ -79,6 +82,7 @@ def parse_page(html: str, site: str) -> tuple[list[Node], list[Block]]:
     """The root and the nodes that have text in or under them, parents first, and the blocks in page order."""
     parser = _TreeBuilder(site)
     parser.feed(_UNPARSABLE.sub("", html) if "<![" in html or "&#" in html else html)
+    parser.feed(_LAST_MARKUP)
     parser.close()
     parser.end_block()
     used = {parser.root}
@@ -136,6 +140,10 @@ class _TreeBuilder(HTMLParser):
             while self._stack[depth].tag != tag:
                 depth -= 1
             self._close_down_to(depth)
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "p" and not top.is_silent:
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         top = self._stack[-1]
@@ -163,7 +171,9 @@ class _TreeBuilder(HTMLParser):
             opened = _Open(tag, node, len(self._stack), top.is_link, top.is_silent or is_hidden)
         else:
             is_link = top.is_link or (tag == "a" and "href" in attributes)
-            is_silent = top.is_silent or is_hidden or is_named_chrome or tag in SILENT_TAGS
+            # In a code listing, a name such as "comment" only sets the colour.
+            is_chrome = is_named_chrome and not self._open_tags["pre"]
+            is_silent = top.is_silent or is_hidden or is_chrome or tag in SILENT_TAGS
             if not (is_link or is_silent or self._open_tags[tag]):
                 # Mere formatting is not tracked, so that it does no harm if it is left open or crosses a block.
                 return

@@ -88,6 +88,24 @@ def test_odd_pages(spark, scratch):
     assert extract(spark, scratch, []) == []
 
 
+@pytest.mark.parametrize(
+    "markup, texts",
+    [
+        ("<p>one<!-- cut <p>off", ["one"]),
+        ('<p>one<a href="/cut', ["one"]),
+        ("<p>one<a href='/cut", ["one"]),
+        ("<p>one<div cla", ["one"]),
+        ("<p>one < two &amp", ["one < two &"]),
+        ("<p>one</br>two", ["one two"]),
+        ("<div>one</p>two</div>", ["one", "two"]),
+        ("<p>one<noframes>no</noframes><datalist><option>no</datalist>", ["one"]),
+        ("<pre>x = 1 <span class=comment># why</span></pre><p><span class=comment>no</span>", ["x = 1 # why"]),
+    ],
+)
+def test_cut_off_and_stray_markup_neither_shows_nor_costs_text(markup, texts):
+    assert [block.text for block in parse_page(markup, "site")[1]] == texts
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     rows = queries.main_texts(spark, data_dir).join(pages, ["page_id", "url"]).collect()
