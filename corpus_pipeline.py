@@ -12,24 +12,42 @@ from starmill.llm.queries import documents
 from starmill.session import open_session
 from starmill.sources.scratch import Scratch
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own bound.
+
+    Buffers for larger batches lie outside the heap, where freed memory tends to stay with the process. The setting
+    is not put back, as a stage's result is computed only when its caller writes it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _use_small_batches(spark)
     return stages.filter_languages(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _use_small_batches(spark)
     return stages.keep_one_per_group(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _use_small_batches(spark)
     return stages.cut_repeated_passages(docs)
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _use_small_batches(spark)
     return stages.use_surrogates(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    _use_small_batches(spark)
     return stages.pack_sequences(docs)
 
 
