@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import WHITE_SPACE, run_starts
+from starmill.llm.arrays import WHITE_SPACE, is_among, mix, run_starts
 from starmill.llm.columns import let, with_fields
 from starmill.llm.joins import ROW_KEY, row_key, with_findings
 from starmill.llm.workers import map_task, valid_text
@@ -33,10 +34,11 @@ LOT_SPANS = 2**19
 # A sentence ends with a line, with an ideographic stop, or with a stop that white space follows after any closing
 # quotes and brackets. It includes that white space.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?](?:["')\]]|”|’|»)*+\s+|。\s*|！\s*|？\s*""".encode())
-_WORD = re.compile(rb"\S+")
 _HASH_PARTS = struct.Struct("<qi")
 _SPAN_TYPE = pa.list_(pa.struct({"high": pa.int64(), "low": pa.int32(), "start": pa.int32(), "end": pa.int32()}))
-_OCCURRENCE_SCHEMA = "row_id long, text_hash long, high long, low int, start int, end int, is_repeat boolean"
+_OCCURRENCE_SCHEMA = (
+    "row_id long, text_hash long, high long, low int, start int, end int, is_loose boolean, is_repeat boolean"
+)
 _HASH = ("high", "low")
 _PLACE = ("row_id", "start", "text_hash")
 
@@ -55,6 +57,10 @@ class Spans:
     Transcripts and other run-on texts have no sentence ends to go by. Inside such a sentence, runs of ``run_words``
     words are spans as well (also only with ``edges``): of any ``run_gap`` neighbouring runs, that with the least
     hash. Wherever a passage of ``run_words + run_gap`` words stands within a sentence, it holds the same one.
+
+    Runs are chosen in the same way over the whole text, across sentence and line ends, so that no repeat of that many
+    words stays whole. Such a loose run goes unless a repeat of the other kinds already cuts into it. Those end where
+    the sentences do, while the run may also hold a word of the next sentence that is equal only by chance.
     """
 
     sentences: int = 3
@@ -65,7 +71,7 @@ class Spans:
     run_gap: int = 20
 
     def of_text(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """Each span's 96-bit hash, in two parts, and its start and end in the text."""
+        """Each span's 96-bit hash, in two parts, and its start and end in the text; without the loose runs."""
         bounds = [0, *(found.end() for found in _SENTENCE_END.finditer(text)), len(text)]
         folded = text.lower()
         sentences = [folded[start:end].translate(None, WHITE_SPACE) for start, end in pairwise(bounds)]
@@ -82,6 +88,11 @@ class Spans:
                         yield *_hashed(edge), start, end
                 yield from self._runs(folded, bounds[first], bounds[first + 1])
 
+    def loose_runs(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
+        """The runs that are chosen without regard to sentences, in the form of ``of_text``."""
+        if self.edges:
+            yield from self._runs(text.lower(), 0, len(text))
+
     def _edges(self, text: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
         last = start + len(text[start:end].rstrip())
         if (blank := text.find(b" ", start + self.enough_bytes, last)) >= 0:
@@ -95,21 +106,27 @@ class Spans:
         words = folded[start:end].split()
         if len(words) < self.run_words + self.run_gap:
             return
-        starts = [*(found.start() for found in _WORD.finditer(folded, start, end)), end]
-        joined, offsets = b"".join(words), [0, *accumulate(map(len, words))]
-        # A seed of their own keeps a run from matching the edge that has the very same words.
-        hashes = [_hashed(joined[low:high], seed=1) for low, high in zip(offsets, offsets[self.run_words :])]
-        chosen = -1
-        for last in range(self.run_gap - 1, len(hashes)):
-            if chosen <= last - self.run_gap or hashes[last] < hashes[chosen]:
-                chosen = min(range(last, last - self.run_gap, -1), key=hashes.__getitem__)
-                yield *hashes[chosen], starts[chosen], starts[chosen + self.run_words]
+        is_blank = is_among(b" " + folded[start:end], WHITE_SPACE)
+        starts = np.append(start + np.flatnonzero(is_blank[:-1] & ~is_blank[1:]), end)
+        # A cheap hash of every run makes the choice, and only the chosen ones get the long hash.
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        cheap = np.correlate(hashes, mix(np.arange(self.run_words, dtype=np.uint64)) | 1)
+        least = sliding_window_view(cheap, self.run_gap).argmin(axis=1)
+        least += np.arange(len(least))
+        chosen = least[run_starts(least)]
+        for low, high in zip(starts[chosen].tolist(), starts[chosen + self.run_words].tolist()):
+            # A seed of their own keeps a run from matching the edge that has the very same words.
+            yield *_hashed(folded[low:high].translate(None, WHITE_SPACE), seed=1), low, high
 
     def of_rows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """One row per span of each ``text``, with the key of its document."""
-        listed = pa.array([list(self.of_text(text)) for text in rows["text"].cast(pa.binary()).to_pylist()], _SPAN_TYPE)
-        keys, found = rows.select(ROW_KEY).take(listed.value_parent_indices()), listed.flatten()
-        return pa.record_batch([*keys.columns, *found.flatten()], [*ROW_KEY, *found.type.names])
+        """One row per span of each ``text``, with the key of its document and ``is_loose``. Loose runs come last."""
+        texts, parts = rows["text"].cast(pa.binary()).to_pylist(), []
+        for find, is_loose in ((self.of_text, False), (self.loose_runs, True)):
+            listed = pa.array([list(find(text)) for text in texts], _SPAN_TYPE)
+            keys, found = rows.select(ROW_KEY).take(listed.value_parent_indices()), listed.flatten()
+            columns = [*keys.columns, *found.flatten(), pa.repeat(is_loose, len(found))]
+            parts.append(pa.record_batch(columns, [*ROW_KEY, *found.type.names, "is_loose"]))
+        return pa.concat_batches(parts)
 
 
 def remove_repeated_spans(
@@ -128,8 +145,8 @@ def remove_repeated_spans(
             yield from _matched_within(lot).to_batches()
 
     later = _later(map_task(docs.select(*row_key(), "text"), occurrences, _OCCURRENCE_SCHEMA))
-    findings = later.select(*ROW_KEY, F.struct("start", "end").alias("finding"))
-    marked, name = with_findings(docs, findings, scratch, _merged)
+    findings = later.select(*ROW_KEY, F.struct("start", "end", "is_loose").alias("finding"))
+    marked, name = with_findings(docs, findings, scratch, _to_remove)
 
     def cleaned(removed: Column) -> Column:
         rest = F.when(F.size(removed) > 0, _without(removed)).otherwise(F.col("text"))
@@ -163,7 +180,10 @@ def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _matched_within(lot: pa.Table) -> pa.Table:
-    """The distinct occurrences, with ``is_repeat``: whether the lot has the same span at an earlier place."""
+    """The distinct occurrences, with ``is_repeat``: whether the lot has the same span at an earlier place.
+
+    The sort is stable, so a run that was chosen within its sentence too does not count as loose.
+    """
     order = pc.sort_indices(lot, [(name, "ascending") for name in (*_HASH, *_PLACE)]).to_numpy()
 
     def opens_run(names: tuple[str, ...]) -> np.ndarray:
@@ -182,6 +202,31 @@ def _later(occurrences: DataFrame) -> DataFrame:
     return spread.withColumn("rank", rank).where(F.col("is_repeat") | (F.col("rank") > 1))
 
 
+def _to_remove(repeats: Column) -> Column:
+    """The merged ranges of a text's sorted repeats, without the loose runs that one of the others cuts into."""
+
+    def ranges(is_loose: bool) -> Column:
+        of_kind = F.filter(repeats, lambda this: this["is_loose"] == is_loose)
+        return F.transform(of_kind, lambda this: this.dropFields("is_loose"))
+
+    def with_loose(others: Column) -> Column:
+        untouched = F.filter(ranges(is_loose=True), lambda run: ~_overlaps(run, others))
+        return let(F.sort_array(F.concat(others, untouched)), _merged)
+
+    return let(let(ranges(is_loose=False), _merged), with_loose)
+
+
+def _overlaps(run: Column, merged: Column) -> Column:
+    """Whether a range overlaps one of the merged ones. A binary search, as a long text has thousands of both."""
+
+    def advanced(passed: Column, power: Column) -> Column:
+        further = passed + F.pow(2.0, power).cast("int")
+        return F.when(F.get(merged, further - 1)["end"] <= run["start"], further).otherwise(passed)
+
+    powers = F.sequence(F.log2(F.size(merged) + 1).cast("int"), F.lit(0))
+    return F.nvl(F.get(merged, F.aggregate(powers, F.lit(0), advanced))["start"] < run["end"], F.lit(False))
+
+
 def _merged(ranges: Column) -> Column:
     """Sorted ranges, with those that touch or overlap joined. Sorting the ends too leaves their union as it is."""
 

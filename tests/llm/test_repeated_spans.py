@@ -1,4 +1,6 @@
+from itertools import product
 from random import Random
+from textwrap import fill
 
 import pyarrow as pa
 
@@ -105,3 +107,31 @@ def test_no_stretch_of_text_counts_as_a_repeat_of_itself():
         text = "".join(random.choice([" "] * 30 + ["  ", " \t"]) + word for word in distinct)
         places = {(high, low, start) for high, low, start, _ in Spans().of_text(text.encode())}
         assert len(places) == len({(high, low) for high, low, _ in places}), text
+
+
+def test_a_passage_is_cut_at_every_offset_in_short_sentences(spark, scratch):
+    texts, quotes = [], {}
+    for size, length, stop in product((50, 51), (7, 18, 19, 20), (". ", "\n")):
+        for offset in range(length):
+            names = (f"{100 * len(texts) + at:05}" for at in range(100))
+            source = [name + (" " if (at + 1) % length else stop) for at, name in enumerate(names)]
+            doc_id, passage = len(texts) + 1, "".join(source[offset : offset + size])
+            quotes[doc_id] = passage.split()
+            texts += ["".join(source), f"a{doc_id} {passage}z{doc_id}"]
+    rows = by_id(remove_repeated_spans(frame(spark, enumerate(texts)), scratch))
+    assert [doc_id for doc_id in range(len(texts)) if rows[doc_id].text != texts[doc_id]] == list(quotes)
+    for doc_id, passage in quotes.items():
+        assert [word for word in rows[doc_id].text.split() if word not in passage] == [f"a{doc_id}", f"z{doc_id}"]
+
+
+def test_passages_with_other_line_ends_are_cut_between_repeated_sentences(spark, scratch):
+    passages = [[f"q{seed}x{at}" for at in range(50)] for seed in range(12)]
+
+    def text(own: str, width: int) -> str:
+        lines = [fill(" ".join([own, *passage, own]), width) for passage in passages]
+        return "".join(f"{wrapped}\n{prose(seed, 4)}\n" for seed, wrapped in enumerate(lines))
+
+    rows = by_id(remove_repeated_spans(frame(spark, enumerate([text("one", 43), text("other", 101)])), scratch))
+    left = set(rows[1].text.split())
+    assert rows[0].n_removed_chars == 0 and "The" not in left and rows[1].text.count("other") == 2 * len(passages)
+    assert all(len(left.intersection(passage)) <= len(passage) - Spans().run_words for passage in passages)
