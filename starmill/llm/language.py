@@ -56,6 +56,10 @@ class Profiles:
             best[is_nearer], best_scores[is_nearer] = language, scores[is_nearer]
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), best_scores.clip(0)], ["lang_pred", "score"])
 
+    def scores(self, language: str, texts: pa.Array) -> np.ndarray:
+        """Each text's score for one language, whether or not that is the nearest."""
+        return Profiles({language: self.grams[language]}, self.size).nearest(texts).field("score").to_numpy()
+
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES) -> Profiles:
     """The profile of each value of ``lang``, counted over all rows that have one."""
@@ -81,17 +85,51 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(docs, _nearest(profiles))
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.05) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and scores at least ``min_score`` for some language.
-
-    The default rejects unknown scripts and keeps Chinese or Japanese, whose many n-grams make all scores low.
-    If no language was learned, nothing can be judged, and every text with a letter stays.
+def typical_scores(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """For each learned language, the median score of the texts that have it as ``lang`` and hold a letter."""
+
+    def own_scores(batch: pa.RecordBatch) -> pa.RecordBatch:
+        languages, scores = batch["lang"].dictionary_encode(), np.zeros(len(batch))
+        for code, language in enumerate(languages.dictionary.to_pylist()):
+            rows = np.flatnonzero(languages.indices.to_numpy() == code)
+            scores[rows] = profiles.scores(language, batch["text"].take(rows))
+        # The median keeps a count for each distinct value, and rounding bounds their number.
+        return pa.record_batch({"lang": batch["lang"], "score": scores.round(3)})
+
+    texts = docs.select(F.col("lang").cast("string"), "text")
+    labelled = texts.where(F.col("lang").isin(list(profiles.grams)) & valid_text().rlike(r"\p{L}"))
+    scored = map_slices(labelled, own_scores, "lang string, score double")
+    return dict(scored.groupBy("lang").agg(F.median("score")).collect())
+
+
+def keep_known_languages(
+    docs: DataFrame,
+    profiles: Profiles,
+    min_score: float = 0.05,
+    typical: dict[str, float] | None = None,
+    min_share: float = 0.4,
+) -> DataFrame:
+    """The rows, unchanged, whose text has a letter and reaches the bar of some language, nearest or not.
+
+    A language's bar is ``min_share`` of its ``typical`` score (see ``typical_scores``), and at least ``min_score``,
+    which by itself rejects only unknown scripts. No one bar serves all languages: the many n-grams of Chinese make
+    its scores as low as those of random Latin letters. The share is under a half so that a text in two learned
+    languages stays. If no language was learned, nothing can be judged, and every text with a letter stays.
     """
     if not profiles.grams:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    name = unused_name(docs, "nearest")
-    is_known = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
-    return docs.withColumn(name, _nearest(profiles)).where(is_known).drop(name)
+    bars = {language: max(min_score, min_share * (typical or {}).get(language, 0)) for language in profiles.grams}
+
+    def reach_a_bar(texts: pa.Array) -> pa.Array:
+        nearest, best = (field.to_numpy(zero_copy_only=False) for field in profiles.nearest(texts).flatten())
+        is_known = best >= [bars.get(language, np.inf) for language in nearest]
+        for language, bar in bars.items():
+            if len(rows := np.flatnonzero(~is_known & (best >= bar))):
+                is_known[rows] = profiles.scores(language, texts.take(rows)) >= bar
+        return pa.array(is_known & (nearest != UNDETERMINED))
+
+    name = unused_name(docs, "is_known")
+    return docs.withColumn(name, per_text(reach_a_bar, "boolean")).where(F.col(name)).drop(name)
 
 
 def _nearest(profiles: Profiles) -> Column:

@@ -6,7 +6,7 @@ All but ``pack_sequences`` return the columns they are given, and keep ``n_chars
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.language import keep_known_languages, learn_profiles
+from starmill.llm.language import keep_known_languages, learn_profiles, typical_scores
 from starmill.llm.near_duplicates import drop_near_duplicates
 from starmill.llm.packing import pack_documents
 from starmill.llm.pii import replace_personal_data
@@ -22,7 +22,8 @@ END_OF_DOCUMENT_ID = 2
 
 def filter_languages(docs: DataFrame) -> DataFrame:
     """Drop texts without letters, and those unlike every language that the table's own ``lang`` labels teach."""
-    return keep_known_languages(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return keep_known_languages(docs, profiles, typical=typical_scores(docs, profiles))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 import unicodedata
+from base64 import b64encode
 from collections import Counter
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.errors import SettingsError
-from starmill.llm import queries
+from starmill.llm import queries, stages
 from starmill.llm.language import identify_language, keep_known_languages, learn_profiles
 from starmill.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, words
@@ -75,3 +78,27 @@ def test_the_filter_keeps_a_script_of_many_characters_and_a_corpus_without_label
     docs = frame(spark, enumerate([*texts, "123"]))
     for lang in ("zh", None):
         assert keep_known_languages(docs, learn(spark, [(lang, text) for text in texts])).count() == len(texts)
+
+
+def test_gibberish_and_an_unlearned_language_in_a_learned_script_go_while_chinese_stays(spark, data_dir):
+    # The Chinese, the Polish and the gibberish are made up for the test.
+    characters, weights = [chr(0x4E00 + at) for at in range(3000)], [1 / (at + 10) for at in range(3000)]
+    chinese = ["".join(Random(seed).choices(characters, weights, k=20 + 10 * seed)) for seed in range(100)]
+    unknown = [
+        "".join(Random(1).choices(ascii_lowercase + " " * 5, k=900)),
+        b64encode(Random(2).randbytes(900)).decode(),
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby zobaczyć zachód słońca. Pogoda była piękna, "
+        "więc zostaliśmy tam do późnej nocy i rozmawialiśmy o wszystkim, co wydarzyło się w zeszłym tygodniu.",
+    ]
+    labelled = [tuple(row) for row in queries.documents(spark, data_dir).select("lang", "text").collect()]
+    rows = [*labelled, *(("zh", text) for text in chinese), *product((None, "en"), unknown)]
+    kept = stages.filter_languages(small_frame(spark, rows, "lang string, text string"))
+    assert Counter(rows) - Counter(map(tuple, kept.collect())) == Counter(product((None, "en"), unknown))
+
+
+def test_a_text_stays_if_it_reaches_the_bar_of_a_language_that_is_not_the_nearest(spark):
+    profiles, docs = learn(spark), frame(spark, [(1, f"{LABELLED[0][1]} {LABELLED[1][1]} {LABELLED[-1][1][:60]}")])
+    assert identify_language(docs, profiles).first().lang_pred == "aa"
+    for score, kept in ((0.1, 1), (1.0, 0)):
+        typical = {"aa": 1.0, "bb": 1.0, "cc": score}
+        assert keep_known_languages(docs, profiles, typical=typical, min_share=1).count() == kept
